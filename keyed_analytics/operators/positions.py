@@ -41,10 +41,10 @@ def _number_sorted_batches(group_cols: list[str]):
     return number
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str):
     cond = None
     for c in cols:
-        part = left[c].eqNullSafe(right[c])
+        part = left[c].eqNullSafe(right[prefix + c])
         cond = part if cond is None else cond & part
     return cond
 
@@ -69,14 +69,15 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_col: st
     edges = local.groupBy(PART).agg(F.min(F.struct(*group_cols)).alias("first"),
                                     F.max(F.struct(*group_cols)).alias("last"))
     edge_groups = (edges.select(PART, F.explode(F.array("first", "last")).alias("g"))
-                   .select(PART, *[F.col("g")[c].alias(c) for c in group_cols]).distinct())
-    edge_rows = local.join(F.broadcast(edge_groups), _null_safe_on(local, edge_groups, [PART, *group_cols]),
-                           "left_semi")
-    counts = edge_rows.groupBy(PART, *group_cols).agg(F.max(LOCAL).alias("_n"))
+                   .select(*[F.col(PART).alias(f"_e{PART}")],
+                           *[F.col("g")[c].alias(f"_e{c}") for c in group_cols]).distinct())
+    on_edges = _null_safe_on(local, edge_groups, [PART, *group_cols], prefix="_e")
+    counts = (local.join(F.broadcast(edge_groups), on_edges, "left_semi")
+              .groupBy(PART, *group_cols).agg(F.max(LOCAL).alias("_n")))
     earlier = Window.partitionBy(*group_cols).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-               .where(F.col("_offset") > 0).drop("_n"))
-    joined = local.join(F.broadcast(offsets), _null_safe_on(local, offsets, [PART, *group_cols]), "left")
-    numbered = joined.select(*[local[c] for c in df.columns],
-                             (local[LOCAL] + F.coalesce(offsets["_offset"], F.lit(0))).alias(out_col))
-    return numbered
+               .where(F.col("_offset") > 0)
+               .select(F.col(PART).alias(f"_f{PART}"), *[F.col(c).alias(f"_f{c}") for c in group_cols], "_offset"))
+    on_offsets = _null_safe_on(local, offsets, [PART, *group_cols], prefix="_f")
+    joined = local.join(F.broadcast(offsets), on_offsets, "left")
+    return joined.select(*df.columns, (F.col(LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).alias(out_col))
