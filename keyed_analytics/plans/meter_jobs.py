@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from keyed_analytics.functions.dates import in_text_range
 from keyed_analytics.functions.salt import key_text, register_salt_hash, salt_of
-from keyed_analytics.operators.merge import READING_KEY, reading_order, upsert_readings
+from keyed_analytics.operators.merge import (
+    READING_KEY, changes_for_merge, null_key, reading_order, stored_readings_for_merge, upsert_readings,
+)
 from keyed_analytics.operators.quality import drop_exact_duplicates, invalid_dates, rows_per_day
 from keyed_analytics.operators.ranges import (
     count_rows, rows_per_window, salt_range_filter, salted_range_scan, serial_union, union_queries,
@@ -370,40 +372,46 @@ def _reading_store(root: str) -> DeltaStore:
 
 INCREMENTAL_UPSERT_ROUNDS_SQL = TABLE_UPSERT_SQL
 
-# Rounds between full rewrites of the versioned table; between them a round writes only
-# the keys it changes.
+# Rounds between full rewrites of the versioned table; in between, a round commits only a
+# pointer to its day of changes, which readers merge.
 COMPACT_EVERY = 32
 
 
 def apply_daily_rounds(spark: SparkSession, old: DataFrame, changes: DataFrame, root: str,
                        compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Merge ``changes`` into ``old`` one ``changed_at`` day per round, committing a table
+    """Merge ``changes`` into ``old`` one ``changed_at`` day per round, committing one table
     version per round under ``root``; a re-run resumes at the first uncommitted round.
 
-    Changes are first laid out by change day, so a round reads only its own day.
+    The changes are laid out once by change day (in the merge layout), so round ``k``
+    commits a version whose delta is exactly day ``k``'s partition; every
+    ``compact_every`` rounds the merged table is rewritten as a new base, which bounds
+    how many deltas a reader merges. Highest seq wins across rounds, so the result equals
+    the one-step upsert.
     """
-    from keyed_analytics.operators.merge import changes_for_merge, null_key, stored_readings_for_merge
     store = _reading_store(f"{root}/table")
     staged_path = f"{root}/changes-by-day"
-    ts_type = old.schema["updated_at"].dataType.simpleString()
     if store.last_version(spark) is None:
+        ts_type = old.schema["updated_at"].dataType.simpleString()
         old.where(null_key(READING_KEY)).withColumn("reason", F.lit("null_key")) \
             .write.mode("overwrite").parquet(f"{root}/quarantine")
-        (changes.withColumn("change_day", F.to_date("changed_at"))
-         .repartition("change_day").write.mode("overwrite").partitionBy("change_day").parquet(staged_path))
+        staged = (changes.withColumn("change_day", F.to_date("changed_at"))
+                  .select(*READING_KEY, "energy_kwh", "seq", F.lit(None).cast(ts_type).alias("updated_at"),
+                          "change_day"))
+        (staged.hint("rebalance", "change_day").sortWithinPartitions("change_day", *READING_KEY)
+         .write.mode("overwrite").partitionBy("change_day").parquet(staged_path))
         store.write_base(stored_readings_for_merge(old.where(~null_key(READING_KEY))), 0, reduced=False)
-    staged = spark.read.parquet(staged_path)
-    days = [r["change_day"] for r in staged.select("change_day").distinct().orderBy("change_day").collect()]
+    days = [r["change_day"] for r in
+            spark.read.parquet(staged_path).select("change_day").distinct().orderBy("change_day").collect()]
     done = store.last_version(spark) or 0
     for round_no, day in enumerate(days, start=1):
         if round_no <= done:
             continue
-        day_changes = changes_for_merge(staged.where(F.col("change_day") == F.lit(day)), ts_type)
+        day_path = f"{staged_path}/change_day={day.isoformat()}"
         if round_no % compact_every == 0:
-            store.write_base(store.read(spark).unionByName(
-                day_changes.select(*store.read(spark).columns)), round_no, reduced=False)
+            merged = store.read(spark).unionByName(spark.read.parquet(day_path))
+            store.write_base(merged, round_no, reduced=False)
         else:
-            store.write_delta(day_changes, round_no)
+            store.commit_delta_path(spark, day_path, round_no)
     return store.read(spark).select(*READING_KEY, "energy_kwh", "seq")
 
 

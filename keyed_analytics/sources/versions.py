@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +56,9 @@ class DeltaStore:
         return done[-1][0] if done else None
 
     def _commit(self, spark: SparkSession, version: int, kind: str, path: str) -> None:
-        row = spark.createDataFrame([(version, kind, path)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.commit_path)
+        row = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(kind).alias("kind"),
+                                    F.lit(path).alias("path"))
+        row.write.mode("append").parquet(self.commit_path)
 
     def _write(self, df: DataFrame, kind: str, version: int) -> str:
         path = self.data_path(kind, version)
@@ -77,6 +77,10 @@ class DeltaStore:
         """Commit the changes in ``df`` as ``version``; they are reduced to one row per key."""
         self._write(latest_by_key(df, self.keys, self.order), "delta", version)
 
+    def commit_delta_path(self, spark: SparkSession, path: str, version: int) -> None:
+        """Commit already written change rows (in the store's layout) at ``path`` as ``version``."""
+        self._commit(spark, version, "delta", path)
+
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The store as of ``version`` (default: the last committed one)."""
         done = [c for c in self.commits(spark) if version is None or c[0] <= version]
@@ -84,10 +88,11 @@ class DeltaStore:
             raise ValueError(f"no committed version in {self.root}")
         bases = [i for i, c in enumerate(done) if c[1] == "base"]
         start = bases[-1] if bases else 0
-        frames = [spark.read.format(self.fmt).load(path) for _, _, path in done[start:]]
-        if len(frames) == 1 and done[start][1] == "base":
-            return frames[0]
-        return latest_by_key(reduce(DataFrame.unionByName, frames), self.keys, self.order)
+        paths = [path for _, _, path in done[start:]]
+        rows = spark.read.format(self.fmt).load(paths)
+        if len(paths) == 1 and done[start][1] == "base":
+            return rows
+        return latest_by_key(rows, self.keys, self.order)
 
     def compact(self, spark: SparkSession, version: int) -> None:
         """Write the current store as a new base at ``version``."""
