@@ -382,11 +382,13 @@ def apply_daily_rounds(spark: SparkSession, old: DataFrame, changes: DataFrame,
     """Merge ``changes`` into ``old`` one ``changed_at`` day per round, committing one table
     version per round under ``root``; a re-run resumes at the first uncommitted round.
 
-    The changes are laid out once by change day (in the merge layout), so round ``k``
-    commits a version whose delta is exactly day ``k``'s partition; every
-    ``compact_every`` rounds the merged table is rewritten as a new base, which bounds
-    how many deltas a reader merges. Highest seq wins across rounds, so the result equals
-    the one-step upsert.
+    The changes are laid out once by change day (in the merge layout), so round ``k``'s
+    version is the previous version plus exactly day ``k``'s partition as a delta; every
+    ``compact_every`` rounds the merged table is rewritten as a new base, which bounds how
+    many deltas a reader merges. The pointer versions between two compactions are
+    committed with one write before the compaction, so a stop loses at most those
+    pointers, which the re-run commits again. Highest seq wins across rounds, so the
+    result equals the one-step upsert.
     """
     store = _reading_store(f"{root}/table")
     staged_path = f"{root}/changes-by-day"
@@ -403,15 +405,19 @@ def apply_daily_rounds(spark: SparkSession, old: DataFrame, changes: DataFrame,
     days = [r["change_day"] for r in
             spark.read.parquet(staged_path).select("change_day").distinct().orderBy("change_day").collect()]
     done = store.last_version(spark) or 0
+    pending: list[tuple[int, str]] = []
     for round_no, day in enumerate(days, start=1):
         if round_no <= done:
             continue
         day_path = f"{staged_path}/change_day={day.isoformat()}"
         if round_no % compact_every == 0:
+            store.commit_delta_paths(spark, pending)
+            pending = []
             merged = store.read(spark).unionByName(spark.read.parquet(day_path))
             store.write_base(merged, round_no, reduced=False)
         else:
-            store.commit_delta_path(spark, day_path, round_no)
+            pending.append((round_no, day_path))
+    store.commit_delta_paths(spark, pending)
     return store.read(spark).select(*READING_KEY, "energy_kwh", "seq")
 
 

@@ -56,9 +56,17 @@ class DeltaStore:
         return done[-1][0] if done else None
 
     def _commit(self, spark: SparkSession, version: int, kind: str, path: str) -> None:
-        row = spark.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(kind).alias("kind"),
-                                    F.lit(path).alias("path"))
-        row.write.mode("append").parquet(self.commit_path)
+        self.commit_many(spark, [(version, kind, path)])
+
+    def commit_many(self, spark: SparkSession, entries: Sequence[tuple[int, str, str]]) -> None:
+        """Record several ``(version, kind, path)`` commits with one write; they become
+        visible together."""
+        if not entries:
+            return
+        rows = spark.range(1).select(F.explode(F.array(*[
+            F.struct(F.lit(v).cast("bigint").alias("version"), F.lit(k).alias("kind"), F.lit(p).alias("path"))
+            for v, k, p in entries])).alias("c")).select("c.*")
+        rows.write.mode("append").parquet(self.commit_path)
 
     def _write(self, df: DataFrame, kind: str, version: int) -> str:
         path = self.data_path(kind, version)
@@ -81,6 +89,10 @@ class DeltaStore:
         """Commit already written change rows (in the store's layout) at ``path`` as ``version``."""
         self._commit(spark, version, "delta", path)
 
+    def commit_delta_paths(self, spark: SparkSession, deltas: Sequence[tuple[int, str]]) -> None:
+        """Commit several already written deltas ``(version, path)`` with one write."""
+        self.commit_many(spark, [(v, "delta", p) for v, p in deltas])
+
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The store as of ``version`` (default: the last committed one)."""
         done = [c for c in self.commits(spark) if version is None or c[0] <= version]
