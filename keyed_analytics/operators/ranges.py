@@ -82,7 +82,7 @@ def window_row_counts(df: DataFrame, windows: DataFrame, salt_col: str = "salt",
     """One row per window with the number of rows it selects (0 for windows selecting none)."""
     matched = rows_per_window(df.select(salt_col, date_col), windows, salt_col, date_col, max_broadcast_rows)
     counts = matched.groupBy("window_id").agg(F.count(F.lit(1)).alias("row_count"))
-    all_windows = windows.select("window_id", "scan_name")
-    all_windows = _maybe_broadcast(all_windows, max_broadcast_rows)
-    return (counts.join(all_windows, "window_id", "right")
+    # At most one count per window, and the window table was counted above.
+    return (windows.select("window_id", "scan_name").join(_maybe_broadcast(counts, max_broadcast_rows), "window_id",
+                                                          "left")
             .select("window_id", "scan_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))

@@ -30,12 +30,13 @@ def salt_mismatches(df: DataFrame, buckets: int, salt_col: str = "salt") -> Data
 def keys_under_many_salts(df: DataFrame) -> DataFrame:
     """(data_date, mp_id) groups stored under two or more distinct salts, with those salts.
 
-    Distinct (key, salt) pairs are formed first, so the per-key list is bounded by the
-    number of salts and exact duplicate rows cannot make a key qualify.
+    Salts are gathered as sets, which each task deduplicates before the shuffle, so a key's
+    set is bounded by the number of salts and exact duplicate rows cannot make it qualify.
     """
-    pairs = df.where(F.col("data_date").isNotNull()).select("data_date", "mp_id", "salt").distinct()
-    grouped = pairs.groupBy("data_date", "mp_id").agg(
-        F.count(F.lit(1)).alias("salt_count"), F.array_sort(F.collect_list("salt")).alias("salts"))
+    salts = F.array_sort(F.collect_set("salt"))
+    grouped = (df.where(F.col("data_date").isNotNull()).groupBy("data_date", "mp_id")
+               .agg(salts.alias("salts"))
+               .select("data_date", "mp_id", F.size("salts").cast("bigint").alias("salt_count"), "salts"))
     return grouped.where(F.col("salt_count") >= 2)
 
 
