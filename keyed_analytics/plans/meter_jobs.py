@@ -541,3 +541,56 @@ def approx_meters_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_meters(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Meters holding at least ``min_share`` of the change rows, with their counts."""
     return heavy_hitters(_changes(spark, folder).select("mp_id"), "mp_id", min_share)
+
+
+# ---- load-spreading and lateness reports ----------------------------------------------------
+
+SALT_BUCKET_BALANCE_SQL = """
+SELECT salt, count(*) AS row_count,
+       count(*) / (SELECT count(*) FROM meter_days)::DOUBLE AS share,
+       count(*) / ((SELECT count(*) FROM meter_days)::DOUBLE / (SELECT count(DISTINCT salt) FROM meter_days)) AS skew_ratio
+FROM meter_days GROUP BY salt
+"""
+
+
+def salt_bucket_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per stored salt, each bucket's share of the table and its ratio to the mean
+    bucket: how evenly the salt spreads the load (stale salts show up as heavy buckets)."""
+    readings = _readings(spark, folder).select("salt")
+    counts = readings.groupBy("salt").agg(F.count(F.lit(1)).alias("row_count"))
+    total = readings.agg(F.count(F.lit(1)).cast("double")).scalar()
+    buckets = readings.agg(F.count_distinct("salt").cast("double")).scalar()
+    return counts.select("salt", "row_count", (F.col("row_count") / total).alias("share"),
+                         (F.col("row_count") / (total / buckets)).alias("skew_ratio"))
+
+
+# Arrival delay buckets in days after the reading's day, as (label, first day, last day).
+DELAY_BUCKETS = (("0-1", 0, 1), ("2-6", 2, 6), ("7-13", 7, 13), ("14-27", 14, 27), ("28+", 28, None))
+
+LATE_CHANGE_REPORT_SQL = f"""
+WITH c AS (
+  SELECT coalesce(lower(trim(source)), 'unknown') AS source,
+         datediff('day', strptime(data_date, '%Y-%m-%d'), changed_at::DATE) AS delay_days
+  FROM meter_day_changes WHERE {duckdb_valid_day('data_date')})
+SELECT source,
+       CASE WHEN delay_days < 0 THEN 'early' WHEN delay_days <= 1 THEN '0-1' WHEN delay_days <= 6 THEN '2-6'
+            WHEN delay_days <= 13 THEN '7-13' WHEN delay_days <= 27 THEN '14-27' ELSE '28+' END AS delay_bucket,
+       count(*) AS change_count, max(delay_days)::INTEGER AS max_delay_days
+FROM c GROUP BY 1, 2
+"""
+
+
+def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes per source (case and spaces normalised, null as 'unknown') and arrival delay
+    bucket, with the longest delay: how far back a nightly merge has to reach. Changes
+    whose date is not a valid day are left out."""
+    from keyed_analytics.functions.dates import is_valid_day
+    changes = _changes(spark, folder).where(is_valid_day(F.col("data_date")))
+    delay = F.datediff(F.to_date("changed_at"), F.try_to_date(F.col("data_date"), "yyyy-MM-dd"))
+    bucket = F.when(delay < 0, F.lit("early"))
+    for label, _, last in DELAY_BUCKETS:
+        bucket = bucket.when(delay <= last, F.lit(label)) if last is not None else bucket.otherwise(F.lit(label))
+    source = F.coalesce(F.lower(F.trim("source")), F.lit("unknown"))
+    return (changes.select(source.alias("source"), bucket.alias("delay_bucket"), delay.alias("delay_days"))
+            .groupBy("source", "delay_bucket")
+            .agg(F.count(F.lit(1)).alias("change_count"), F.max("delay_days").alias("max_delay_days")))

@@ -46,6 +46,10 @@ CASES = [
     ("hot_meter_report", m.hot_meter_report, m.HOT_METER_REPORT_SQL, ["mp_id", "change_count", "share", "rank"]),
     ("meter_change_merge_job", m.meter_change_merge_job, m.METER_CHANGE_MERGE_JOB_SQL,
      ["salt", "data_date", "mp_id", "energy_kwh", "seq"]),
+    ("salt_bucket_balance", m.salt_bucket_balance, m.SALT_BUCKET_BALANCE_SQL,
+     ["salt", "row_count", "share", "skew_ratio"]),
+    ("late_change_report", m.late_change_report, m.LATE_CHANGE_REPORT_SQL,
+     ["source", "delay_bucket", "change_count", "max_delay_days"]),
 ]
 
 
