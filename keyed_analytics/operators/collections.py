@@ -54,9 +54,11 @@ def key_matches(key: Column, pattern: str) -> Column:
 
 # ---- strings -------------------------------------------------------------------------
 
-def string_store(ops: DataFrame) -> DataFrame:
-    """Stored strings from a write log ``(db, key, value, seq)``: latest value per (db, key)."""
-    return latest_by_key(ops.select("db", "key", "value", "seq"), ["db", "key"], ["seq"]).select("db", "key", "value")
+def string_store(ops: DataFrame, keep_seq: bool = False) -> DataFrame:
+    """Stored strings from a write log ``(db, key, value, seq)``: latest value per (db, key),
+    with the winning write's ``seq`` when ``keep_seq``."""
+    latest = latest_by_key(ops.select("db", "key", "value", "seq"), ["db", "key"], ["seq"])
+    return latest if keep_seq else latest.select("db", "key", "value")
 
 
 def read_strings(ops: DataFrame, db: int, keys: Sequence[str]) -> DataFrame:
@@ -113,10 +115,11 @@ def materialize_lists(ops: DataFrame) -> DataFrame:
 
 # ---- hashes --------------------------------------------------------------------------
 
-def hash_store(ops: DataFrame) -> DataFrame:
-    """Stored hash fields from a log ``(db, key, field, value, seq)``: latest value per field."""
+def hash_store(ops: DataFrame, keep_seq: bool = False) -> DataFrame:
+    """Stored hash fields from a log ``(db, key, field, value, seq)``: latest value per
+    field, with the winning write's ``seq`` when ``keep_seq``."""
     reduced = latest_by_key(ops.select("db", "key", "field", "value", "seq"), ["db", "key", "field"], ["seq"])
-    return reduced.select("db", "key", "field", "value")
+    return reduced if keep_seq else reduced.select("db", "key", "field", "value")
 
 
 def read_hash_fields(ops: DataFrame, db: int, pattern: str) -> DataFrame:
@@ -165,3 +168,35 @@ def match_patterns(keys: DataFrame, patterns: Sequence[tuple[int, int, str, str]
     for p in passes[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- incremental writes to stored collections --------------------------------------------
+
+def apply_string_writes(current: DataFrame, writes: DataFrame) -> DataFrame:
+    """New string store ``(db, key, value, seq)`` after applying ``writes`` to ``current``.
+
+    Both carry ``seq``; for each key the highest seq wins, so keys not written keep their
+    value, re-applying a batch changes nothing and batches may arrive in any order.
+    """
+    cols = ["db", "key", "value", "seq"]
+    return latest_by_key(current.select(*cols).unionByName(writes.select(*cols)), ["db", "key"], ["seq"])
+
+
+def apply_hash_writes(current: DataFrame, writes: DataFrame) -> DataFrame:
+    """New hash store ``(db, key, field, value, seq)``: written fields take the new value
+    (null included), other fields of the same hash stay."""
+    cols = ["db", "key", "field", "value", "seq"]
+    return latest_by_key(current.select(*cols).unionByName(writes.select(*cols)), ["db", "key", "field"], ["seq"])
+
+
+def append_to_lists(current: DataFrame, appends: DataFrame) -> DataFrame:
+    """New list store ``(db, key, item_no, value)`` with ``appends`` placed after each list's
+    last element in seq order (repeats kept); lists not appended to are unchanged.
+
+    ``appends`` holds ``(db, key, value, seq)``; copies sharing a seq count once.
+    """
+    tails = current.groupBy("db", "key").agg(F.max("item_no").alias("_tail"))
+    numbered = number_within_groups(list_appends(appends), ["db", "key"], "seq", out_col="_n")
+    added = (numbered.join(tails, ["db", "key"], "left")
+             .select("db", "key", (F.coalesce(F.col("_tail"), F.lit(0)) + F.col("_n")).alias("item_no"), "value"))
+    return current.select("db", "key", "item_no", "value").unionByName(added)

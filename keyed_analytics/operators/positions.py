@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from keyed_analytics.session import work_root
+
 PART = "_task"
 LOCAL = "_local_no"
 
@@ -59,6 +61,7 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_col: st
     """
     group_cols = list(group_cols)
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *group_cols, order_col)
               .sortWithinPartitions(*group_cols, order_col)

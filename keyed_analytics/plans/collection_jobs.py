@@ -72,10 +72,8 @@ KV_WRITE_SQL = _LATEST_STRINGS
 
 def kv_write(spark: SparkSession, folder: str) -> DataFrame:
     """The string store after applying every write, committed as a new store version."""
-    ops = _ops(spark, folder, "kv_ops")
-    latest = string_store(ops.select("db", "key", "value", "seq"))
-    seqs = ops.groupBy("db", "key").agg(F.max("seq").alias("seq"))
-    stored = _write_version(latest.join(seqs, ["db", "key"]), ["db", "key"], new_run_dir(spark, "strings"))
+    latest = string_store(_ops(spark, folder, "kv_ops"), keep_seq=True)
+    stored = _write_version(latest, ["db", "key"], new_run_dir(spark, "strings"))
     return stored.select("db", "key", "value")
 
 
@@ -127,11 +125,8 @@ HASH_WRITE_SQL = _LATEST_FIELDS
 
 def hash_write(spark: SparkSession, folder: str) -> DataFrame:
     """Every hash field with its current value, committed as a new hash store version."""
-    ops = _ops(spark, folder, "hash_ops")
-    latest = hash_store(ops)
-    seqs = ops.groupBy("db", "key", "field").agg(F.max("seq").alias("seq"))
-    stored = _write_version(latest.join(seqs, ["db", "key", "field"]), ["db", "key", "field"],
-                            new_run_dir(spark, "hashes"))
+    latest = hash_store(_ops(spark, folder, "hash_ops"), keep_seq=True)
+    stored = _write_version(latest, ["db", "key", "field"], new_run_dir(spark, "hashes"))
     return stored.select("db", "key", "field", "value")
 
 
@@ -179,10 +174,11 @@ def kv_collections_job(spark: SparkSession, folder: str) -> DataFrame:
     ``hash_map*`` of database 2 as one table ``(kind, db, key, item, value)``; ``item`` is a
     list position or a hash field."""
     run = new_run_dir(spark, "collections")
-    strings = _write_version(
-        string_store(_ops(spark, folder, "kv_ops")), ["db", "key"], f"{run}/strings")
+    strings = _write_version(string_store(_ops(spark, folder, "kv_ops"), keep_seq=True), ["db", "key"],
+                             f"{run}/strings")
     lists = _write_version(list_store(_ops(spark, folder, "list_ops")), ["db", "key", "item_no"], f"{run}/lists")
-    hashes = _write_version(hash_store(_ops(spark, folder, "hash_ops")), ["db", "key", "field"], f"{run}/hashes")
+    hashes = _write_version(hash_store(_ops(spark, folder, "hash_ops"), keep_seq=True), ["db", "key", "field"],
+                            f"{run}/hashes")
     s = strings.where((F.col("db") == STRING_DB) & F.col("key").isin(list(STRING_KEYS))).select(
         F.lit("string").alias("kind"), "db", "key", F.lit(None).cast("string").alias("item"), "value")
     lst = lists.where((F.col("db") == LIST_DB) & key_matches(F.col("key"), LIST_PATTERN)).select(
