@@ -22,13 +22,28 @@ from keyed_analytics.streaming.consume import foreach_batch_outputs, run_stream
 
 VERSION_COL = "_batch_version"
 
+# Micro-batches between rewrites of a stream-fed store as one base; in between, a batch
+# commits only the keys it changed.
+COMPACT_EVERY = 64
+
 
 def upsert_stream(stream: DataFrame, store: DeltaStore, to_rows: Callable[[DataFrame], DataFrame],
                   checkpoint: str, trigger: dict | None = None, output_mode: str = "append",
-                  first_version: int = 1) -> None:
-    """Commit ``to_rows(batch)`` as one store version per micro-batch."""
+                  first_version: int = 1, compact_every: int = COMPACT_EVERY) -> None:
+    """Commit ``to_rows(batch)`` as one store version per micro-batch.
+
+    Every ``compact_every`` versions the merged store is written as a new base instead of a
+    delta, which bounds how many deltas a reader merges. Both writes are idempotent, so a
+    retried batch rewrites the same version.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_delta(to_rows(batch), first_version + batch_id)
+        version = first_version + batch_id
+        rows = to_rows(batch)
+        if version % compact_every == 0 and store.last_version(batch.sparkSession) is not None:
+            current = store.read(batch.sparkSession)
+            store.write_base(current.unionByName(rows.select(*current.columns)), version, reduced=False)
+        else:
+            store.write_delta(rows, version)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     run_stream(writer, trigger)

@@ -113,3 +113,21 @@ def test_batch_plans_have_no_python_udf(spark, small):
     for job in (m.table_upsert, m.resalt_readings, m.salt_mismatch_check, m.salt_migration):
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_stream_store_compaction_keeps_latest_values(spark, odd):
+    from keyed_analytics.sources.topics import append_to_topic, stream_topic
+    from keyed_analytics.sources.versions import DeltaStore
+    from keyed_analytics.streaming.stateful import upsert_stream
+    from keyed_analytics.plans.inputs import TOPIC_SCHEMA
+    root = new_run_dir(spark, "compaction-test")
+    records = spark.read.schema(TOPIC_SCHEMA).parquet(f"{odd}/topic_records.parquet")
+    for shard in ("0", "1", "2", "3"):
+        append_to_topic(records.where(F.col("shard_id") == shard), f"{root}/topic")
+    store = DeltaStore(f"{root}/store", ["id"], ["record_seq"])
+    upsert_stream(stream_topic(spark, f"{root}/topic", TOPIC_SCHEMA, max_files_per_trigger=1), store,
+                  lambda b: b.select("id", "msg", "record_seq"), f"{root}/checkpoint", compact_every=2)
+    kinds = [kind for _, kind, _ in store.commits(spark)]
+    assert "base" in kinds and "delta" in kinds
+    expected = latest_by_key(records.select("id", "msg", "record_seq"), ["id"], ["record_seq"])
+    assert normalized(store.read(spark).select("id", "msg", "record_seq").collect()) == normalized(expected.collect())
