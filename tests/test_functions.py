@@ -27,7 +27,7 @@ HASH_VECTORS = [
 
 
 def java_string_hash(text: str) -> int:
-    """Reference implementation over UTF-16 code units, for property checks."""
+    """The hash in plain Python over UTF-16 code units, for property checks."""
     units = text.encode("utf-16-be")
     h = 0
     for i in range(0, len(units), 2):
@@ -45,7 +45,7 @@ def test_hash_and_salt_vectors(spark):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(max_size=30), min_size=1, max_size=20), st.integers(min_value=1, max_value=500))
-def test_hash_matches_reference_for_any_text(spark, texts, n):
+def test_hash_matches_plain_python_for_any_text(spark, texts, n):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select("t", string_hash(F.col("t")).alias("h"), salt_of(F.col("t"), n).alias("s")).collect()
     for r in rows:
@@ -80,7 +80,7 @@ def test_date_range_and_valid_day(spark):
     assert valid == ["2020-08-05", "2020-08-06", "2020-08-07", "2020-02-29"]
 
 
-def glob_reference(pattern: str, key: str) -> bool:
+def glob_brute_force(pattern: str, key: str) -> bool:
     """Brute-force matcher over the glob syntax, for comparison."""
     def match(pi: int, ki: int) -> bool:
         if pi == len(pattern):
@@ -128,10 +128,10 @@ KEYS = ["20200801", "20200808", "2020", "hash_map_1", "hash_map_10", "user:10",
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)
-def test_glob_matches_reference(spark, pattern):
+def test_glob_matches_brute_force(spark, pattern):
     df = spark.createDataFrame([(k,) for k in KEYS], "k string")
     got = sorted(r["k"] for r in df.where(key_matches(F.col("k"), pattern)).collect())
-    assert got == sorted(k for k in KEYS if glob_reference(pattern, k))
+    assert got == sorted(k for k in KEYS if glob_brute_force(pattern, k))
 
 
 def test_literal_prefix():
