@@ -23,10 +23,20 @@ def string_hash(text: Column) -> Column:
     return F.when(text.isNotNull(), hashed)
 
 
+ZERO_BUCKETS_MESSAGE = "salt bucket count must not be zero"
+
+
 def salt_of(text: Column, buckets: int | Column) -> Column:
-    """Bucket of ``text`` among ``buckets`` salts, as an int (a zero bucket count raises)."""
+    """Bucket of ``text`` among ``buckets`` salts, as an int.
+
+    A zero bucket count raises whatever the session's ANSI setting; a negative count acts
+    like its absolute value.
+    """
+    if not isinstance(buckets, Column) and int(buckets) == 0:
+        raise ValueError(ZERO_BUCKETS_MESSAGE)
     n = buckets if isinstance(buckets, Column) else F.lit(int(buckets))
-    return F.abs(string_hash(text) % n)
+    checked = F.when(n == 0, F.raise_error(F.lit(ZERO_BUCKETS_MESSAGE)).cast("int")).otherwise(n)
+    return F.abs(string_hash(text) % checked)
 
 
 def key_text(*parts: str | Column) -> Column:
@@ -37,7 +47,8 @@ def key_text(*parts: str | Column) -> Column:
 
 SALT_HASH_FUNCTION_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING, salt_num INT) RETURNS INT "
-    "RETURN CASE WHEN text IS NULL THEN NULL "
+    "RETURN CASE WHEN salt_num = 0 THEN CAST(raise_error('salt bucket count must not be zero') AS INT) "
+    "WHEN text IS NULL THEN NULL "
     "ELSE abs(CAST(java_method('java.util.Objects', 'hashCode', text) AS INT) % salt_num) END"
 )
 

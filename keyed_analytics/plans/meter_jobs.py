@@ -446,14 +446,18 @@ SELECT * FROM ch UNION ALL SELECT * FROM keep
 """
 
 
-def validate_changes(changes: DataFrame, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Split a change feed into ``(good, bad)``; bad rows carry a ``reason``: ``bad_date``
-    (not an exact calendar day) or ``wrong_salt`` (salt differs from the key's hash salt)."""
+def change_problem(buckets: int = BUCKETS):
+    """Why a change is bad, or null when it is good: ``bad_date`` (not an exact calendar
+    day) or ``wrong_salt`` (salt differs from the key's hash salt)."""
     from keyed_analytics.functions.dates import is_valid_day
     expected = salt_of(key_text("data_date", "mp_id"), buckets).cast("bigint")
-    reason = (F.when(~is_valid_day(F.col("data_date")), F.lit("bad_date"))
-              .when(~F.col("salt").eqNullSafe(expected), F.lit("wrong_salt")))
-    checked = changes.withColumn("reason", reason)
+    return (F.when(~is_valid_day(F.col("data_date")), F.lit("bad_date"))
+            .when(~F.col("salt").eqNullSafe(expected), F.lit("wrong_salt")))
+
+
+def validate_changes(changes: DataFrame, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Split a change feed into ``(good, bad)``; bad rows carry a ``reason``."""
+    checked = changes.withColumn("reason", change_problem(buckets))
     return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
 
@@ -461,11 +465,19 @@ def merge_changes_job(spark: SparkSession, old: DataFrame, changes: DataFrame, r
                       buckets: int = BUCKETS) -> DataFrame:
     """Nightly merge: quarantine bad changes, upsert the rest into ``old`` and commit the
     result as version 1 of the table under ``root``. A re-run after a stop finds the
-    committed version (or redoes the uncommitted work) and returns the same table."""
+    committed version (or redoes the uncommitted work) and returns the same table.
+
+    The feed is validated once: checked changes are written partitioned by ``status``, so
+    ``status=bad`` is the quarantine (with reasons) and the merge reads only
+    ``status=good``.
+    """
     store = _reading_store(f"{root}/table")
     if store.last_version(spark) is None:
-        good, bad = validate_changes(changes, buckets)
-        bad.write.mode("overwrite").parquet(f"{root}/quarantine/changes")
+        checked_path = f"{root}/checked-changes"
+        checked = changes.withColumn("reason", change_problem(buckets)).withColumn(
+            "status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+        checked.write.mode("overwrite").partitionBy("status").parquet(checked_path)
+        good = spark.read.parquet(checked_path).where(F.col("status") == "good").drop("status", "reason")
         merged, null_keys = upsert_readings(old, good)
         null_keys.write.mode("overwrite").parquet(f"{root}/quarantine/readings")
         store.write_base(merged.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), 1)

@@ -69,8 +69,15 @@ def foreach_batch_outputs(stream: DataFrame, outputs: Callable[[DataFrame, int],
     A retried batch overwrites its own folders, so each batch is reported once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in outputs(batch, batch_id).items():
-            df.write.mode("overwrite").parquet(batch_folder(f"{root}/{name}", batch_id))
+        produced = outputs(batch, batch_id)
+        if len(produced) > 1:
+            batch.persist()
+        try:
+            for name, df in produced.items():
+                df.write.mode("overwrite").parquet(batch_folder(f"{root}/{name}", batch_id))
+        finally:
+            if len(produced) > 1:
+                batch.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     run_stream(writer, trigger)

@@ -139,3 +139,18 @@ def test_literal_prefix():
     assert literal_prefix("cfg\\[1\\]") == "cfg[1]"
     assert literal_prefix("*") == ""
     assert literal_prefix("user:?[0-4]") == "user:"
+
+
+def test_zero_buckets_fail_without_ansi(spark):
+    fn = register_salt_hash(spark)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            spark.sql(f"SELECT {fn}('a', 0)").collect()
+        with pytest.raises(Exception):
+            spark.range(1).select(salt_of(F.lit("a"), F.lit(0))).collect()
+        with pytest.raises(ValueError):
+            salt_of(F.lit("a"), 0)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

@@ -76,7 +76,7 @@ def test_merge_job_rerun_after_stop_gives_same_table(spark, odd):
     first = normalized(m.merge_changes_job(spark, _readings(spark, odd), _changes(spark, odd), root).collect())
     second = normalized(m.merge_changes_job(spark, _readings(spark, odd), _changes(spark, odd), root).collect())
     assert first == second
-    bad = spark.read.parquet(f"{root}/quarantine/changes")
+    bad = spark.read.parquet(f"{root}/checked-changes").where("status = 'bad'")
     assert set(r["reason"] for r in bad.select("reason").distinct().collect()) <= {"bad_date", "wrong_salt"}
     assert bad.count() > 0
 
