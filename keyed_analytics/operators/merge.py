@@ -61,6 +61,21 @@ def changes_for_merge(changes: DataFrame, updated_at_type: str = "timestamp_ntz"
                           F.lit(None).cast(updated_at_type).alias("updated_at"))
 
 
+def reduce_changes(changes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The highest-seq change per reading key: ``keys, energy_kwh, seq`` plus ``extra``
+    columns taken from that change.
+
+    Every aggregated value is fixed-width (one ``max_by`` per column, ordered by the
+    ``seq`` long), so Spark uses a hash aggregate with map-side combining; this shrinks the
+    change feed, usually the largest input, before it meets the stored rows. Copies share
+    a seq and agree, so ties do not matter.
+    """
+    seq = F.col("seq")
+    return changes.groupBy(*READING_KEY).agg(
+        F.max_by("energy_kwh", seq).alias("energy_kwh"), F.max(seq).alias("seq"),
+        *[F.max_by(c, seq).alias(c) for c in extra])
+
+
 def merge_readings(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge change rows into base rows (both in the merge layout): one row per key."""
     return latest_by_key(base.unionByName(changes), READING_KEY, reading_order())
@@ -78,5 +93,5 @@ def upsert_readings(old: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     ts_type = old.schema["updated_at"].dataType.simpleString()
     quarantine = old.where(null_key(READING_KEY)).withColumn("reason", F.lit("null_key"))
     base = stored_readings_for_merge(old.where(~null_key(READING_KEY)))
-    merged = merge_readings(base, changes_for_merge(changes, ts_type))
+    merged = merge_readings(base, changes_for_merge(reduce_changes(changes), ts_type))
     return merged.select(*READING_KEY, "energy_kwh", "seq"), quarantine

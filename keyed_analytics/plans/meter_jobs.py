@@ -503,10 +503,9 @@ def replace_range(spark: SparkSession, table: DataFrame, changes: DataFrame, lo:
     """The table with its ``[lo, hi)`` date range replaced by the latest change per key in
     that range. Only the replacement rows are written (to ``out_path``); rows outside the
     range are read from the existing table through a pushed-down range filter."""
-    from keyed_analytics.operators.merge import latest_by_key
+    from keyed_analytics.operators.merge import reduce_changes
     inside = in_text_range(F.col("data_date"), lo, hi)
-    latest = latest_by_key(changes.where(inside).select(*READING_KEY, "energy_kwh", "seq", "changed_at"),
-                           list(READING_KEY), ["seq"])
+    latest = reduce_changes(changes.where(inside), extra=("changed_at",))
     replacement = latest.select(*READING_KEY, "energy_kwh", F.col("changed_at").alias("updated_at"))
     write_table(replacement, readings_table(out_path, full=True), mode="errorifexists")
     kept = table.where(F.col("data_date").isNull() | ~inside)
