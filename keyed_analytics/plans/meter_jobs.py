@@ -8,14 +8,15 @@ buckets and partitions. These jobs salt, store, scan, check, merge and repair th
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyed_analytics.functions.dates import in_text_range
+from keyed_analytics.functions.dates import in_text_range, is_valid_day
 from keyed_analytics.functions.salt import key_text, register_salt_hash, salt_of
 from keyed_analytics.operators.merge import (
-    READING_KEY, changes_for_merge, null_key, reading_order, stored_readings_for_merge, upsert_readings,
+    READING_KEY, null_key, reading_order, reduce_changes, stored_readings_for_merge, upsert_readings,
 )
 from keyed_analytics.operators.quality import drop_exact_duplicates, invalid_dates, rows_per_day
 from keyed_analytics.operators.ranges import (
@@ -26,7 +27,7 @@ from keyed_analytics.operators.salting import keys_under_many_salts, migrate_sal
 from keyed_analytics.operators.sketches import distinct_estimate, heavy_hitters, top_items
 from keyed_analytics.plans.duckdb_sql import duckdb_reading_salt, duckdb_valid_day
 from keyed_analytics.plans.inputs import (
-    CHANGES_SCHEMA, READINGS_SCHEMA, load, readings_source, readings_table, table_path,
+    CHANGES_SCHEMA, READINGS_SCHEMA, load, readings_source, readings_table,
 )
 from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.tables import (
@@ -57,7 +58,6 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _view_name(prefix: str) -> str:
-    import uuid
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
@@ -449,7 +449,6 @@ SELECT * FROM ch UNION ALL SELECT * FROM keep
 def change_problem(buckets: int = BUCKETS):
     """Why a change is bad, or null when it is good: ``bad_date`` (not an exact calendar
     day) or ``wrong_salt`` (salt differs from the key's hash salt)."""
-    from keyed_analytics.functions.dates import is_valid_day
     expected = salt_of(key_text("data_date", "mp_id"), buckets).cast("bigint")
     return (F.when(~is_valid_day(F.col("data_date")), F.lit("bad_date"))
             .when(~F.col("salt").eqNullSafe(expected), F.lit("wrong_salt")))
@@ -503,7 +502,6 @@ def replace_range(spark: SparkSession, table: DataFrame, changes: DataFrame, lo:
     """The table with its ``[lo, hi)`` date range replaced by the latest change per key in
     that range. Only the replacement rows are written (to ``out_path``); rows outside the
     range are read from the existing table through a pushed-down range filter."""
-    from keyed_analytics.operators.merge import reduce_changes
     inside = in_text_range(F.col("data_date"), lo, hi)
     latest = reduce_changes(changes.where(inside), extra=("changed_at",))
     replacement = latest.select(*READING_KEY, "energy_kwh", F.col("changed_at").alias("updated_at"))
@@ -595,7 +593,6 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Changes per source (case and spaces normalised, null as 'unknown') and arrival delay
     bucket, with the longest delay: how far back a nightly merge has to reach. Changes
     whose date is not a valid day are left out."""
-    from keyed_analytics.functions.dates import is_valid_day
     changes = _changes(spark, folder).where(is_valid_day(F.col("data_date")))
     delay = F.datediff(F.to_date("changed_at"), F.try_to_date(F.col("data_date"), "yyyy-MM-dd"))
     bucket = F.when(delay < 0, F.lit("early"))
