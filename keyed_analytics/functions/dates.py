@@ -20,3 +20,16 @@ def is_valid_day(date_text: Column) -> Column:
     parsed = F.try_to_date(date_text, "yyyy-MM-dd")
     exact = date_text.rlike(DAY_SHAPE) & (F.date_format(parsed, "yyyy-MM-dd") == date_text)
     return F.coalesce(exact, F.lit(False))
+
+
+def wall_clock_as_instant(ts_ntz: Column) -> Column:
+    """A timestamp without time zone read as a UTC instant (``TIMESTAMP``), whatever the
+    session time zone; streaming watermarks need instants."""
+    seconds = F.date_format(ts_ntz, "ss.SSSSSS").cast("decimal(8,6)")
+    return F.make_timestamp(F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz),
+                            F.minute(ts_ntz), seconds, F.lit("UTC"))
+
+
+def instant_as_wall_clock(ts: Column) -> Column:
+    """A UTC instant back as a timestamp without time zone, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -1,10 +1,15 @@
 """Latest-value merges: keep one row per key, the one with the greatest ordering.
 
-Every merge here is one hash aggregation with ``max_by`` over a struct ordering. Spark runs
-it with a map-side partial aggregate, so a hot key costs at most one row per input task in
-the shuffle, and the result does not depend on input order or partitioning. Because
-"greatest ordering wins" is associative, merging changes in several batches gives the same
-table as merging them at once, and re-applying a batch changes nothing.
+A merge is one aggregation with ``max_by`` over a struct ordering. Spark runs it with a
+map-side partial aggregate, so a hot key costs at most one row per input task in the
+shuffle, and the result does not depend on input order or partitioning. Because "greatest
+ordering wins" is associative, merging changes in several batches gives the same table as
+merging them at once, and re-applying a batch changes nothing.
+
+A struct payload holding text needs Spark's sort-based aggregate (the hash aggregate only
+keeps fixed-width buffers), so the readings upsert first reduces the change feed with
+fixed-width ``max_by`` columns, which run as a hash aggregate, and merges the much smaller
+result with the stored rows.
 """
 
 from __future__ import annotations

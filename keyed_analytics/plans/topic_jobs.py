@@ -20,6 +20,7 @@ from keyed_analytics.streaming.consume import (
 )
 from keyed_analytics.streaming.stateful import (
     dedup_stream, distinct_ids_stream, latest_value_stream, running_counts_stream, validate_stream,
+    windowed_counts_stream,
 )
 
 # The producer's record schema and the arrival time splitting the topic into two batches.
@@ -237,3 +238,22 @@ def approx_topic_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "distinct-ids")
     return distinct_ids_stream(_stream(spark, folder), "shard_id", "id", "ids_estimate", f"{run}/store",
                                subscription_checkpoint(run, "topic", SUBSCRIPTION))
+
+
+# Window length and allowed lateness of the arrival report.
+ARRIVAL_WINDOW = "1 hour"
+ARRIVAL_LATENESS = "1 day"
+
+STREAM_ARRIVALS_PER_HOUR_SQL = """
+SELECT shard_id, time_bucket(INTERVAL 1 HOUR, system_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, system_time) + INTERVAL 1 HOUR AS window_end, count(*) AS record_count
+FROM topic_records GROUP BY 1, 2, 3
+"""
+
+
+def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per shard and hour of arrival, counted by a streaming windowed aggregate with
+    a one-day watermark on arrival time."""
+    run = new_run_dir(spark, "arrivals")
+    return windowed_counts_stream(_stream(spark, folder), "system_time", "shard_id", ARRIVAL_WINDOW,
+                                  ARRIVAL_LATENESS, f"{run}/store", subscription_checkpoint(run, "topic", SUBSCRIPTION))

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyed_analytics.functions.dates import instant_as_wall_clock, wall_clock_as_instant
 from keyed_analytics.operators.merge import READING_KEY, changes_for_merge, null_key, reading_order, \
     stored_readings_for_merge
 from keyed_analytics.operators.sketches import LG_K
@@ -122,3 +123,32 @@ def validate_stream(stream: DataFrame, split: Callable[[DataFrame], tuple[DataFr
         return {"good": good, "quarantine": bad}
 
     foreach_batch_outputs(stream, outputs, out_root, checkpoint, trigger)
+
+
+def windowed_counts_stream(stream: DataFrame, time_col: str, group_col: str, window: str, lateness: str,
+                           store_root: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Records per ``group_col`` and tumbling ``window`` of event time ``time_col``.
+
+    A watermark of ``lateness`` bounds the state: windows older than the watermark are
+    dropped from state, and records arriving behind it are not counted. Each micro-batch's
+    updated windows are committed to a keyed store, so the result after the stream holds
+    the final count of every window. A ``time_col`` without time zone is read as UTC wall
+    clock, and window bounds are returned the same way.
+    """
+    event = stream.schema[time_col].dataType.simpleString()
+    instant = wall_clock_as_instant(F.col(time_col)) if event == "timestamp_ntz" else F.col(time_col)
+    as_out = instant_as_wall_clock if event == "timestamp_ntz" else (lambda c: c)
+    counts = (stream.withColumn("_event", instant).withWatermark("_event", lateness)
+              .groupBy(F.window("_event", window).alias("w"), group_col)
+              .agg(F.count(F.lit(1)).alias("record_count")))
+    store = DeltaStore(store_root, [group_col, "window_start"], [VERSION_COL])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(group_col, as_out(F.col("w.start")).alias("window_start"),
+                            as_out(F.col("w.end")).alias("window_end"), "record_count",
+                            F.lit(batch_id).alias(VERSION_COL))
+        store.write_delta(rows, batch_id)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    run_stream(writer, trigger)
+    return store.read(stream.sparkSession).select(group_col, "window_start", "window_end", "record_count")
