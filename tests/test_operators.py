@@ -131,3 +131,23 @@ def test_stream_store_compaction_keeps_latest_values(spark, odd):
     assert "base" in kinds and "delta" in kinds
     expected = latest_by_key(records.select("id", "msg", "record_seq"), ["id"], ["record_seq"])
     assert normalized(store.read(spark).select("id", "msg", "record_seq").collect()) == normalized(expected.collect())
+
+
+def test_positions_continue_across_arrow_batches_and_null_keys(spark):
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        rng = random.Random(11)
+        rows = [(1, "big", s) for s in rng.sample(range(10**6), 1500)]
+        rows += [(1, None, s) for s in rng.sample(range(10**6), 450)]
+        rows += [(1, f"k{i % 13}", s) for i, s in enumerate(rng.sample(range(10**6), 700))]
+        df = spark.createDataFrame(rows, "db int, key string, seq bigint").repartition(4)
+        got = number_within_groups(df, ["db", "key"], "seq", partitions=3).collect()
+        expected = {}
+        for db, key, seq in sorted(rows, key=lambda r: (r[0], r[1] or "", r[2])):
+            expected[(db, key, seq)] = sum(1 for d, k, s in rows if d == db and k == key and s <= seq)
+        assert len(got) == len(rows)
+        for r in got:
+            assert r["position"] == expected[(r["db"], r["key"], r["seq"])]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
