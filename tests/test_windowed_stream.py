@@ -47,7 +47,8 @@ def test_records_behind_the_watermark_are_not_counted(spark):
     schema = TOPIC_SCHEMA
 
     def batch(rows):
-        return spark.createDataFrame([("i", "n", "m", "0", seq, ts) for seq, ts in rows], schema)
+        # One file per batch, so each file is exactly one micro-batch.
+        return spark.createDataFrame([("i", "n", "m", "0", seq, ts) for seq, ts in rows], schema).coalesce(1)
 
     append_to_topic(batch([(1, dt.datetime(2020, 8, 10, 9, 5)), (2, dt.datetime(2020, 8, 10, 23, 59))]),
                     f"{root}/topic")
