@@ -18,6 +18,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType, ByteType, DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType,
+    TimestampNTZType, TimestampType,
+)
 
 READING_KEY = ("salt", "data_date", "mp_id")
 
@@ -26,14 +30,26 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Column types Spark keeps in fixed-width aggregation buffers (hash aggregate).
+FIXED_WIDTH = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DateType,
+               TimestampType, TimestampNTZType, DecimalType)
+
+
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per distinct ``keys``: the row whose ``order`` is greatest.
 
     ``order`` is compared left to right with nulls lowest. Rows that tie on the whole
     ordering must agree on their values (copies), otherwise the pick among them is arbitrary.
+
+    With a single ordering column and only fixed-width value columns, each value is taken
+    with its own ``max_by`` so that Spark can use its hash aggregate; the ordering must then
+    never be null (a key whose orderings are all null would get null values).
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
+    if len(order) == 1 and values and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in values):
+        single = _as_col(order[0])
+        return df.groupBy(*keys).agg(*[F.max_by(F.col(c), single).alias(c) for c in values])
     ordering = F.struct(*[_as_col(o).alias(f"o{i}") for i, o in enumerate(order)])
     payload = F.struct(*[F.col(c) for c in values]) if values else F.struct(F.lit(True).alias("_present"))
     best = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_best"))
@@ -55,6 +71,22 @@ def reading_order() -> list[Column]:
     return [F.col("seq").isNotNull(), F.col("seq"), F.col("updated_at"), F.col("energy_kwh")]
 
 
+# Lowest possible seq, standing for "no change applied" in a store's single ordering.
+NO_SEQ = -(2**63)
+
+
+def stored_reading_order() -> list[Column]:
+    """Ordering inside a readings store, where stored rows are already one per key: rows
+    set by a change win by seq, rows never changed (seq null) lose to any change."""
+    return [F.coalesce(F.col("seq"), F.lit(NO_SEQ))]
+
+
+def reduce_stored_readings(old: DataFrame) -> DataFrame:
+    """Stored readings in the merge layout reduced to one row per key (latest updated_at,
+    then larger energy, null lowest)."""
+    return latest_by_key(stored_readings_for_merge(old), READING_KEY, reading_order())
+
+
 def stored_readings_for_merge(old: DataFrame) -> DataFrame:
     """Stored readings in the merge layout (keys, energy_kwh, seq, updated_at), seq null."""
     return old.select(*READING_KEY, "energy_kwh", F.lit(None).cast("bigint").alias("seq"), "updated_at")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyed_analytics.functions.dates import in_text_range, is_valid_day
 from keyed_analytics.functions.salt import key_text, register_salt_hash, salt_of
 from keyed_analytics.operators.merge import (
-    READING_KEY, null_key, reading_order, reduce_changes, stored_readings_for_merge, upsert_readings,
+    READING_KEY, null_key, reduce_changes, reduce_stored_readings, stored_reading_order, upsert_readings,
 )
 from keyed_analytics.operators.quality import drop_exact_duplicates, invalid_dates, rows_per_day
 from keyed_analytics.operators.ranges import (
@@ -367,7 +367,7 @@ def table_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reading_store(root: str) -> DeltaStore:
-    return DeltaStore(root, list(READING_KEY), reading_order())
+    return DeltaStore(root, list(READING_KEY), stored_reading_order())
 
 
 INCREMENTAL_UPSERT_ROUNDS_SQL = TABLE_UPSERT_SQL
@@ -401,7 +401,7 @@ def apply_daily_rounds(spark: SparkSession, old: DataFrame, changes: DataFrame,
                           "change_day"))
         (staged.hint("rebalance", "change_day").sortWithinPartitions("change_day", *READING_KEY)
          .write.mode("overwrite").partitionBy("change_day").parquet(staged_path))
-        store.write_base(stored_readings_for_merge(old.where(~null_key(READING_KEY))), 0, reduced=False)
+        store.write_base(reduce_stored_readings(old.where(~null_key(READING_KEY))), 0)
     days = [r["change_day"] for r in
             spark.read.parquet(staged_path).select("change_day").distinct().orderBy("change_day").collect()]
     done = store.last_version(spark) or 0

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyed_analytics.functions.dates import instant_as_wall_clock, wall_clock_as_instant
-from keyed_analytics.operators.merge import READING_KEY, changes_for_merge, null_key, reading_order, \
-    stored_readings_for_merge
+from keyed_analytics.operators.merge import (
+    READING_KEY, changes_for_merge, null_key, reduce_stored_readings, stored_reading_order,
+)
 from keyed_analytics.operators.sketches import LG_K
 from keyed_analytics.sources.versions import DeltaStore
 from keyed_analytics.streaming.consume import foreach_batch_outputs, run_stream
@@ -75,11 +76,11 @@ def apply_changes_stream(changes: DataFrame, initial: DataFrame, store_root: str
     its changes, and the highest seq wins whatever the arrival order or batch split.
     """
     spark = changes.sparkSession
-    store = DeltaStore(store_root, list(READING_KEY), reading_order())
+    store = DeltaStore(store_root, list(READING_KEY), stored_reading_order())
     if store.last_version(spark) is None:
         initial.where(null_key(READING_KEY)).withColumn("reason", F.lit("null_key")) \
             .write.mode("overwrite").parquet(quarantine_path)
-        store.write_base(stored_readings_for_merge(initial.where(~null_key(READING_KEY))), 0, reduced=False)
+        store.write_base(reduce_stored_readings(initial.where(~null_key(READING_KEY))), 0)
     ts_type = initial.schema["updated_at"].dataType.simpleString()
     upsert_stream(changes, store, lambda b: changes_for_merge(b, ts_type), checkpoint, trigger)
     return store.read(spark).select(*READING_KEY, "energy_kwh", "seq")
