@@ -24,12 +24,17 @@ PART = "_task"
 LOCAL = "_local_no"
 
 
-def _same_value(a, b) -> bool:
-    return (pd.isna(a) and pd.isna(b)) if (pd.isna(a) or pd.isna(b)) else a == b
+def _number_sorted_batches(group_cols: list[str]):
+    """Number rows arriving sorted by (group, order), continuing a group across batches.
+
+    The returned function runs in Python workers; it refers only to pandas and to names
+    defined here, so workers need nothing but pandas installed.
+    """
+    local_col = LOCAL
 
+    def same_value(a, b) -> bool:
+        return (pd.isna(a) and pd.isna(b)) if (pd.isna(a) or pd.isna(b)) else a == b
 
-def _number_sorted_batches(group_cols: list[str]):
-    """Number rows arriving sorted by (group, order), continuing a group across batches."""
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried_key, carried_count = None, 0
         for pdf in batches:
@@ -38,14 +43,14 @@ def _number_sorted_batches(group_cols: list[str]):
             keys = pdf[group_cols]
             local = pdf.groupby(group_cols, sort=False, dropna=False).cumcount().astype("int64") + 1
             first_key = tuple(keys.iloc[0])
-            if carried_key is not None and all(_same_value(a, b) for a, b in zip(first_key, carried_key)):
+            if carried_key is not None and all(same_value(a, b) for a, b in zip(first_key, carried_key)):
                 same = pd.Series(True, index=pdf.index)
                 for col, value in zip(group_cols, first_key):
                     same &= keys[col].isna() if pd.isna(value) else (keys[col] == value)
                 first_run = same.cumprod().astype(bool)
                 local = local + first_run.astype("int64") * carried_count
             carried_key, carried_count = tuple(keys.iloc[-1]), int(local.iloc[-1])
-            yield pdf.assign(**{LOCAL: local.values})
+            yield pdf.assign(**{local_col: local.values})
     return number
 
 

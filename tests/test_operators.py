@@ -151,3 +151,26 @@ def test_positions_continue_across_arrow_batches_and_null_keys(spark):
             assert r["position"] == expected[(r["db"], r["key"], r["seq"])]
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def test_worker_side_numbering_needs_only_pandas(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from keyed_analytics.operators.positions import _number_sorted_batches
+    (tmp_path / "fn.pkl").write_bytes(cloudpickle.dumps(_number_sorted_batches(["key"])))
+    script = (
+        "import pickle, sys, pandas as pd\n"
+        "assert not any('keyed_analytics' in m for m in sys.modules)\n"
+        "fn = pickle.load(open('fn.pkl', 'rb'))\n"
+        "out = list(fn(iter([pd.DataFrame({'key': ['a', 'a']}), pd.DataFrame({'key': ['a', 'b']})])))\n"
+        "print([list(o['_local_no']) for o in out])\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
+                          timeout=120)
+    assert done.returncode == 0, done.stderr
+    assert done.stdout.strip() == "[[1, 2], [3, 1]]"
