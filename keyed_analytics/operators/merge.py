@@ -6,10 +6,10 @@ shuffle, and the result does not depend on input order or partitioning. Because
 ordering wins" is associative, merging changes in several batches gives the same table as
 merging them at once, and re-applying a batch changes nothing.
 
-A struct payload holding text needs Spark's sort-based aggregate (the hash aggregate only
-keeps fixed-width buffers), so the readings upsert first reduces the change feed with
-fixed-width ``max_by`` columns, which run as a hash aggregate, and merges the much smaller
-result with the stored rows.
+A struct ordering or a payload holding text needs Spark's sort-based aggregate (the hash
+aggregate only keeps fixed-width buffers). Readings merges therefore reduce each side to
+one row per key first and then order by a single long, so the large steps run as hash
+aggregates.
 """
 
 from __future__ import annotations
@@ -126,9 +126,14 @@ def upsert_readings(old: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     highest-seq change (null included) and that seq; an unchanged key keeps its latest
     stored row with a null seq. Stored rows with a null key part go to the quarantine with
     reason ``null_key`` instead.
+
+    Both sides are reduced to one row per key first (the change feed by a hash aggregate,
+    the stored rows by their full ordering), so the final merge orders by seq alone and
+    runs as a hash aggregate too.
     """
     ts_type = old.schema["updated_at"].dataType.simpleString()
     quarantine = old.where(null_key(READING_KEY)).withColumn("reason", F.lit("null_key"))
-    base = stored_readings_for_merge(old.where(~null_key(READING_KEY)))
-    merged = merge_readings(base, changes_for_merge(reduce_changes(changes), ts_type))
+    base = reduce_stored_readings(old.where(~null_key(READING_KEY)))
+    merged = latest_by_key(base.unionByName(changes_for_merge(reduce_changes(changes), ts_type)), READING_KEY,
+                           stored_reading_order())
     return merged.select(*READING_KEY, "energy_kwh", "seq"), quarantine
