@@ -86,8 +86,13 @@ def lookup_strings(ops: DataFrame, lookups: DataFrame) -> DataFrame:
 # ---- lists ---------------------------------------------------------------------------
 
 def list_appends(ops: DataFrame) -> DataFrame:
-    """One row per append ``(db, key, seq, value)``; copies sharing a seq count once."""
-    return ops.select("db", "key", "seq", "value").dropDuplicates(["db", "key", "seq"])
+    """One row per append ``(db, key, seq, value)``; copies sharing a seq count once.
+
+    Copies agree on their value, so a whole-row ``distinct`` removes them; unlike a
+    distinct on ``(db, key, seq)`` it carries no text in aggregation buffers and runs as a
+    hash aggregate.
+    """
+    return ops.select("db", "key", "seq", "value").distinct()
 
 
 def list_store(ops: DataFrame) -> DataFrame:
