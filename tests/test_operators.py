@@ -174,3 +174,49 @@ def test_worker_side_numbering_needs_only_pandas(tmp_path):
                           timeout=120)
     assert done.returncode == 0, done.stderr
     assert done.stdout.strip() == "[[1, 2], [3, 1]]"
+
+
+def test_daily_rounds_resume_after_a_stop(spark, odd, monkeypatch):
+    from keyed_analytics.sources.versions import DeltaStore
+    root = new_run_dir(spark, "rounds-stop")
+    calls = {"n": 0}
+    real = DeltaStore.write_base
+
+    def failing_write_base(self, df, version, reduced=True):
+        if version > 0:
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise RuntimeError("stopped for the test")
+        return real(self, df, version, reduced)
+
+    monkeypatch.setattr(DeltaStore, "write_base", failing_write_base)
+    try:
+        m.apply_daily_rounds(spark, _readings(spark, odd), _changes(spark, odd), root, compact_every=10)
+        raise AssertionError("the run should have stopped")
+    except RuntimeError:
+        pass
+    store = DeltaStore(f"{root}/table", [], [])
+    stopped_at = store.last_version(spark)
+    assert stopped_at is not None and 10 <= stopped_at < 20
+    monkeypatch.setattr(DeltaStore, "write_base", real)
+    resumed = m.apply_daily_rounds(spark, _readings(spark, odd), _changes(spark, odd), root, compact_every=10)
+    assert_same_rows(resumed, odd, m.TABLE_UPSERT_SQL)
+
+
+def test_merge_job_stopped_before_commit_reruns_to_same_table(spark, odd, monkeypatch):
+    from keyed_analytics.sources.versions import DeltaStore
+    root = new_run_dir(spark, "merge-stop")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(DeltaStore, "commit_many", stop)
+    try:
+        m.merge_changes_job(spark, _readings(spark, odd), _changes(spark, odd), root)
+        raise AssertionError("the run should have stopped")
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert DeltaStore(f"{root}/table", [], []).last_version(spark) is None
+    rerun = m.merge_changes_job(spark, _readings(spark, odd), _changes(spark, odd), root)
+    assert_same_rows(rerun, odd, m.METER_CHANGE_MERGE_JOB_SQL)
