@@ -52,12 +52,20 @@ def key_matches(key: Column, pattern: str) -> Column:
     return key.startswith(prefix) & cond if prefix else cond
 
 
+def _required(name: str) -> Column:
+    """The column, raising when a row holds null there (a write needs its whole key)."""
+    return F.when(F.col(name).isNull(), F.raise_error(F.lit(f"write with a null {name}"))).otherwise(
+        F.col(name)).alias(name)
+
+
 # ---- strings -------------------------------------------------------------------------
 
 def string_store(ops: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Stored strings from a write log ``(db, key, value, seq)``: latest value per (db, key),
-    with the winning write's ``seq`` when ``keep_seq``."""
-    latest = latest_by_key(ops.select("db", "key", "value", "seq"), ["db", "key"], ["seq"])
+    with the winning write's ``seq`` when ``keep_seq``. A write with a null db, key or seq
+    raises."""
+    writes = ops.select(_required("db"), _required("key"), "value", _required("seq"))
+    latest = latest_by_key(writes, ["db", "key"], ["seq"])
     return latest if keep_seq else latest.select("db", "key", "value")
 
 
@@ -90,9 +98,9 @@ def list_appends(ops: DataFrame) -> DataFrame:
 
     Copies agree on their value, so a whole-row ``distinct`` removes them; unlike a
     distinct on ``(db, key, seq)`` it carries no text in aggregation buffers and runs as a
-    hash aggregate.
+    hash aggregate. An append with a null db, key or seq raises.
     """
-    return ops.select("db", "key", "seq", "value").distinct()
+    return ops.select(_required("db"), _required("key"), _required("seq"), "value").distinct()
 
 
 def list_store(ops: DataFrame) -> DataFrame:
@@ -122,8 +130,10 @@ def materialize_lists(ops: DataFrame) -> DataFrame:
 
 def hash_store(ops: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Stored hash fields from a log ``(db, key, field, value, seq)``: latest value per
-    field, with the winning write's ``seq`` when ``keep_seq``."""
-    reduced = latest_by_key(ops.select("db", "key", "field", "value", "seq"), ["db", "key", "field"], ["seq"])
+    field, with the winning write's ``seq`` when ``keep_seq``. A write with a null db, key,
+    field or seq raises."""
+    writes = ops.select(_required("db"), _required("key"), _required("field"), "value", _required("seq"))
+    reduced = latest_by_key(writes, ["db", "key", "field"], ["seq"])
     return reduced if keep_seq else reduced.select("db", "key", "field", "value")
 
 

@@ -56,3 +56,15 @@ def test_patterns_are_per_database_and_kind(spark):
 def test_string_store_from_log(spark):
     log = spark.createDataFrame([(0, "k", "v1", 1), (0, "k", "v2", 2), (0, "k", "v2", 2)], STRING_LOG)
     assert _rows(string_store(log), "key", "value") == [("k", "v2")]
+
+
+def test_writes_with_a_null_key_raise(spark):
+    import pytest
+    log = spark.createDataFrame([(0, None, "v", 1)], STRING_LOG)
+    with pytest.raises(Exception):
+        string_store(log).collect()
+    with pytest.raises(Exception):
+        list_store(log).collect()
+    hashes = spark.createDataFrame([(0, "h", None, "v", 1)], HASH_LOG)
+    with pytest.raises(Exception):
+        hash_store(hashes).collect()
