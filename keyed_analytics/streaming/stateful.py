@@ -29,23 +29,27 @@ VERSION_COL = "_batch_version"
 COMPACT_EVERY = 64
 
 
-def upsert_stream(stream: DataFrame, store: DeltaStore, to_rows: Callable[[DataFrame], DataFrame],
-                  checkpoint: str, trigger: dict | None = None, output_mode: str = "append",
-                  first_version: int = 1, compact_every: int = COMPACT_EVERY) -> None:
-    """Commit ``to_rows(batch)`` as one store version per micro-batch.
+def commit_batch(store: DeltaStore, rows: DataFrame, version: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Commit one micro-batch's rows as ``version`` of ``store``.
 
     Every ``compact_every`` versions the merged store is written as a new base instead of a
     delta, which bounds how many deltas a reader merges. Both writes are idempotent, so a
     retried batch rewrites the same version.
     """
+    spark = rows.sparkSession
+    if version % compact_every == 0 and store.last_version(spark) is not None:
+        current = store.read(spark)
+        store.write_base(current.unionByName(rows.select(*current.columns)), version, reduced=False)
+    else:
+        store.write_delta(rows, version)
+
+
+def upsert_stream(stream: DataFrame, store: DeltaStore, to_rows: Callable[[DataFrame], DataFrame],
+                  checkpoint: str, trigger: dict | None = None, output_mode: str = "append",
+                  first_version: int = 1, compact_every: int = COMPACT_EVERY) -> None:
+    """Commit ``to_rows(batch)`` as one store version per micro-batch (see ``commit_batch``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = first_version + batch_id
-        rows = to_rows(batch)
-        if version % compact_every == 0 and store.last_version(batch.sparkSession) is not None:
-            current = store.read(batch.sparkSession)
-            store.write_base(current.unionByName(rows.select(*current.columns)), version, reduced=False)
-        else:
-            store.write_delta(rows, version)
+        commit_batch(store, to_rows(batch), first_version + batch_id, compact_every)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     run_stream(writer, trigger)
@@ -93,7 +97,7 @@ def running_counts_stream(stream: DataFrame, key_col: str, store_root: str, chec
     store = DeltaStore(store_root, [key_col], [VERSION_COL])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_delta(batch.withColumn(VERSION_COL, F.lit(batch_id)), batch_id)
+        commit_batch(store, batch.withColumn(VERSION_COL, F.lit(batch_id)), batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     run_stream(writer, trigger)
@@ -109,7 +113,7 @@ def distinct_ids_stream(stream: DataFrame, group_col: str, id_col: str, out_col:
     def write(batch: DataFrame, batch_id: int) -> None:
         estimates = batch.select(group_col, F.hll_sketch_estimate("_sketch").cast("double").alias(out_col),
                                  F.lit(batch_id).alias(VERSION_COL))
-        store.write_delta(estimates, batch_id)
+        commit_batch(store, estimates, batch_id)
 
     writer = sketches.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     run_stream(writer, trigger)
@@ -148,7 +152,7 @@ def windowed_counts_stream(stream: DataFrame, time_col: str, group_col: str, win
         rows = batch.select(group_col, as_out(F.col("w.start")).alias("window_start"),
                             as_out(F.col("w.end")).alias("window_end"), "record_count",
                             F.lit(batch_id).alias(VERSION_COL))
-        store.write_delta(rows, batch_id)
+        commit_batch(store, rows, batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     run_stream(writer, trigger)
