@@ -121,10 +121,11 @@ def glob_brute_force(pattern: str, key: str) -> bool:
 
 
 PATTERNS = ["2020*", "2020080[1-7]", "hash_map_1*", "user:?[0-4]", "a.b*", "cfg\\[1\\]", "x\\*y", "*",
-            "User:*", "键:*", "[!h]*", "[^h]*", "session:00000000000????", "a]b", "[]a]*", "[a-c-]x", "*a*b*"]
+            "User:*", "键:*", "[!h]*", "[^h]*", "session:00000000000????", "a]b", "[]a]*", "[a-c-]x", "*a*b*",
+            "cfg\\", "[abc", "\\[*"]
 KEYS = ["20200801", "20200808", "2020", "hash_map_1", "hash_map_10", "user:10", "user:a4", "user:15", "a.b1",
         "axb1", "A.b1", "cfg[1]", "cfg1", "x*y", "xay", "User:1", "键:配置", "hash", "queue:1", "",
-        "session:00000000000abcd", "a]b", "]", "-x", "bx", "a\nb", "line\n"]
+        "session:00000000000abcd", "a]b", "]", "-x", "bx", "a\nb", "line\n", "cfg\\", "[abc", "[x"]
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)
