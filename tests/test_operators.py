@@ -220,3 +220,34 @@ def test_merge_job_stopped_before_commit_reruns_to_same_table(spark, odd, monkey
     assert DeltaStore(f"{root}/table", [], []).last_version(spark) is None
     rerun = m.merge_changes_job(spark, _readings(spark, odd), _changes(spark, odd), root)
     assert_same_rows(rerun, odd, m.METER_CHANGE_MERGE_JOB_SQL)
+
+
+def test_batch_operators_run_without_python_rows(spark, odd):
+    from keyed_analytics.operators import collections as c
+    from keyed_analytics.operators import quality, records, salting, sketches
+    from keyed_analytics.operators.ranges import rows_per_window, window_row_counts
+    from keyed_analytics.plans.inputs import TOPIC_SCHEMA
+    from keyed_analytics.plans.record_jobs import PERSON_SCHEMA
+    readings, changes = _readings(spark, odd), _changes(spark, odd)
+    kv = spark.read.parquet(f"{odd}/kv_ops.parquet")
+    lists = spark.read.parquet(f"{odd}/list_ops.parquet")
+    hashes = spark.read.parquet(f"{odd}/hash_ops.parquet")
+    windows = spark.read.parquet(f"{odd}/scan_windows.parquet")
+    lines = spark.read.parquet(f"{odd}/person_lines.parquet")
+    topic = spark.read.schema(TOPIC_SCHEMA).parquet(f"{odd}/topic_records.parquet")
+    good, _ = records.parse_delimited(lines, PERSON_SCHEMA, " ")
+    frames = [
+        upsert_readings(readings, changes)[0], salting.resalt(readings, 60), salting.salt_mismatches(readings, 60),
+        salting.migrate_salts(readings, 60)[0], salting.keys_under_many_salts(readings),
+        rows_per_window(readings, windows), window_row_counts(readings, windows), quality.invalid_dates(readings),
+        good, records.entries_to_rows(records.rows_to_entries(good.drop("line_id"), "person", "name"), "person",
+                                      PERSON_SCHEMA, "name"),
+        records.parse_reading_payloads(topic)[0], c.string_store(kv), c.hash_store(hashes),
+        c.materialize_lists(lists), c.materialize_hashes(hashes),
+        c.match_patterns(c.existing_keys(kv, lists, hashes), [(1, 0, "string", "user:*")]),
+        sketches.distinct_estimate(changes, "data_date", "mp_id", "n"), sketches.heavy_hitters(changes, "mp_id", 0.01),
+        sketches.top_items(changes, "mp_id", 10),
+    ]
+    for df in frames:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "MapInPandas" not in plan and "CartesianProduct" not in plan
