@@ -152,10 +152,31 @@ def materialize_hashes(ops: DataFrame) -> DataFrame:
 
 # ---- patterns over existing keys -----------------------------------------------------
 
-def existing_keys(strings: DataFrame, lists: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Distinct ``(kind, db, key)`` written in each collection kind (null values count)."""
-    parts = [ops.select(F.lit(kind).alias("kind"), "db", "key")
-             for kind, ops in (("string", strings), ("list", lists), ("hash", hashes))]
+def _could_match(kind: str, patterns: Sequence[tuple[int, int, str, str]]) -> Column:
+    """A superset filter for keys of ``kind`` that some pattern may select: its db and the
+    pattern's literal prefix, which Parquet can use to skip data."""
+    cond = F.lit(False)
+    for _, db, pattern_kind, glob in patterns:
+        if pattern_kind != kind:
+            continue
+        prefix = literal_prefix(glob)
+        here = F.col("db") == F.lit(db)
+        cond = cond | (here & F.col("key").startswith(prefix) if prefix else here)
+    return cond
+
+
+def existing_keys(strings: DataFrame, lists: DataFrame, hashes: DataFrame,
+                  patterns: Sequence[tuple[int, int, str, str]] | None = None) -> DataFrame:
+    """Distinct ``(kind, db, key)`` written in each collection kind (null values count).
+
+    Given ``patterns`` ``(pattern_id, db, kind, glob)``, only keys some pattern may select
+    are kept, before the deduplication.
+    """
+    parts = []
+    for kind, ops in (("string", strings), ("list", lists), ("hash", hashes)):
+        if patterns is not None:
+            ops = ops.where(_could_match(kind, patterns))
+        parts.append(ops.select(F.lit(kind).alias("kind"), "db", "key"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
 
 

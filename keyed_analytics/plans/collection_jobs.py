@@ -159,7 +159,7 @@ def key_pattern_filter(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(r["pattern_id"], r["db"], r["kind"], r["pattern"])
             for r in patterns.select("pattern_id", "db", "kind", "pattern").collect()]
     keys = existing_keys(_ops(spark, folder, "kv_ops"), _ops(spark, folder, "list_ops"),
-                         _ops(spark, folder, "hash_ops"))
+                         _ops(spark, folder, "hash_ops"), rows)
     return match_patterns(keys, rows)
 
 
