@@ -375,6 +375,7 @@ INCREMENTAL_UPSERT_ROUNDS_SQL = TABLE_UPSERT_SQL
 # Rounds between full rewrites of the versioned table; in between, a round commits only a
 # pointer to its day of changes, which readers merge.
 COMPACT_EVERY = 32
+LAST_ROUND_DAY = "9999-12-31"
 
 
 def apply_daily_rounds(spark: SparkSession, old: DataFrame, changes: DataFrame, root: str,
@@ -396,7 +397,9 @@ def apply_daily_rounds(spark: SparkSession, old: DataFrame, changes: DataFrame,
         ts_type = old.schema["updated_at"].dataType.simpleString()
         old.where(null_key(READING_KEY)).withColumn("reason", F.lit("null_key")) \
             .write.mode("overwrite").parquet(f"{root}/quarantine")
-        staged = (changes.withColumn("change_day", F.to_date("changed_at"))
+        # A change without a time is applied in a last round rather than dropped.
+        change_day = F.coalesce(F.to_date("changed_at"), F.lit(LAST_ROUND_DAY).cast("date"))
+        staged = (changes.withColumn("change_day", change_day)
                   .select(*READING_KEY, "energy_kwh", "seq", F.lit(None).cast(ts_type).alias("updated_at"),
                           "change_day"))
         (staged.hint("rebalance", "change_day").sortWithinPartitions("change_day", *READING_KEY)

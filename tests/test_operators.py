@@ -251,3 +251,12 @@ def test_batch_operators_run_without_python_rows(spark, odd):
     for df in frames:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "MapInPandas" not in plan and "CartesianProduct" not in plan
+
+
+def test_daily_rounds_apply_changes_without_time_last(spark, odd):
+    changes = _changes(spark, odd)
+    untimed = changes.where("seq % 50 = 0").withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
+    mixed = changes.where("seq % 50 != 0").unionByName(untimed)
+    rounds = m.apply_daily_rounds(spark, _readings(spark, odd), mixed, new_run_dir(spark, "rounds-untimed"))
+    expected, _ = upsert_readings(_readings(spark, odd), changes)
+    assert normalized(rounds.collect()) == normalized(expected.collect())
