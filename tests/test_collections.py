@@ -12,7 +12,8 @@ HASH_LOG = "db int, key string, field string, value string, seq bigint"
 
 
 def _rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    rows = [tuple(r[c] for c in cols) for r in df.collect()]
+    return sorted(rows, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
 def test_string_writes_latest_seq_wins(spark):
@@ -68,3 +69,40 @@ def test_writes_with_a_null_key_raise(spark):
     hashes = spark.createDataFrame([(0, "h", None, "v", 1)], HASH_LOG)
     with pytest.raises(Exception):
         hash_store(hashes).collect()
+
+
+def _seq_split(df, parts=3):
+    """The log cut into ``parts`` batches by seq range, earliest first."""
+    from pyspark.sql import functions as F
+    bounds = df.agg(F.min("seq"), F.max("seq")).first()
+    step = (bounds[1] - bounds[0]) // parts + 1
+    return [df.where((F.col("seq") >= bounds[0] + i * step) & (F.col("seq") < bounds[0] + (i + 1) * step))
+            for i in range(parts)]
+
+
+def test_string_and_hash_batches_equal_one_write(spark, odd):
+    kv = spark.read.parquet(f"{odd}/kv_ops.parquet")
+    hashes = spark.read.parquet(f"{odd}/hash_ops.parquet")
+    for log, apply, store, cols in ((kv, apply_string_writes, string_store, ("db", "key", "value")),
+                                    (hashes, apply_hash_writes, hash_store, ("db", "key", "field", "value"))):
+        batches = _seq_split(log)
+        current = store(batches[0], keep_seq=True)
+        for batch in batches[1:]:
+            current = apply(current, batch)
+        current = apply(current, batches[1])
+        assert _rows(current, *cols) == _rows(store(log), *cols)
+
+
+def test_later_list_appends_only_add_higher_positions(spark, odd):
+    log = spark.read.parquet(f"{odd}/list_ops.parquet")
+    early, middle, late = _seq_split(log)
+    before = list_store(early.unionByName(middle))
+    after = append_to_lists(before, late)
+    old = set(_rows(before, "db", "key", "item_no", "value"))
+    new = set(_rows(after, "db", "key", "item_no", "value"))
+    assert old <= new
+    tops = {}
+    for db, key, item_no, _ in old:
+        tops[(db, key)] = max(tops.get((db, key), 0), item_no)
+    assert all(item_no > tops.get((db, key), 0) for db, key, item_no, _ in new - old)
+    assert _rows(after, "db", "key", "item_no", "value") == _rows(list_store(log), "db", "key", "item_no", "value")
