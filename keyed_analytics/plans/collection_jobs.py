@@ -20,8 +20,8 @@ from keyed_analytics.plans.inputs import load
 from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.versions import DeltaStore
 
-# Databases and names the example job uses: strings in database 0 (keys name and age),
-# lists in database 1 (pattern 2020*), hashes in database 2 (pattern hash_map*).
+# Default databases and names: strings in database 0 (keys name and age), lists in
+# database 1 (pattern 2020*), hashes in database 2 (pattern hash_map*).
 STRING_DB = 0
 LIST_DB = 1
 HASH_DB = 2
@@ -163,7 +163,7 @@ def key_pattern_filter(spark: SparkSession, folder: str) -> DataFrame:
     return match_patterns(keys, rows)
 
 
-# ---- the example job -------------------------------------------------------------------------
+# ---- writing and reading back all three kinds ----------------------------------------------
 
 KV_COLLECTIONS_JOB_COLUMNS = "kind string, db int, key string, item string, value string"
 

@@ -37,8 +37,8 @@ from keyed_analytics.sources.topics import stream_topic
 from keyed_analytics.sources.versions import DeltaStore
 from keyed_analytics.streaming.stateful import apply_changes_stream
 
-# Values the example job uses: 60 salt buckets, the day range [2020-08-06, 2020-08-07), and
-# a range scan over salts 0 and 1.
+# Default parameters: 60 salt buckets, the day range [2020-08-06, 2020-08-07), and a range
+# scan over salts 0 and 1.
 BUCKETS = 60
 DAY_FROM = "2020-08-06"
 DAY_TO = "2020-08-07"

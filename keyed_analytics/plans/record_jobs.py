@@ -15,7 +15,7 @@ from keyed_analytics.plans.inputs import load
 from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.tables import register_view
 
-# The person record: schema, separator, table name and key column of the example job.
+# The person record: schema, separator, table name and key column.
 PERSON_SCHEMA = StructType([StructField("name", StringType(), True), StructField("age", IntegerType(), True),
                             StructField("city", StringType(), True)])
 SEPARATOR = " "
