@@ -10,6 +10,10 @@ A *base* holds one row per key. A *delta* holds changed keys only; reading a ver
 the newest base at or below it with the deltas after that base, keeping for each key the
 row whose ordering is greatest. Writing a delta therefore costs the size of the change, not
 of the table, and ``compact`` writes a new base when deltas pile up.
+
+A store has one writer at a time (one job or one streaming query); version numbers come
+from that writer (a round number, a micro-batch id), which is what makes a re-run rewrite
+the same version instead of adding a new one.
 """
 
 from __future__ import annotations
