@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 import pytest
 from hypothesis import given, settings
@@ -155,3 +156,23 @@ def test_zero_buckets_fail_without_ansi(spark):
             salt_of(F.lit("a"), 0)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32)), min_size=1, max_size=60),
+       st.lists(st.text(max_size=12), max_size=10))
+def test_valid_day_matches_calendar(spark, triples, junk):
+    texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in triples] + junk + ["2020-8-06", "2020-08-06 ", "٢٠٢٠-08-06"]
+
+    def real(text):
+        try:
+            return len(text) == 10 and text[4] == "-" and text[7] == "-" and \
+                dt.date(int(text[:4]), int(text[5:7]), int(text[8:])).isoformat() == text
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r["t"]: r["v"] for r in df.select("t", is_valid_day(F.col("t")).alias("v")).collect()}
+    for text in texts:
+        expected = text.isascii() and real(text)
+        assert got[text] == expected, text
