@@ -20,16 +20,17 @@ def is_valid_day(date_text: Column) -> Column:
 
     After the shape check, month and day are checked with integer arithmetic (proleptic
     Gregorian leap years), which stays inside generated code and is several times cheaper
-    than parsing and re-formatting a date per row.
+    than parsing and re-formatting a date per row. The digit groups use ``try_cast`` so no
+    text can make the check raise.
     """
-    year = F.substring(date_text, 1, 4).cast("int")
-    month = F.substring(date_text, 6, 2).cast("int")
-    day = F.substring(date_text, 9, 2).cast("int")
+    year = F.substring(date_text, 1, 4).try_cast("int")
+    month = F.substring(date_text, 6, 2).try_cast("int")
+    day = F.substring(date_text, 9, 2).try_cast("int")
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
     month_days = (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
                   .when(month.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
-    real = month.between(1, 12) & day.between(1, 31) & (day <= month_days)
-    return F.coalesce(F.when(date_text.rlike(DAY_SHAPE), real), F.lit(False))
+    real = (date_text.rlike(DAY_SHAPE) & month.between(1, 12) & day.between(1, 31) & (day <= month_days))
+    return F.coalesce(real, F.lit(False))
 
 
 def wall_clock_as_instant(ts_ntz: Column) -> Column:

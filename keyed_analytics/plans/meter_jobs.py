@@ -469,17 +469,13 @@ def merge_changes_job(spark: SparkSession, old: DataFrame, changes: DataFrame, r
     result as version 1 of the table under ``root``. A re-run after a stop finds the
     committed version (or redoes the uncommitted work) and returns the same table.
 
-    The feed is validated once: checked changes are written partitioned by ``status``, so
-    ``status=bad`` is the quarantine (with reasons) and the merge reads only
-    ``status=good``.
+    The quarantine pass and the merge each evaluate the checks over the feed: writing only
+    the few bad rows and re-checking costs less than staging the whole feed once.
     """
     store = _reading_store(f"{root}/table")
     if store.last_version(spark) is None:
-        checked_path = f"{root}/checked-changes"
-        checked = changes.withColumn("reason", change_problem(buckets)).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
-        checked.write.mode("overwrite").partitionBy("status").parquet(checked_path)
-        good = spark.read.parquet(checked_path).where(F.col("status") == "good").drop("status", "reason")
+        good, bad = validate_changes(changes, buckets)
+        bad.write.mode("overwrite").parquet(f"{root}/quarantine/changes")
         merged, null_keys = upsert_readings(old, good)
         null_keys.write.mode("overwrite").parquet(f"{root}/quarantine/readings")
         store.write_base(merged.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), 1)
