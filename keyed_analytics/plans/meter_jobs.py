@@ -374,7 +374,7 @@ INCREMENTAL_UPSERT_ROUNDS_SQL = TABLE_UPSERT_SQL
 
 # Rounds between full rewrites of the versioned table; in between, a round commits only a
 # pointer to its day of changes, which readers merge.
-COMPACT_EVERY = 32
+COMPACT_EVERY = 64
 LAST_ROUND_DAY = "9999-12-31"
 
 
