@@ -27,6 +27,7 @@ def test_job_matches_duckdb(spark, request, folder_fixture, name, job, sql, colu
 
 
 def test_parser_edges(spark):
+    # Person lines made up for the test, one per parsing rule.
     lines = spark.createDataFrame([
         (1, "Ada 31 oslo  "), (2, "Ada x oslo"), (3, "Ada 31"), (4, "Ada 2147483648 oslo"),
         (5, "Bo +31 rome"), (6, "Cy 007 nice"), (7, "Di  31 rome"), (8, " Ed 31 rome"), (9, "Fa\t31 rome"),
@@ -43,6 +44,7 @@ def test_parser_edges(spark):
 
 
 def test_entries_round_trip_keeps_null_fields(spark):
+    # Rows made up for the test: a key containing the separator, and null fields.
     rows = spark.createDataFrame([("a:b", None, None), ("c", 5, "x")], r.PERSON_SCHEMA)
     entries = rows_to_entries(rows, "person", "name")
     back = entries_to_rows(entries, "person", r.PERSON_SCHEMA, "name")
