@@ -1,4 +1,7 @@
-"""Collection operators on small written cases: writes, appends, reads and patterns."""
+"""Collection operators on small written cases: writes, appends, reads and patterns.
+
+The small logs written here are made up for the test; the batch laws run on the odd tables.
+"""
 
 from __future__ import annotations
 

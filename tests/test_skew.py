@@ -1,6 +1,6 @@
 """One key holding a third of all rows: results stay whole and do not depend on partitioning.
 
-The rows here are made up for the test: a hot meter, a hot list and a hot topic id each
+The rows here are made up for the test: a hot meter, a hot list and a hot string key each
 hold about a third of their input.
 """
 
