@@ -1,10 +1,10 @@
 """Versioned keyed stores: a base table plus delta tables, each commit one version.
 
 A store lives in one folder. Every version's rows are written to their own sub-folder and
-then recorded in a small commit log (``<root>/commits``), which is itself a Parquet table;
-a version exists only once its commit row does, so a job stopped part way leaves no
-half-visible version, and re-running the same version overwrites its folder before
-committing again.
+then recorded in a small commit log (``<root>/commits``, one Parquet folder per
+``EPOCH_VERSIONS`` versions); a version exists only once its commit row does, so a job
+stopped part way leaves no half-visible version, and re-running the same version overwrites
+its folder before committing again.
 
 A *base* holds one row per key. A *delta* holds changed keys only; reading a version merges
 the newest base at or below it with the deltas after that base, keeping for each key the
@@ -29,6 +29,11 @@ from keyed_analytics.operators.merge import latest_by_key
 
 COMMIT_SCHEMA = "version bigint, kind string, path string"
 
+# Versions per commit-log folder. Readers list the last folder, and earlier ones only until
+# they meet a base, so finding the current version does not slow down as a long-running
+# stream commits more and more versions.
+EPOCH_VERSIONS = 256
+
 
 @dataclass
 class DeltaStore:
@@ -43,34 +48,96 @@ class DeltaStore:
     def commit_path(self) -> str:
         return f"{self.root}/commits"
 
+    def epoch_path(self, epoch: int) -> str:
+        return f"{self.commit_path}/epoch-{epoch:010d}"
+
     def data_path(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}-{version:012d}"
 
-    def commits(self, spark: SparkSession) -> list[tuple[int, str, str]]:
-        """Committed versions as ``(version, kind, path)``, ascending (small metadata)."""
+    # ---- reading the commit log --------------------------------------------------------
+
+    def _epoch_log(self, spark: SparkSession, epoch: int) -> DataFrame | None:
         try:
-            log = spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+            return spark.read.schema(COMMIT_SCHEMA).parquet(self.epoch_path(epoch))
         except AnalysisException:
-            return []
+            return None
+
+    def _last_epoch(self, spark: SparkSession) -> int | None:
+        """The highest commit-log folder. Folders run from 0 without gaps, so doubling and
+        then bisecting existence checks finds it in a logarithmic number of probes."""
+        if self._epoch_log(spark, 0) is None:
+            return None
+        low, high = 0, 1
+        while self._epoch_log(spark, high) is not None:
+            low, high = high, high * 2
+        while high - low > 1:
+            middle = (low + high) // 2
+            if self._epoch_log(spark, middle) is None:
+                high = middle
+            else:
+                low = middle
+        return low
+
+    @staticmethod
+    def _rows(log: DataFrame) -> list[tuple[int, str, str]]:
         rows = log.dropDuplicates(["version"]).orderBy("version").collect()
         return [(r["version"], r["kind"], r["path"]) for r in rows]
 
+    def commits(self, spark: SparkSession) -> list[tuple[int, str, str]]:
+        """Every committed version as ``(version, kind, path)``, ascending."""
+        if self._last_epoch(spark) is None:
+            return []
+        log = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commit_path)
+        return self._rows(log)
+
+    def _commits_for(self, spark: SparkSession, version: int | None) -> list[tuple[int, str, str]]:
+        """The commits needed to read ``version`` (default: the last one): the newest base at
+        or below it and the deltas after that base, read epoch by epoch from the newest."""
+        last = self._last_epoch(spark)
+        if last is None:
+            return []
+        epoch = last if version is None else min(last, version // EPOCH_VERSIONS)
+        gathered: list[tuple[int, str, str]] = []
+        while epoch >= 0:
+            rows = [c for c in self._rows(self._epoch_log(spark, epoch)) if version is None or c[0] <= version]
+            gathered = rows + gathered
+            if any(kind == "base" for _, kind, _ in rows):
+                break
+            epoch -= 1
+        return gathered
+
     def last_version(self, spark: SparkSession) -> int | None:
-        done = self.commits(spark)
-        return done[-1][0] if done else None
+        epoch = self._last_epoch(spark)
+        while epoch is not None and epoch >= 0:
+            rows = self._rows(self._epoch_log(spark, epoch))
+            if rows:
+                return rows[-1][0]
+            epoch -= 1
+        return None
+
+    # ---- committing --------------------------------------------------------------------
 
     def _commit(self, spark: SparkSession, version: int, kind: str, path: str) -> None:
         self.commit_many(spark, [(version, kind, path)])
 
     def commit_many(self, spark: SparkSession, entries: Sequence[tuple[int, str, str]]) -> None:
-        """Record several ``(version, kind, path)`` commits with one write; they become
-        visible together."""
+        """Record several ``(version, kind, path)`` commits; entries of one commit-log folder
+        are written together and become visible together. Skipped folders get an empty
+        marker so that the folders stay gap-free."""
         if not entries:
             return
-        rows = spark.range(1).select(F.explode(F.array(*[
-            F.struct(F.lit(v).cast("bigint").alias("version"), F.lit(k).alias("kind"), F.lit(p).alias("path"))
-            for v, k, p in entries])).alias("c")).select("c.*")
-        rows.write.mode("append").parquet(self.commit_path)
+        last = self._last_epoch(spark)
+        by_epoch: dict[int, list[tuple[int, str, str]]] = {}
+        for entry in entries:
+            by_epoch.setdefault(entry[0] // EPOCH_VERSIONS, []).append(entry)
+        for epoch in range(0 if last is None else last + 1, max(by_epoch)):
+            if epoch not in by_epoch:
+                spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.epoch_path(epoch))
+        for epoch in sorted(by_epoch):
+            rows = spark.range(1).select(F.explode(F.array(*[
+                F.struct(F.lit(v).cast("bigint").alias("version"), F.lit(k).alias("kind"), F.lit(p).alias("path"))
+                for v, k, p in by_epoch[epoch]])).alias("c")).select("c.*")
+            rows.write.mode("append").parquet(self.epoch_path(epoch))
 
     def _write(self, df: DataFrame, kind: str, version: int) -> str:
         path = self.data_path(kind, version)
@@ -99,7 +166,7 @@ class DeltaStore:
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The store as of ``version`` (default: the last committed one)."""
-        done = [c for c in self.commits(spark) if version is None or c[0] <= version]
+        done = self._commits_for(spark, version)
         if not done:
             raise ValueError(f"no committed version in {self.root}")
         bases = [i for i, c in enumerate(done) if c[1] == "base"]

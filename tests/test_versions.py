@@ -50,3 +50,24 @@ def test_grouped_commits_become_visible_together(spark):
     store.commit_delta_paths(spark, [(1, f"{root}/raw-1"), (2, f"{root}/raw-2")])
     assert [v for v, _, _ in store.commits(spark)] == [1, 2]
     assert _rows(store.read(spark)) == [("a", "2", 2)]
+
+
+def test_commit_log_folders_stay_bounded(spark, monkeypatch):
+    from keyed_analytics.sources import versions
+    monkeypatch.setattr(versions, "EPOCH_VERSIONS", 4)
+    store = DeltaStore(new_run_dir(spark, "store-epochs"), ["k"], ["seq"])
+    store.write_base(spark.createDataFrame([("a", "0", 0)], SCHEMA), 0)
+    for v in range(1, 14):
+        if v == 8:
+            store.compact(spark, 8)
+        else:
+            store.write_delta(spark.createDataFrame([("a", str(v), v), (f"k{v}", "x", v)], SCHEMA), v)
+    store.write_delta(spark.createDataFrame([("z", "late", 30)], SCHEMA), 30)
+    assert store._last_epoch(spark) == 7
+    assert store.last_version(spark) == 30
+    needed = store._commits_for(spark, None)
+    assert needed[0][:2] == (8, "base") and [v for v, _, _ in needed] == [8, 9, 10, 11, 12, 13, 30]
+    assert [v for v, _, _ in store.commits(spark)] == list(range(0, 14)) + [30]
+    latest = dict((k, (v, s)) for k, v, s in _rows(store.read(spark)))
+    assert latest["a"] == ("13", 13) and latest["z"] == ("late", 30) and len(latest) == 14
+    assert dict((k, v) for k, v, _ in _rows(store.read(spark, 5)))["a"] == "5"
