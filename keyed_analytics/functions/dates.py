@@ -18,8 +18,8 @@ def in_text_range(date_text: Column, lo: str | Column, hi: str | Column) -> Colu
 def is_valid_day(date_text: Column) -> Column:
     """True when the text is exactly ``yyyy-MM-dd`` naming a real calendar date; false for null.
 
-    After the shape check, month and day are checked with integer arithmetic (proleptic
-    Gregorian leap years), which stays inside generated code and is several times cheaper
+    After the shape check, year (from 0001), month and day are checked with integer
+    arithmetic (proleptic Gregorian leap years), which stays inside generated code and is several times cheaper
     than parsing and re-formatting a date per row. The digit groups use ``try_cast`` so no
     text can make the check raise.
     """
@@ -29,7 +29,8 @@ def is_valid_day(date_text: Column) -> Column:
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
     month_days = (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
                   .when(month.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
-    real = (date_text.rlike(DAY_SHAPE) & month.between(1, 12) & day.between(1, 31) & (day <= month_days))
+    real = (date_text.rlike(DAY_SHAPE) & (year >= 1) & month.between(1, 12) & day.between(1, 31)
+            & (day <= month_days))
     return F.coalesce(real, F.lit(False))
 
 

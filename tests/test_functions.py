@@ -162,7 +162,8 @@ def test_zero_buckets_fail_without_ansi(spark):
 @given(st.lists(st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32)), min_size=1, max_size=60),
        st.lists(st.text(max_size=12), max_size=10))
 def test_valid_day_matches_calendar(spark, triples, junk):
-    texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in triples] + junk + ["2020-8-06", "2020-08-06 ", "٢٠٢٠-08-06"]
+    texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in triples] + junk + [
+        "2020-8-06", "2020-08-06 ", "٢٠٢٠-08-06", "0000-01-01", "0000-02-29"]
 
     def real(text):
         try:
