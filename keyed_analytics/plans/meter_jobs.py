@@ -469,8 +469,9 @@ def merge_changes_job(spark: SparkSession, old: DataFrame, changes: DataFrame, r
     result as version 1 of the table under ``root``. A re-run after a stop finds the
     committed version (or redoes the uncommitted work) and returns the same table.
 
-    The quarantine pass and the merge each evaluate the checks over the feed: writing only
-    the few bad rows and re-checking costs less than staging the whole feed once.
+    The quarantine pass and the merge each evaluate the checks over the feed. Only the few
+    bad rows are written; staging the whole checked feed once took about as long and would
+    write every change again.
     """
     store = _reading_store(f"{root}/table")
     if store.last_version(spark) is None:
