@@ -20,11 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from keyed_analytics.llm.text import mixed
 from keyed_analytics.session import new_run_dir
@@ -32,11 +34,11 @@ from keyed_analytics.session import new_run_dir
 #: Documents in one row of the index, on average.
 ROW_KEYS = 65_536
 #: Words whose ids a task remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Bytes read from a payload file at once.
 READ_BYTES = 1 << 24
-# Letters that are one character in every normal form and have a simple lower case.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Letters that are one character in every normal form and have a simple lower case, then marks other than apostrophes.
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 PROBE = "The naïve Straße, a café IS über."
 
 
@@ -48,46 +50,67 @@ class TokenStore(NamedTuple):
     index_rows: int
 
 
-class WordIds(dict):
-    """The ids of each word as bytes, computed on first use.
+class WordIds:
+    """Turns texts into ids, encoding each distinct word of a batch once.
 
-    Byte-pair encoding costs far more than looking up a word, and few words are new. A plain word goes
-    straight to the merge table; others take the tokenizer's full path.
+    Byte-pair encoding costs far more than looking up a word, and few words are new. Words of
+    plain letters skip the tokenizer's normaliser and split pattern: they go to its model many at
+    once, and share their ids with the same word in capitals or before marks. Other words take
+    the full path. Both short cuts are tried on a probe first.
     """
 
     def __init__(self, tokenizer: Tokenizer, id_type: str):
-        super().__init__()
-        self.tokenizer, self.id_type = tokenizer, id_type
-        # The printable character that byte-level models use for each byte.
-        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-        hidden = [b for b in range(256) if b not in shown]
-        self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.tokenizer, self.id_type, self.width = tokenizer, id_type, np.dtype(id_type).itemsize
+        self.pieces = Tokenizer(tokenizer.model)
+        self.pieces.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.known = {"": b""}
         self.by_word = all(self.whole(f"{PROBE}{gap}{PROBE}") == self.whole(PROBE) * 2 for gap in " \n")
-        self.plain = self.by_word and b"".join(map(self.merged, PROBE.split(" "))) == self.whole(PROBE)
+        self.plain = self.by_word
+        self.plain = self.by_word and self.encode(pa.array([PROBE])) == [self.whole(PROBE)]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
-    def merged(self, word: str) -> bytes:
-        parts = [p for p in PLAIN_WORD.fullmatch(word).groups() if p]
-        ids = [t.id for p in parts for t in self.tokenizer.model.tokenize(
-            "".join(map(self.letters.__getitem__, p.lower().encode("utf-8"))))]
-        return np.array(ids, self.id_type).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self.merged(word) if self.plain and PLAIN_WORD.fullmatch(word) else self.whole(word)
-        self[word] = found
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text, equal to those of the tokenizer."""
-        if not text:
-            return b""
+    def merged(self, pieces: pa.Array) -> pa.Array:
+        """The ids of pieces that the tokenizer would not split further; null for null."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) >= CACHED_WORDS:
+            self.known = {"": b""}
+        new = [p for p in distinct if p not in self.known]
+        for i in range(0, len(new), 1000):
+            some = new[i:i + 1000]
+            found = self.pieces.encode(" ".join(some), add_special_tokens=False)
+            data = np.array(found.ids, self.id_type).tobytes()
+            ends = (np.cumsum(np.bincount(found.word_ids, minlength=len(some))) * self.width).tolist()
+            self.known.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends))))
+        return pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of different words."""
+        if not self.plain:
+            return pa.array(list(map(self.whole, words.to_pylist())), pa.large_binary())
+        parts = pc.extract_regex(words, PLAIN_WORD)
+        letters, marks = pc.struct_field(parts, "letters"), pc.struct_field(parts, "marks")
+        ids = pc.binary_join_element_wise(self.merged(pc.utf8_lower(letters)), self.merged(marks), pa.scalar(b"", pa.large_binary()))
+        other = pc.is_null(ids)
+        return pc.replace_with_mask(ids, other, pa.array(list(map(self.whole, words.filter(other).to_pylist())), pa.large_binary()))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each whole text, equal to those of the tokenizer; none for a null text."""
+        texts = pc.fill_null(texts, "")
         if not self.by_word:
-            return self.whole(text)
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+            return list(map(self.whole, texts.to_pylist()))
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        if not len(coded):
+            return [b""] * len(texts)
+        ids = self.encode_words(coded.dictionary).take(coded.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1]
+        ends = places[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -185,29 +208,32 @@ def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int
     store_fs, folder = open_folder(path)
     store_fs.create_dir(f"{folder}/ids", recursive=True)
 
+    entry = pa.schema([("id", pa.int64()), ("copy", pa.int32()), ("shard", pa.int32()), ("file", pa.string()),
+                       ("at", pa.int64()), ("n_tokens", pa.int64())])
+
     def encode(batches):
         words = WordIds(Tokenizer.from_str(shared.value), id_type)
-        end, width = np.array([end_id], id_type).tobytes(), np.dtype(id_type).itemsize
+        end, width = np.array([end_id], id_type).tobytes(), words.width
         shard, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.bin"
         files, root = open_folder(path)
         at, last, copy = 0, None, 0
         out = None
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"]):
+            for key, ids in zip(batch.column("id").to_pylist(), words.encode(batch.column("text"))):
                 copy, last = (copy + 1 if key == last else 0), key
                 out = out or files.open_output_stream(f"{root}/ids/{name}")
-                data = words.encode(text) + end
+                data = ids + end
                 out.write(data)
                 rows.append((key, copy, shard, name, at, len(data) // width))
                 at += len(data) // width
-            yield pd.DataFrame(rows, columns=["id", "copy", "shard", "file", "at", "n_tokens"])
+            yield pa.RecordBatch.from_pylist([dict(zip(entry.names, row)) for row in rows], entry)
         if out:
             out.close()
 
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id", "text")
-     .mapInPandas(encode, "id long, copy int, shard int, file string, at long, n_tokens long")
+     .mapInArrow(encode, "id long, copy int, shard int, file string, at long, n_tokens long")
      .write.parquet(f"{path}/entries"))
 
     entries = spark.read.parquet(f"{path}/entries")
