@@ -3,7 +3,8 @@
 Every document is parsed against all text before it. The text is indexed in reference
 blocks: each run of windows that share an anchor, the eight-word sequence with the smallest
 hash in the window. Equal windows have equal anchors, so a document needs comparing only with
-blocks of the same anchor. There the parse takes the longest stretch of windows that occur
+blocks of the same anchor. A block that a task meets again is a repeat already and isn't compared, so a
+passage in a third of all documents reaches its anchor once from each task. The parse takes the longest stretch of windows that occur
 earlier; stretches of neighbouring blocks join into one factor. Hashes of the outermost windows decide
 exactly where a factor starts and ends. Factors are at least one window long and are cut out.
 """
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyed_analytics.llm.text import window_hashes, word_hashes
+from keyed_analytics.llm.text import mixed, window_hashes, word_hashes
 from keyed_analytics.session import work_root
 
 ANCHOR = 8
@@ -24,6 +25,8 @@ ANCHOR = 8
 MARK = 6
 #: Windows after which a task passes on its blocks.
 FLUSH = 1 << 20
+#: Marks a block of which some windows are repeats; other values are the windows of a block that is one.
+PARTLY = -1
 
 
 def window_keys(grams: np.ndarray, window: int) -> np.ndarray:
@@ -38,18 +41,21 @@ def window_keys(grams: np.ndarray, window: int) -> np.ndarray:
 def reference_blocks(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor hash and first window of each block, and the hash of every window."""
     grams = window_hashes(word_hashes(words), ANCHOR)
-    near = np.lib.stride_tricks.sliding_window_view(grams, window - ANCHOR + 1)
-    place = near.argmin(axis=1) + np.arange(len(near))
-    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return grams[place[first]], first, window_keys(grams, window)
+    smallest = grams[:len(grams) - (window - ANCHOR)]
+    for later in range(1, window - ANCHOR + 1):
+        smallest = np.minimum(smallest, grams[later:later + len(smallest)])
+    first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+    return smallest[first], first, window_keys(grams, window)
 
 
 def _index_blocks(window: int):
     def index(batches):
         for batch in batches:
-            docs, anchors, starts, sizes, marks, held = [], [], [], [], [], 0
+            docs, anchors, starts, sizes, windows, held = [], [], [], [], [], 0
             texts = batch.column("_text").cast(pa.binary())
-            for doc, text in zip(batch.column("_id").to_pylist(), texts):
+            ids = batch.column("_id").to_numpy()
+            for row in np.argsort(ids, kind="stable"):
+                doc, text = ids[row], texts[int(row)]
                 words = (text.as_py() or b"").split()
                 if len(words) < window:
                     continue
@@ -58,21 +64,31 @@ def _index_blocks(window: int):
                 anchors.append(anchor)
                 starts.append(first)
                 sizes.append(np.diff(np.append(first, len(keys))))
-                marks.append(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :MARK])
+                windows.append(keys)
                 held += len(keys)
                 if held >= FLUSH:
-                    yield pack(docs, anchors, starts, sizes, marks)
-                    docs, anchors, starts, sizes, marks, held = [], [], [], [], [], 0
+                    yield pack(docs, anchors, starts, sizes, windows)
+                    docs, anchors, starts, sizes, windows, held = [], [], [], [], [], 0
             if docs:
-                yield pack(docs, anchors, starts, sizes, marks)
-
-    def pack(docs, anchors, starts, sizes, marks):
-        ends = np.append(0, np.cumsum(np.concatenate(sizes)) * MARK).astype(np.int32)
-        data = pa.Array.from_buffers(pa.binary(), len(ends) - 1,
-                                     [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(marks).tobytes())])
+                yield pack(docs, anchors, starts, sizes, windows)
+
+    def pack(docs, anchors, starts, sizes, windows):
+        doc, anchor, start, size, key = map(np.concatenate, (docs, anchors, starts, sizes, windows))
+        head = np.cumsum(size) - size
+        at = np.repeat(start - head, size) + np.arange(len(key))
+        of = np.repeat(doc, size)
+        _, first, which = np.unique(key, return_index=True, return_inverse=True)
+        repeated = np.add.reduceat((of[first[which]] != of) | (at[first[which]] != at), head, dtype=np.int64)
+        known = repeated == size
+        # Known repeats need no comparing: they travel without windows, under keys that spread them.
+        spread = mixed(key[head] + mixed(doc.view(np.uint64)) + start.astype(np.uint64))
+        ends = np.append(0, np.cumsum(np.where(known, 0, size)) * MARK).astype(np.int32)
+        marks = key[np.repeat(~known, size)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :MARK]
+        data = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(marks.tobytes())])
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(np.concatenate(docs)),
-             pa.array(np.concatenate(starts).astype(np.int32)), data], names=["anchor", "doc", "start", "marks"])
+            [pa.array(np.where(known, spread, anchor).view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
+             pa.array(np.where(known, size, np.where(repeated > 0, PARTLY, 0)).astype(np.int32)), data],
+            names=["anchor", "doc", "start", "known", "marks"])
 
     return index
 
@@ -80,16 +96,23 @@ def _index_blocks(window: int):
 def _find_factors(batches):
     """Windows that occur earlier, from blocks sorted by anchor, document and place, as runs (``doc``, ``start``, ``n``).
 
-    Of the last anchor in a batch the different windows seen so far are kept, with their first place.
+    Blocks that are known to repeat an earlier one pass as they are. Of the last anchor in a batch the different windows seen so far are kept, with their first place.
     """
     kept_anchor, kept = None, np.empty((0, 3), np.int64)  # window, document and start
     for batch in batches:
         anchor, doc = batch.column("anchor").to_numpy(), batch.column("doc").to_numpy()
         start, marks = batch.column("start").to_numpy().astype(np.int64), batch.column("marks")
+        known = batch.column("known").to_numpy()
+        there = known > 0
+        if there.any():
+            yield pa.RecordBatch.from_arrays([pa.array(doc[there]), pa.array(start[there].astype(np.int32)),
+                                              pa.array(known[there])], names=["doc", "start", "n"])
+            anchor, doc, start, marks = anchor[~there], doc[~there], start[~there], marks.filter(pa.array(~there))
+            known = known[~there]
         if not len(anchor):
             continue
         same = anchor[1:] == anchor[:-1]
-        shared = np.append(same, False) | np.append(False, same) | (anchor == anchor[-1])
+        shared = np.append(same, False) | np.append(False, same) | (anchor == anchor[-1]) | (known == PARTLY)
         if kept_anchor is not None:
             shared |= anchor == kept_anchor
         rows = np.flatnonzero(shared)
@@ -129,7 +152,7 @@ def repeated_windows(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
     if window < ANCHOR:
         raise ValueError(f"a window has at least {ANCHOR} words")
     blocks = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-              .mapInArrow(_index_blocks(window), "anchor long, doc long, start int, marks binary"))
+              .mapInArrow(_index_blocks(window), "anchor long, doc long, start int, known int, marks binary"))
     return (blocks.repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
             .mapInArrow(_find_factors, "doc long, start int, n int"))
 
