@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyed_analytics.llm.text import prepare_session
+
 # Kinds of spans in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -128,6 +130,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     null for the other kinds. Null and empty texts have no secrets. Repeated rows are treated
     alike, and other columns pass through; one named ``out_col`` is replaced.
     """
+    prepare_session(docs.sparkSession)
+
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,bits:double>>")
     def scan(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "start", "end", "bits"), s)) for s in secret_spans(t, least_bits, words)]

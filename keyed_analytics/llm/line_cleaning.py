@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyed_analytics.llm.text import SPACES, words_of
+from keyed_analytics.llm.text import SPACES, prepare_session, words_of
 
 SYMBOLS = "#*$%&|<>"
 NOISE = re.compile(r"[#*$%&|<>~^{}\\!?]")
@@ -84,6 +84,8 @@ def clean_by_line(docs: DataFrame, text_col: str = "text", clean_col: str | None
     ``least_kept`` of the text. Null, empty and blank texts have zero words and are not kept.
     Columns of the input with the same names as these are replaced.
     """
+    prepare_session(docs.sparkSession)
+
     @F.pandas_udf(f"struct<{', '.join(f.replace(' ', ':') for f in FIELDS.split(', '))}>")
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([line_figures(t) for t in texts], columns=[f.split()[0] for f in FIELDS.split(", ")])

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyed_analytics.session import work_root
+from keyed_analytics.llm.text import prepare_session
+
 
 ORDER = 4
 SYMBOLS = 48
@@ -105,7 +106,7 @@ def fit_language_model(trusted: DataFrame, text_col: str = "text") -> LanguageMo
 
     The table that comes back to the driver has at most 48^4 rows.
     """
-    work_root(trusted.sparkSession)
+    prepare_session(trusted.sparkSession)
     shares = kneser_ney_shares(count_grams(trusted, text_col).checkpoint()).toArrow().to_pandas()
     chance = np.full(SYMBOLS, 1 / SYMBOLS)
     for level in range(1, ORDER + 1):
@@ -159,7 +160,7 @@ def fit_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     A language's threshold is the given quantile of its trusted documents' perplexity, times
     ``allowance``: good text that the model hasn't seen costs slightly more.
     """
-    work_root(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     trusted = trusted_ids.select(F.col(id_col).alias("_id")).distinct()
     rows = docs.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_of"), F.col(text_col).alias("_text"))
     model = fit_language_model(rows.join(trusted, "_id", "left_semi"), "_text")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyed_analytics.llm.components import connected_components
-from keyed_analytics.session import work_root
+from keyed_analytics.llm.text import prepare_session
 
 #: Largest distance that the anchors cover.
 MOST_BITS = 2
@@ -139,7 +139,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, most_bits: int = MO
     empty texts share the fingerprint 0 and are linked like others. Rows with equal ids are
     treated as documents of their own with one id.
     """
-    work_root(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyed_analytics.llm.text import mixed, window_hashes, word_hashes
-from keyed_analytics.session import work_root
+from keyed_analytics.llm.text import mixed, prepare_session, window_hashes, word_hashes
 
 ANCHOR = 8
 #: Bytes of a window's hash that a block carries; equal anchors add another eight.
@@ -164,7 +163,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     joined by single spaces. The first occurrence stays. Null and empty texts have no words.
     Rows with equal ids count as one document: they are no copies of each other.
     """
-    work_root(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     factors = (repeated_windows(docs, window, id_col, text_col).groupBy("doc")
                .agg(F.collect_list("start").alias("_starts"), F.collect_list("n").alias("_counts")))
 

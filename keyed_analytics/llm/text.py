@@ -8,11 +8,29 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import SparkSession
+
+from keyed_analytics.session import work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = "\t\n\x0b\x0c\r "
 
 
+#: Spark's own setting for the rows of a batch, and what texts need instead.
+BATCH_SETTING, DEFAULT_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make sure that ``spark`` has a shared work folder and sends texts to Python in small batches.
+
+    10,000 web pages are too many for the memory of a Python worker. A batch size that the
+    session has set itself stays.
+    """
+    work_root(spark)
+    if spark.conf.get(BATCH_SETTING) == DEFAULT_ROWS:
+        spark.conf.set(BATCH_SETTING, TEXT_ROWS)
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8 bytes; none for a null text."""
     return text.encode("utf-8").split() if text else []

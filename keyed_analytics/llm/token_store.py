@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from keyed_analytics.llm.text import mixed
+from keyed_analytics.llm.text import mixed, prepare_session
 from keyed_analytics.session import new_run_dir
 
 #: Documents in one row of the index, on average.
@@ -200,6 +200,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int
     are named in ``entries``. A task that is lost and repeated leaves at most a file that nothing refers to.
     """
     spark = docs.sparkSession
+    prepare_session(spark)
     path = path or new_run_dir(spark, "tokens")
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         spec = f.read()

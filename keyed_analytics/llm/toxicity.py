@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyed_analytics.llm.text import prepare_session
+
 #: Lengths in UTF-8 bytes: the short gram finds word parts, the long one whole words and stems.
 GRAMS = (5, 8)
 TABLE_BITS = 22
@@ -94,6 +96,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, id_c
     The chosen ids are few enough to broadcast, and their texts are fitted in one task. Labels
     other than 0 and 1 are ignored. Without labels of both classes every text gets the base rate.
     """
+    prepare_session(docs.sparkSession)
     chosen = None
     for label in (0, 1):
         rows = (labels.where(F.col(label_col) == label)
@@ -117,6 +120,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     Other columns pass through; one named ``out_col`` is replaced.
     """
+    prepare_session(docs.sparkSession)
+
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         used = np.zeros(1 << TABLE_BITS, bool)
