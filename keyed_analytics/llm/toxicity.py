@@ -112,6 +112,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, id_c
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
     ordered = texts.select("_text", "_toxic", "_id").repartition(1).sortWithinPartitions("_id", "_text", "_toxic")
     row = ordered.mapInPandas(fit, "slots array<int>, weights array<double>, intercept double").first()
+    if row is None:  # no labels, so Spark has nothing to run
+        return fit_model([], np.empty(0, int))
     return ToxicityModel(np.array(row["slots"], np.int32), np.array(row["weights"]), row["intercept"])
 
 
