@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def in_text_range(date_text: Column, lo: str | Column, hi: str | Column) -> Column:

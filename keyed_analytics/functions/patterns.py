@@ -1,6 +1,7 @@
 """Glob patterns over whole keys, translated to anchored Java regular expressions.
 
-Syntax: ``*`` any run of characters, ``?`` one character, ``[...]`` a set or range,
+Syntax: ``*`` any run of characters, ``?`` one character, ``[...]`` a set or range (``[z-a]`` is
+``[a-z]``),
 ``[!...]`` or ``[^...]`` its complement, and a backslash makes the next character literal.
 Everything else is literal and case-sensitive, so ``.`` is a dot.
 """
@@ -25,9 +26,12 @@ def _char_class(body: str) -> str:
             i += 1
             out.append(_literal(body[i]))
         elif ch == "-" and out and i + 1 < len(body):
-            out.append("-")
+            i += 2 if body[i + 1] == "\\" and i + 2 < len(body) else 1
+            low, high = sorted((last, body[i]))
+            out[-1] = f"{_literal(low)}-{_literal(high)}"
         else:
             out.append(_literal(ch))
+        last = body[i]
         i += 1
     return "".join(out)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_INT_SHAPE = r"^[+-]?[0-9]+$"
+STRICT_INT_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column, separator_regex: str) -> Column:

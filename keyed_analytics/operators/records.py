@@ -86,8 +86,8 @@ def entries_to_rows(entries: DataFrame, table: str, schema: StructType, key_colu
 
 # ---- JSON payloads ---------------------------------------------------------------------
 
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _local_time(text: Column) -> Column:
@@ -110,8 +110,14 @@ def parse_reading_payloads(records: DataFrame, msg_col: str = "msg",
     payload and a ``reason``: null_msg, empty_msg, not_json_object or bad_fields.
     """
     msg = F.col(msg_col)
-    typed = F.from_json(msg, "mp_id bigint, kwh double, event_time string")
-    raw = F.from_json(msg, "kwh string")
+    # As the only element of an array, a payload can't have text or another object after it.
+    def parsed(fields: str) -> Column:
+        elements = F.from_json(F.concat(F.lit("["), msg, F.lit("]")), f"array<struct<{fields}>>",
+                               {"allowSingleQuotes": "false"})
+        return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+
+    typed = parsed("mp_id:bigint,kwh:double,event_time:string")
+    raw = parsed("kwh:string")
     staged = records.select(*keep, msg_col, typed.alias("_j"), raw["kwh"].alias("_kwh_text"))
     event_time = _local_time(F.col("_j.event_time"))
     staged = staged.select(*keep, msg_col, F.col("_j").isNotNull().alias("_object"),

@@ -8,15 +8,22 @@ bound holds with a wide margin, and small groups stay in the sketch's exact list
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 LG_K = 14
 
 
+def sketchable(df: DataFrame, value_col: str) -> Column:
+    """The column as sketches can count it: they skip empty texts, so every text gets a first character."""
+    value = F.col(value_col)
+    return F.concat(F.lit("="), value) if isinstance(df.schema[value_col].dataType, StringType) else value
+
+
 def distinct_estimate(df: DataFrame, group_col: str, value_col: str, out_col: str, lg_k: int = LG_K) -> DataFrame:
     """Per group, an estimate of the number of distinct non-null ``value_col`` values."""
-    sketch = F.hll_sketch_agg(F.col(value_col), lg_k)
+    sketch = F.hll_sketch_agg(sketchable(df, value_col), lg_k)
     return (df.groupBy(group_col).agg(sketch.alias("_sketch"))
             .select(group_col, F.hll_sketch_estimate("_sketch").cast("double").alias(out_col)))
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from keyed_analytics.functions.dates import in_text_range, is_valid_day
 from keyed_analytics.functions.salt import key_text, register_salt_hash, salt_of
 from keyed_analytics.operators.merge import (
-    READING_KEY, null_key, reduce_changes, reduce_stored_readings, stored_reading_order, upsert_readings,
+    READING_KEY, changes_for_merge, null_key, reduce_changes, reduce_stored_readings, stored_reading_order,
+    upsert_readings,
 )
 from keyed_analytics.operators.quality import drop_exact_duplicates, invalid_dates, rows_per_day
 from keyed_analytics.operators.ranges import (
@@ -33,7 +34,7 @@ from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.tables import (
     KeyedTable, create_empty_table, insert_by_position, register_view, scan_table, write_table,
 )
-from keyed_analytics.sources.topics import stream_topic
+from keyed_analytics.sources.topics import stream_table
 from keyed_analytics.sources.versions import DeltaStore
 from keyed_analytics.streaming.stateful import apply_changes_stream
 
@@ -464,22 +465,27 @@ def validate_changes(changes: DataFrame, buckets: int = BUCKETS) -> tuple[DataFr
 
 
 def merge_changes_job(spark: SparkSession, old: DataFrame, changes: DataFrame, root: str,
-                      buckets: int = BUCKETS) -> DataFrame:
-    """Nightly merge: quarantine bad changes, upsert the rest into ``old`` and commit the
-    result as version 1 of the table under ``root``. A re-run after a stop finds the
-    committed version (or redoes the uncommitted work) and returns the same table.
+                      buckets: int = BUCKETS, night: int = 1) -> DataFrame:
+    """Nightly merge: quarantine bad changes, upsert the rest and commit the result as version
+    ``night`` of the table under ``root``. The first night starts from ``old``; later nights
+    pass the next feed and a higher number, and start from the stored table. A re-run of a
+    night finds its committed version (or redoes the uncommitted work) and changes nothing.
 
     The quarantine pass and the merge each evaluate the checks over the feed. Only the few
     bad rows are written; staging the whole checked feed once took about as long and would
     write every change again.
     """
     store = _reading_store(f"{root}/table")
-    if store.last_version(spark) is None:
-        good, bad = validate_changes(changes, buckets)
-        bad.write.mode("overwrite").parquet(f"{root}/quarantine/changes")
+    if store.is_committed(spark, night):
+        return store.read(spark).select(*READING_KEY, "energy_kwh", "seq")
+    good, bad = validate_changes(changes, buckets)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine/changes" + (f"-{night}" if night > 1 else ""))
+    if store.last_version(spark) is not None:
+        store.write_delta(changes_for_merge(good, "timestamp_ntz"), night)
+    else:
         merged, null_keys = upsert_readings(old, good)
         null_keys.write.mode("overwrite").parquet(f"{root}/quarantine/readings")
-        store.write_base(merged.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), 1)
+        store.write_base(merged.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), night)
     return store.read(spark).select(*READING_KEY, "energy_kwh", "seq")
 
 
@@ -522,7 +528,7 @@ STREAM_CHANGES_TO_TABLE_SQL = TABLE_UPSERT_SQL
 def stream_changes_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed read as a stream and merged into the readings table batch by batch."""
     run = new_run_dir(spark, "changes-stream")
-    stream = stream_topic(spark, folder, CHANGES_SCHEMA, file_glob="meter_day_changes.parquet")
+    stream = stream_table(spark, folder, "meter_day_changes", CHANGES_SCHEMA)
     return apply_changes_stream(stream, _readings(spark, folder), f"{run}/table", f"{run}/checkpoint",
                                 f"{run}/quarantine")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyed_analytics.operators.records import parse_reading_payloads
 from keyed_analytics.plans.inputs import TOPIC_SCHEMA, load
 from keyed_analytics.session import new_run_dir
-from keyed_analytics.sources.topics import append_to_topic, read_topic, stream_topic
+from keyed_analytics.sources.topics import append_to_topic, read_topic, stream_table, stream_topic
 from keyed_analytics.streaming.consume import (
     AVAILABLE_NOW, EVERY_SECOND, count_micro_batches, foreach_batch_outputs, read_batch_outputs, stream_to_files,
 )
@@ -26,7 +26,6 @@ from keyed_analytics.streaming.stateful import (
 # The producer's record schema and the arrival time splitting the topic into two batches.
 PRODUCER_COLUMNS = ("id", "name")
 SPLIT_TIME = "2020-08-01 00:00:00"
-TOPIC_FILE = "topic_records.parquet"
 TOPIC_DDL = "id string, name string, msg string, shard_id string, record_seq bigint, system_time timestamp_ntz"
 SUBSCRIPTION = "s"
 
@@ -36,7 +35,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_topic(spark, folder, TOPIC_SCHEMA, file_glob=TOPIC_FILE)
+    return stream_table(spark, folder, "topic_records", TOPIC_SCHEMA)
 
 
 def subscription_checkpoint(root: str, topic: str, subscription: str) -> str:
@@ -240,9 +239,10 @@ def approx_topic_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
                                subscription_checkpoint(run, "topic", SUBSCRIPTION))
 
 
-# Window length and allowed lateness of the arrival report.
+# Window length and allowed lateness of the arrival report. Files of a stored topic can come in any order, so the
+# lateness covers a year; the state is a count for each shard and hour of it.
 ARRIVAL_WINDOW = "1 hour"
-ARRIVAL_LATENESS = "1 day"
+ARRIVAL_LATENESS = "366 days"
 
 STREAM_ARRIVALS_PER_HOUR_SQL = """
 SELECT shard_id, time_bucket(INTERVAL 1 HOUR, system_time) AS window_start,
@@ -253,7 +253,7 @@ FROM topic_records GROUP BY 1, 2, 3
 
 def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Records per shard and hour of arrival, counted by a streaming windowed aggregate with
-    a one-day watermark on arrival time."""
+    a one-year watermark on arrival time."""
     run = new_run_dir(spark, "arrivals")
     return windowed_counts_stream(_stream(spark, folder), "system_time", "shard_id", ARRIVAL_WINDOW,
                                   ARRIVAL_LATENESS, f"{run}/store", subscription_checkpoint(run, "topic", SUBSCRIPTION))

@@ -3,10 +3,10 @@
 from keyed_analytics.sources.tables import (
     KeyedTable, catalog_schema, create_empty_table, insert_by_position, register_view, scan_table, write_table,
 )
-from keyed_analytics.sources.topics import append_to_topic, read_topic, stream_topic
+from keyed_analytics.sources.topics import append_to_topic, read_topic, stream_table, stream_topic
 from keyed_analytics.sources.versions import DeltaStore
 
 __all__ = [
     "DeltaStore", "KeyedTable", "append_to_topic", "catalog_schema", "create_empty_table", "insert_by_position",
-    "read_topic", "register_view", "scan_table", "stream_topic", "write_table",
+    "read_topic", "register_view", "scan_table", "stream_table", "stream_topic", "write_table",
 ]

@@ -3,8 +3,8 @@
 A store lives in one folder. Every version's rows are written to their own sub-folder and
 then recorded in a small commit log (``<root>/commits``, one Parquet folder per
 ``EPOCH_VERSIONS`` versions); a version exists only once its commit row does, so a job
-stopped part way leaves no half-visible version, and re-running the same version overwrites
-its folder before committing again.
+stopped part way leaves no half-visible version. Every attempt writes a new folder, and writing a
+version that is already committed does nothing, so a repeated job can't damage the store.
 
 A *base* holds one row per key. A *delta* holds changed keys only; reading a version merges
 the newest base at or below it with the deltas after that base, keeping for each key the
@@ -18,6 +18,7 @@ the same version instead of adding a new one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,14 +53,17 @@ class DeltaStore:
         return f"{self.commit_path}/epoch-{epoch:010d}"
 
     def data_path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}-{version:012d}"
+        """A folder of its own for each attempt, so that no attempt touches what another has committed."""
+        return f"{self.root}/{kind}-{version:012d}-{uuid.uuid4().hex[:12]}"
 
     # ---- reading the commit log --------------------------------------------------------
 
     def _epoch_log(self, spark: SparkSession, epoch: int) -> DataFrame | None:
         try:
             return spark.read.schema(COMMIT_SCHEMA).parquet(self.epoch_path(epoch))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _last_epoch(self, spark: SparkSession) -> int | None:
@@ -139,11 +143,16 @@ class DeltaStore:
                 for v, k, p in by_epoch[epoch]])).alias("c")).select("c.*")
             rows.write.mode("append").parquet(self.epoch_path(epoch))
 
-    def _write(self, df: DataFrame, kind: str, version: int) -> str:
+    def is_committed(self, spark: SparkSession, version: int) -> bool:
+        log = self._epoch_log(spark, version // EPOCH_VERSIONS)
+        return log is not None and not log.where(F.col("version") == version).isEmpty()
+
+    def _write(self, df: DataFrame, kind: str, version: int) -> None:
+        if self.is_committed(df.sparkSession, version):
+            return
         path = self.data_path(kind, version)
-        df.write.format(self.fmt).mode("overwrite").save(path)
+        df.write.format(self.fmt).save(path)
         self._commit(df.sparkSession, version, kind, path)
-        return path
 
     def write_base(self, df: DataFrame, version: int, reduced: bool = True) -> None:
         """Commit ``df`` as the full store at ``version``.

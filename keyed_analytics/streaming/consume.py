@@ -57,7 +57,9 @@ def read_batch_outputs(spark: SparkSession, root: str, schema: str) -> DataFrame
     """Everything written by per-batch outputs under ``root`` (empty when no batch ran)."""
     try:
         return spark.read.schema(schema).parquet(f"{root}/batch-*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -2,8 +2,8 @@
 
 Keyed results (latest value per key, first record per id, merged change feeds, running
 aggregates) are kept in a ``DeltaStore``: every micro-batch commits one version holding
-only the keys it changed, so a batch costs the size of the batch, a retried batch rewrites
-the same version, and the result after the stream is the store's last version. Running
+only the keys it changed, so a batch costs the size of the batch, a retried batch changes
+nothing once its version is committed, and the result after the stream is the store's last version. Running
 aggregates and sketches are carried between batches by Spark's own checkpointed state.
 """
 
@@ -18,7 +18,7 @@ from keyed_analytics.functions.dates import instant_as_wall_clock, wall_clock_as
 from keyed_analytics.operators.merge import (
     READING_KEY, changes_for_merge, null_key, reduce_stored_readings, stored_reading_order,
 )
-from keyed_analytics.operators.sketches import LG_K
+from keyed_analytics.operators.sketches import LG_K, sketchable
 from keyed_analytics.sources.versions import DeltaStore
 from keyed_analytics.streaming.consume import foreach_batch_outputs, run_stream
 
@@ -33,10 +33,12 @@ def commit_batch(store: DeltaStore, rows: DataFrame, version: int, compact_every
     """Commit one micro-batch's rows as ``version`` of ``store``.
 
     Every ``compact_every`` versions the merged store is written as a new base instead of a
-    delta, which bounds how many deltas a reader merges. Both writes are idempotent, so a
-    retried batch rewrites the same version.
+    delta, which bounds how many deltas a reader merges. A retried batch whose version is
+    already committed changes nothing.
     """
     spark = rows.sparkSession
+    if store.is_committed(spark, version):
+        return
     if version % compact_every == 0 and store.last_version(spark) is not None:
         current = store.read(spark)
         store.write_base(current.unionByName(rows.select(*current.columns)), version, reduced=False)
@@ -107,7 +109,7 @@ def running_counts_stream(stream: DataFrame, key_col: str, store_root: str, chec
 def distinct_ids_stream(stream: DataFrame, group_col: str, id_col: str, out_col: str, store_root: str,
                         checkpoint: str, trigger: dict | None = None, lg_k: int = LG_K) -> DataFrame:
     """Per group, an estimate of the distinct ids seen so far, from sketches kept in state."""
-    sketches = stream.groupBy(group_col).agg(F.hll_sketch_agg(F.col(id_col), lg_k).alias("_sketch"))
+    sketches = stream.groupBy(group_col).agg(F.hll_sketch_agg(sketchable(stream, id_col), lg_k).alias("_sketch"))
     store = DeltaStore(store_root, [group_col], [VERSION_COL])
 
     def write(batch: DataFrame, batch_id: int) -> None:
