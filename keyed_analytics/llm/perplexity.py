@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyed_analytics.llm.joins import sized
 from keyed_analytics.llm.text import prepare_session
 
 
@@ -179,6 +180,6 @@ def judge_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     without any of those everything is kept. Null and empty texts have the usual perplexity.
     """
     scored = score_perplexity(docs, model.language, text_col, "perplexity")
-    return (scored.join(model.thresholds, scored[lang_col] == F.col("_of"), "left")
+    return (scored.join(sized(model.thresholds), scored[lang_col] == F.col("_of"), "left")
             .withColumn("threshold", F.coalesce("_own", F.lit(model.overall))).drop("_of", "_own")
             .withColumn("kept", F.col("perplexity") <= F.col("threshold")))
