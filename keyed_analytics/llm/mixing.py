@@ -15,7 +15,7 @@ from keyed_analytics.llm.text import WORD
 from keyed_analytics.session import work_root
 
 #: Steps into which ranks fall when looking for a source's last sampled document.
-RANK_STEPS = 65_536
+RANK_STEPS = 4096
 
 
 def word_count(text: Column) -> Column:
