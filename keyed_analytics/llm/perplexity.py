@@ -162,7 +162,7 @@ def fit_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     ``allowance``: good text that the model hasn't seen costs slightly more.
     """
     prepare_session(docs.sparkSession)
-    trusted = trusted_ids.select(F.col(id_col).alias("_id")).distinct()
+    trusted = sized(trusted_ids.select(F.col(id_col).alias("_id")).distinct().checkpoint())
     rows = docs.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_of"), F.col(text_col).alias("_text"))
     model = fit_language_model(rows.join(trusted, "_id", "left_semi"), "_text")
     good = (score_perplexity(rows, model, "_text", "_perplexity").drop("_text")
