@@ -1,185 +1,198 @@
 """Document quality as perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it. Characters fall into a fixed
-alphabet of 48 symbols, so the model never holds more than 48^4 probabilities, whatever the
-size of the corpus, and each task can look them up locally. Counting covers all trusted text:
-tasks count their share, and the counts are summed, discounted and joined to their context
-totals by n-gram. A document is kept if its perplexity is usual for trusted text of its language.
+The model predicts each word from the one before it, then from how many different words it
+follows, then from its spelling. Its counts grow with the trusted text and never leave Spark: they
+are sharded by word and word pair, and documents are joined to them.
+
+The cost of a text is a sum. Every word costs its spelling; each word and each pair that the
+trusted text knows changes that by a fixed amount. So one table of changes, joined once, gives
+the exact cost, and a document is joined only to what the model knows. A document is kept if its
+perplexity is usual for trusted text of its language.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyed_analytics.llm.joins import sized
-from keyed_analytics.llm.text import prepare_session
+from keyed_analytics.llm.spelling import SYMBOLS, fit_spelling, spelled_bits, with_discounts
+from keyed_analytics.llm.text import prepare_session, word_hashes, words_of
+from keyed_analytics.session import new_run_dir
 
-
-ORDER = 4
-SYMBOLS = 48
+#: One in so many trusted documents sets the thresholds instead of teaching the model.
+HELD_OUT = 5
+#: Bytes of usual cost that each text starts with, so that a few rare words don't condemn a short one.
+PRIOR_BYTES = 100
 
 
 class LanguageModel(NamedTuple):
-    """The bits that each n-gram's last symbol costs after the others, and the mean cost in trusted text."""
-
-    bits: np.ndarray
-    usual: float
+    """Costs in bits: of spelling, of any word before it is spelled, and how known words and pairs (``gram``) differ."""
 
+    spelling: np.ndarray
+    new_word: float
+    changes: DataFrame
 
-def _symbol_table() -> np.ndarray:
-    """The symbol of each byte: a class for each small letter and common mark, shared classes for the rest."""
-    groups = [" \t\v\f\r", "\n", *"abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789",
-              ".", ",", "'\"`", "-_", "|", "#*$%&<>~^=+\\@", "!?", ":;", "()[]{}/"]
-    table = np.full(256, len(groups), np.int32)
-    for symbol, group in enumerate(groups):
-        table[list(group.encode())] = symbol
-    table[0x80:0xC0] = len(groups) + 1 + np.arange(64) // 16  # later bytes of a character
-    table[0xC0:0xC4] = len(groups) + 5  # first byte of an accented Latin letter
-    table[0xC4:] = len(groups) + 6
-    return table
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-TABLE = _symbol_table()
 
+def closed_words(text: str | None) -> list[bytes]:
+    """The words of a text and an empty one that marks its end; nothing for a text without words."""
+    words = words_of(text)
+    return [*words, b""] if words else words
 
-def gram_codes(text: str | None) -> np.ndarray:
-    """The code of the n-gram that ends at each byte; a text begins after line breaks."""
-    s = TABLE[np.frombuffer(("\n" * (ORDER - 1) + (text or "")).encode("utf-8"), np.uint8)]
-    code = np.zeros(max(0, len(s) - ORDER + 1), np.int32)
-    for j in range(ORDER):
-        code = code * SYMBOLS + s[j:j + len(code)]
-    return code
 
+def word_grams(texts: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of closed texts: its hash, that of the word before it, and that of the pair.
 
-def count_grams(texts: DataFrame, text_col: str) -> DataFrame:
-    """How often each n-gram (``gram``) occurs in all texts (``n``)."""
-    def count(batches):
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for batch in batches:
-            for text in batch["_text"]:
-                np.add.at(total, codes, 1) if len(codes := gram_codes(text)) < 20_000 else np.add(
-                    total, np.bincount(codes, minlength=len(total)), out=total)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen.astype(np.int32), "n": total[seen]})
+    The end of a text stands before the first word of the next, and the last end before the first text.
+    """
+    words = list(chain.from_iterable(texts))
+    word = word_hashes(words)
+    before = np.roll(word, 1)
+    return word, before, (before << np.uint64(1)) ^ word
 
-    return (texts.select(F.col(text_col).alias("_text")).mapInPandas(count, "gram int, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
 
+def count_pairs(texts: DataFrame, spelling: np.ndarray, text_col: str = "text") -> DataFrame:
+    """How often (``n``) each ``word`` follows each word ``before``, and what ``word`` costs to spell."""
+    shared = texts.sparkSession.sparkContext.broadcast(spelling)  # 21 MB at any corpus size
 
-def kneser_ney_shares(counts: DataFrame) -> DataFrame:
-    """For each n-gram of each level: its discounted share of its context, and what the context leaves to shorter ones.
+    def count(batches):
+        for batch in batches:
+            closed = [closed_words(text) for text in batch["_text"]]
+            if any(closed):
+                word, before, pair = word_grams(closed)
+                _, at, n = np.unique(pair, return_index=True, return_counts=True)
+                bits = spelled_bits(list(chain.from_iterable(closed)), shared.value)
+                yield pd.DataFrame({"before": before[at].view(np.int64), "word": word[at].view(np.int64), "n": n,
+                                    "spelled": bits[at].astype(np.float32)})
 
-    The highest level uses counts. Lower levels count the different symbols seen before the
-    n-gram. One, two, and three or more occurrences are discounted by their own amounts.
-    """
-    size = F.lit(SYMBOLS).cast("double")
-    shorter = (counts.select(F.explode(F.array(*[F.lit(k) for k in range(1, ORDER)])).alias("level"), "gram")
-               .select("level", (F.col("gram") % F.pow(size, F.col("level") + 1)).cast("int").alias("longer")).distinct()
-               .groupBy("level", (F.col("longer") % F.pow(size, F.col("level"))).cast("int").alias("gram"))
-               .agg(F.count("*").alias("n")))
-    tallies = shorter.unionByName(counts.select(F.lit(ORDER).alias("level"), "gram", "n")).checkpoint()
-    once, twice, thrice, four = (F.sum((F.col("n") == k).cast("double")) for k in (1, 2, 3, 4))
-    kept = once / (once + 2 * twice)
-
-    def discount(k: int, rarer, commoner):
-        amount = k - (k + 1) * kept * F.try_divide(commoner, rarer)
-        return F.greatest(F.lit(0.1), F.coalesce(amount, F.lit(k / 2))).alias(f"d{k}")
-
-    amounts = (tallies.groupBy("level").agg(once.alias("_once"), discount(1, F.nullif(once, F.lit(0)), twice),
-                                            discount(2, F.nullif(twice, F.lit(0)), thrice),
-                                            discount(3, F.nullif(thrice, F.lit(0)), four)).drop("_once"))
-    freed = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    rows = (tallies.join(F.broadcast(amounts), "level")  # one row for each level
-            .select("level", "gram", "n", freed.alias("freed"), F.floor(F.col("gram") / SYMBOLS).alias("context")))
-    totals = rows.groupBy("level", "context").agg(F.sum("n").alias("total"), F.sum("freed").alias("left"))
-    return (rows.join(totals, ["level", "context"])
-            .select("level", "gram", "context", "n", ((F.col("n") - F.col("freed")) / F.col("total")).alias("share"),
-                    (F.col("left") / F.col("total")).alias("rest")))
+    return (texts.select(F.col(text_col).alias("_text")).mapInPandas(count, "before long, word long, n long, spelled float")
+            .groupBy("before", "word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")))
 
 
 def fit_language_model(trusted: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Fit the model on every text of ``trusted``; without any, all symbols cost the same.
-
-    The table that comes back to the driver has at most 48^4 rows.
-    """
-    prepare_session(trusted.sparkSession)
-    shares = kneser_ney_shares(count_grams(trusted, text_col).checkpoint()).toArrow().to_pandas()
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in range(1, ORDER + 1):
-        rows = shares[shares["level"] == level]
-        share, rest = np.zeros(SYMBOLS ** level), np.ones(SYMBOLS ** (level - 1))
-        share[rows["gram"]] = rows["share"]
-        rest[rows["context"]] = rows["rest"]
-        # The shorter n-gram drops the first symbol, so the lower table repeats for each first symbol.
-        chance = share + np.repeat(rest, SYMBOLS) * np.tile(chance, len(share) // len(chance))
-    bits = -np.log2(np.maximum(chance, 1e-12)).astype(np.float32)
-    top = shares[shares["level"] == ORDER]
-    usual = float(np.average(bits[top["gram"]], weights=top["n"])) if len(top) else float(np.log2(SYMBOLS))
-    return LanguageModel(bits, usual)
-
-
-def score_perplexity(docs: DataFrame, model: LanguageModel, text_col: str = "text", out_col: str = "perplexity",
-                     prior_bytes: int = 100) -> DataFrame:
-    """Add ``out_col``: 2 to the mean bits that a byte of the whole text costs.
-
-    Each text starts with ``prior_bytes`` of usual cost, so that a few rare letters don't condemn
-    a short text; null and empty texts get exactly the usual cost. Other columns pass through; one
-    named ``out_col`` is replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model.bits)  # 21 MB at any corpus size
-    prior = model.usual * prior_bytes
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        cost = shared.value
+    """Fit the model on every text of ``trusted``; without any words, all texts cost their spelling."""
+    spelling = fit_spelling(trusted, text_col)
+    pairs = with_discounts(_stored(count_pairs(trusted, spelling, text_col), "word-pairs").withColumn("level", F.lit(2)))
+    words = with_discounts(pairs.groupBy("word").agg(F.count("*").alias("n"), F.max("spelled").alias("spelled"))
+                           .withColumn("level", F.lit(1))).checkpoint()
+    total, left = words.agg(F.sum("n"), F.sum("freed")).first()
+    new_word = float(-np.log2(left / total)) if total else 0.0
+    chance = (F.col("n") - F.col("freed")) / F.lit(total or 1) + F.pow(F.lit(2.0), -F.col("spelled") - new_word)
+    followed = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("_n"), F.sum("freed").alias("left"))
+    # Every word of a closed text follows one word and comes before another, so no word is lost here.
+    known = _stored(words.withColumn("chance", chance).join(followed, "word").select(
+        "word", "chance", "left",
+        (-F.log2("chance") - F.col("spelled") - new_word - F.log2(F.col("left") / F.col("_n"))).alias("bits")), "known-words")
+    pair_bits = -F.log2(1 + (F.col("n") - F.col("freed")) / (F.col("left") * F.col("chance")))
+    known_pairs = (pairs.select("before", "word", "n", "freed").join(sized(known.select("word", "chance")), "word")
+                   .join(sized(known.select(F.col("word").alias("before"), "left")), "before")
+                   .select(F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("gram"), pair_bits.alias("bits")))
+    changes = known.select(F.col("word").alias("gram"), "bits").unionByName(known_pairs)
+    return LanguageModel(spelling, new_word, _stored(changes.withColumn("bits", F.col("bits").cast("float")), "word-model"))
+
+
+def _documents_by_gram(batches):
+    """Each known or unknown gram of a batch once, with the ids of the documents it occurs in, repeats included."""
+    for batch in batches:
+        closed = [closed_words(text) for text in batch.column("_text").to_pylist()]
+        word, _, pair = word_grams(closed)
+        ids = np.repeat(batch.column("_id").to_numpy(), [len(words) for words in closed])
+        grams, ids = np.concatenate([word, pair]), np.concatenate([ids, ids])
+        order = np.argsort(grams, kind="stable")
+        grams = grams[order]
+        starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(grams[starts].view(np.int64)),
+             pa.ListArray.from_arrays(np.append(starts, len(grams)).astype(np.int32), pa.array(ids[order]))], ["gram", "_ids"])
+
+
+def text_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``_bits`` that the words of all ``_text`` with one ``_id`` cost, and their ``_size`` in bytes, ends included."""
+    prepare_session(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model.spelling)
+    new_word = model.new_word
 
-        def one(text: str | None) -> float:
-            codes = gram_codes(text)
-            return float(2 ** ((cost[codes].sum(dtype=float) + prior) / (len(codes) + prior_bytes)))
-        return pd.Series([one(t) for t in texts], dtype=float)
+    @F.pandas_udf("_bits double, _size long")
+    def spell(texts: pd.Series) -> pd.DataFrame:
+        def one(words: list[bytes]) -> tuple[float, int]:
+            return (float(spelled_bits(words, shared.value).sum() + len(words) * new_word) if words else 0.0,
+                    sum(map(len, words)) + len(words))
+        return pd.DataFrame([one(closed_words(text)) for text in texts], columns=["_bits", "_size"])
 
-    return docs.withColumn(out_col, score(F.col(text_col)))
+    spelled = docs.select("_id", spell("_text").alias("_s")).select("_id", "_s.*")
+    changed = (docs.select("_id", "_text").mapInArrow(_documents_by_gram, "gram long, _ids array<long>")
+               .join(model.changes, "gram").select(F.explode("_ids").alias("_id"), F.col("bits").cast("double").alias("_bits")))
+    return (spelled.unionByName(changed.withColumn("_size", F.lit(0).cast("long")))
+            .groupBy("_id").agg(F.sum("_bits").alias("_bits"), F.sum("_size").alias("_size")))
 
 
 class QualityModel(NamedTuple):
-    """A language model, the threshold of each language (``_of``, ``_own``), and that of all languages."""
+    """A language model, the usual bits of a byte, each language's threshold (``_of``, ``_own``), and that of all."""
 
     language: LanguageModel
+    usual: float
     thresholds: DataFrame
     overall: float
 
 
+def _perplexity(usual: float):
+    bits = (F.col("_bits") + usual * PRIOR_BYTES) / (F.col("_size") + PRIOR_BYTES)
+    return F.round(F.pow(F.lit(2.0), bits), 9)  # sums may differ in their last digits
+
+
+def _key(id_col: str):
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63))
+
+
 def fit_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 lang_col: str = "lang", quantile: float = 0.999, allowance: float = 1.05) -> QualityModel:
     """Learn from the documents that ``trusted_ids`` names what text and perplexity are usual.
 
-    A language's threshold is the given quantile of its trusted documents' perplexity, times
-    ``allowance``: good text that the model hasn't seen costs slightly more.
+    One in ``HELD_OUT`` of them, picked by a hash of the id, is kept from the language model and
+    sets the thresholds, as text that the model knows costs less than good text it hasn't seen. A
+    language's threshold is the given quantile of their perplexity, times ``allowance``.
     """
     prepare_session(docs.sparkSession)
-    trusted = sized(trusted_ids.select(F.col(id_col).alias("_id")).distinct().checkpoint())
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_of"), F.col(text_col).alias("_text"))
-    model = fit_language_model(rows.join(trusted, "_id", "left_semi"), "_text")
-    good = (score_perplexity(rows, model, "_text", "_perplexity").drop("_text")
-            .join(trusted, "_id", "left_semi").checkpoint())
+    trusted = sized(trusted_ids.select(_key(id_col).alias("_id")).distinct().checkpoint())
+    rows = (docs.select(_key(id_col).alias("_id"), F.col(lang_col).alias("_of"), F.col(text_col).alias("_text"))
+            .join(trusted, "_id", "left_semi"))
+    unseen = F.pmod(F.xxhash64("_id"), F.lit(HELD_OUT)) == 0
+    model = fit_language_model(rows.where(~unseen), "_text")
+    costs = text_costs(rows.where(unseen), model).checkpoint()
+    bits, size = costs.agg(F.sum("_bits"), F.sum("_size")).first()
+    usual = bits / size if size else float(np.log2(SYMBOLS))
+    good = (rows.where(unseen).select("_id", "_of").distinct().join(sized(costs), "_id")
+            .select("_of", _perplexity(usual).alias("_perplexity")).checkpoint())
     limit = F.percentile_approx("_perplexity", quantile, 10_000) * allowance
     overall = good.agg(limit).first()[0]
-    return QualityModel(model, good.where("_of IS NOT NULL").groupBy("_of").agg(limit.alias("_own")).checkpoint(),
+    return QualityModel(model, usual, good.where("_of IS NOT NULL").groupBy("_of").agg(limit.alias("_own")).checkpoint(),
                         float("inf") if overall is None else overall)
 
 
-def judge_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def judge_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",
+                  lang_col: str = "lang") -> DataFrame:
     """Add ``perplexity``, ``threshold`` and ``kept`` to ``docs``, replacing columns of these names.
 
-    A language without trusted documents, or null, takes the threshold of all trusted documents;
-    without any of those everything is kept. Null and empty texts have the usual perplexity.
+    Perplexity is 2 to the mean bits that a byte of the whole text costs; null and empty texts
+    have the usual one. Rows with equal ids are judged as one text. A language without held-out
+    trusted documents, or null, takes the threshold of all of them; without any, everything is kept.
     """
-    scored = score_perplexity(docs, model.language, text_col, "perplexity")
-    return (scored.join(sized(model.thresholds), scored[lang_col] == F.col("_of"), "left")
+    costs = text_costs(docs.select(_key(id_col).alias("_id"), F.col(text_col).alias("_text")), model.language).checkpoint()
+    scored = (docs.join(sized(costs), _key(id_col) == costs["_id"]).withColumn("perplexity", _perplexity(model.usual))
+              .drop("_id", "_bits", "_size"))
+    return (scored.join(sized(model.thresholds), F.col(lang_col) == F.col("_of"), "left")
             .withColumn("threshold", F.coalesce("_own", F.lit(model.overall))).drop("_of", "_own")
             .withColumn("kept", F.col("perplexity") <= F.col("threshold")))
