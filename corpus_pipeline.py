@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyed_analytics.llm.decontamination import find_leaks
 from keyed_analytics.llm.joins import sized
 from keyed_analytics.llm.mixing import mix_sources
-from keyed_analytics.llm.perplexity import fit_quality, judge_quality
+from keyed_analytics.llm.perplexity import judge_quality
 from keyed_analytics.llm.simhash import near_duplicate_groups
 from keyed_analytics.llm.token_store import read_tokens, write_tokens
 from keyed_analytics.plans.inputs import load
@@ -22,8 +22,9 @@ from keyed_analytics.session import new_run_dir
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose perplexity is unusual for good text of their language."""
-    model = fit_quality(docs, load(spark, folder, "labels").where("quality = 1"))
-    return judge_quality(docs, model).where("kept").select(*docs.columns)
+    judged = judge_quality(docs.select("doc_id", "lang", "text"), load(spark, folder, "labels").where("quality = 1"))
+    rejected = judged.where(~F.col("kept")).select("doc_id").distinct().checkpoint()
+    return docs.join(sized(rejected), "doc_id", "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from keyed_analytics.llm.decontamination import find_leaks
 from keyed_analytics.llm.hash_tree import even_tree, shard_documents
 from keyed_analytics.llm.line_cleaning import clean_by_line
 from keyed_analytics.llm.mixing import mix_sources
-from keyed_analytics.llm.perplexity import fit_quality, judge_quality
+from keyed_analytics.llm.perplexity import judge_quality
 from keyed_analytics.llm.simhash import near_duplicate_groups
 from keyed_analytics.llm.substring import remove_repeats
 from keyed_analytics.llm.token_store import read_tokens, write_tokens
@@ -55,8 +55,7 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of each document under a model of the text labelled good, and whether it is usual for its language."""
     docs = load(spark, folder, "documents").select("doc_id", "lang", "text")
-    model = fit_quality(docs, load(spark, folder, "labels").where("quality = 1"))
-    return judge_quality(docs, model).select("doc_id", "lang", "perplexity", "threshold", "kept")
+    return judge_quality(docs, load(spark, folder, "labels").where("quality = 1")).select("doc_id", "lang", "perplexity", "threshold", "kept")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ def word_grams(texts: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np
 
 
 def count_pairs(texts: DataFrame, spelling: np.ndarray, text_col: str = "text") -> DataFrame:
-    """How often (``n``) each ``word`` follows each word ``before``, and what ``word`` costs to spell."""
+    """How often (``n``) each ``word`` follows each word ``before``, and, in one row of each word at least, its ``spelled`` bits."""
     shared = texts.sparkSession.sparkContext.broadcast(spelling)  # 21 MB at any corpus size
 
     def count(batches):
@@ -74,7 +74,9 @@ def count_pairs(texts: DataFrame, spelling: np.ndarray, text_col: str = "text")
             if any(closed):
                 word, before, pair = word_grams(closed)
                 _, at, n = np.unique(pair, return_index=True, return_counts=True)
-                bits = spelled_bits(list(chain.from_iterable(closed)), shared.value)
+                bits = np.full(len(word), np.nan)  # null but once for each word: less to shuffle and store
+                once = at[np.unique(word[at], return_index=True)[1]]
+                bits[once] = spelled_bits(list(chain.from_iterable(closed)), shared.value)[once]
                 yield pd.DataFrame({"before": before[at].view(np.int64), "word": word[at].view(np.int64), "n": n,
                                     "spelled": bits[at].astype(np.float32)})
 
@@ -85,7 +87,8 @@ def count_pairs(texts: DataFrame, spelling: np.ndarray, text_col: str = "text")
 def fit_language_model(trusted: DataFrame, text_col: str = "text") -> LanguageModel:
     """Fit the model on every text of ``trusted``; without any words, all texts cost their spelling."""
     spelling = fit_spelling(trusted, text_col)
-    pairs = with_discounts(_stored(count_pairs(trusted, spelling, text_col), "word-pairs").withColumn("level", F.lit(2)))
+    counted = count_pairs(trusted, spelling, text_col).sortWithinPartitions("before")  # sorted columns take less room
+    pairs = with_discounts(_stored(counted, "word-pairs").withColumn("level", F.lit(2)))
     words = with_discounts(pairs.groupBy("word").agg(F.count("*").alias("n"), F.max("spelled").alias("spelled"))
                            .withColumn("level", F.lit(1))).checkpoint()
     total, left = words.agg(F.sum("n"), F.sum("freed")).first()
@@ -101,7 +104,7 @@ def fit_language_model(trusted: DataFrame, text_col: str = "text") -> LanguageMo
                    .join(sized(known.select(F.col("word").alias("before"), "left")), "before")
                    .select(F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("gram"), pair_bits.alias("bits")))
     changes = known.select(F.col("word").alias("gram"), "bits").unionByName(known_pairs)
-    return LanguageModel(spelling, new_word, _stored(changes.withColumn("bits", F.col("bits").cast("float")), "word-model"))
+    return LanguageModel(spelling, new_word, changes.withColumn("bits", F.col("bits").cast("float")))
 
 
 def _documents_by_gram(batches):
@@ -139,60 +142,38 @@ def text_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .groupBy("_id").agg(F.sum("_bits").alias("_bits"), F.sum("_size").alias("_size")))
 
 
-class QualityModel(NamedTuple):
-    """A language model, the usual bits of a byte, each language's threshold (``_of``, ``_own``), and that of all."""
-
-    language: LanguageModel
-    usual: float
-    thresholds: DataFrame
-    overall: float
-
-
-def _perplexity(usual: float):
-    bits = (F.col("_bits") + usual * PRIOR_BYTES) / (F.col("_size") + PRIOR_BYTES)
-    return F.round(F.pow(F.lit(2.0), bits), 9)  # sums may differ in their last digits
-
-
-def _key(id_col: str):
-    return F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63))
-
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  lang_col: str = "lang", quantile: float = 0.999, allowance: float = 1.05) -> DataFrame:
+    """Add ``perplexity``, ``threshold`` and ``kept`` to ``docs``, replacing columns of these names.
 
-def fit_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                lang_col: str = "lang", quantile: float = 0.999, allowance: float = 1.05) -> QualityModel:
-    """Learn from the documents that ``trusted_ids`` names what text and perplexity are usual.
+    ``trusted_ids`` names documents of good text. One in ``HELD_OUT`` of them, picked by a hash of
+    the id, is kept from the language model and sets the thresholds, as text that the model knows
+    costs less than good text it hasn't seen. A language's threshold is the given quantile of their
+    perplexity, times ``allowance``. A language without such documents, or null, takes the
+    threshold of all of them; without any, everything is kept.
 
-    One in ``HELD_OUT`` of them, picked by a hash of the id, is kept from the language model and
-    sets the thresholds, as text that the model knows costs less than good text it hasn't seen. A
-    language's threshold is the given quantile of their perplexity, times ``allowance``.
+    Perplexity is 2 to the mean bits that a byte of the whole text costs; null and empty texts
+    have the usual one. Rows with equal ids are judged as one text.
     """
     prepare_session(docs.sparkSession)
-    trusted = sized(trusted_ids.select(_key(id_col).alias("_id")).distinct().checkpoint())
-    rows = (docs.select(_key(id_col).alias("_id"), F.col(lang_col).alias("_of"), F.col(text_col).alias("_text"))
-            .join(trusted, "_id", "left_semi"))
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63))
+    rows = docs.select(key.alias("_id"), F.col(lang_col).alias("_of"), F.col(text_col).alias("_text"))
+    trusted = sized(trusted_ids.select(key.alias("_id")).distinct().checkpoint())
+    good = rows.join(trusted, "_id", "left_semi")
     unseen = F.pmod(F.xxhash64("_id"), F.lit(HELD_OUT)) == 0
-    model = fit_language_model(rows.where(~unseen), "_text")
-    costs = text_costs(rows.where(unseen), model).checkpoint()
-    bits, size = costs.agg(F.sum("_bits"), F.sum("_size")).first()
-    usual = bits / size if size else float(np.log2(SYMBOLS))
-    good = (rows.where(unseen).select("_id", "_of").distinct().join(sized(costs), "_id")
-            .select("_of", _perplexity(usual).alias("_perplexity")).checkpoint())
-    limit = F.percentile_approx("_perplexity", quantile, 10_000) * allowance
-    overall = good.agg(limit).first()[0]
-    return QualityModel(model, usual, good.where("_of IS NOT NULL").groupBy("_of").agg(limit.alias("_own")).checkpoint(),
-                        float("inf") if overall is None else overall)
-
-
-def judge_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang") -> DataFrame:
-    """Add ``perplexity``, ``threshold`` and ``kept`` to ``docs``, replacing columns of these names.
+    costs = sized(text_costs(rows, fit_language_model(good.where(~unseen), "_text")).checkpoint())
 
-    Perplexity is 2 to the mean bits that a byte of the whole text costs; null and empty texts
-    have the usual one. Rows with equal ids are judged as one text. A language without held-out
-    trusted documents, or null, takes the threshold of all of them; without any, everything is kept.
-    """
-    costs = text_costs(docs.select(_key(id_col).alias("_id"), F.col(text_col).alias("_text")), model.language).checkpoint()
-    scored = (docs.join(sized(costs), _key(id_col) == costs["_id"]).withColumn("perplexity", _perplexity(model.usual))
-              .drop("_id", "_bits", "_size"))
-    return (scored.join(sized(model.thresholds), F.col(lang_col) == F.col("_of"), "left")
-            .withColumn("threshold", F.coalesce("_own", F.lit(model.overall))).drop("_of", "_own")
-            .withColumn("kept", F.col("perplexity") <= F.col("threshold")))
+    held_out = good.where(unseen).select("_id", "_of").distinct().join(costs, "_id").checkpoint()
+    bits, size = held_out.agg(F.sum("_bits"), F.sum("_size")).first()
+    usual = bits / size if size else float(np.log2(SYMBOLS))
+    mean_bits = (F.col("_bits") + usual * PRIOR_BYTES) / (F.col("_size") + PRIOR_BYTES)
+    perplexity = F.round(F.pow(F.lit(2.0), mean_bits), 9)  # sums may differ in their last digits
+    limit = F.percentile_approx(perplexity, quantile, 10_000) * allowance
+    overall = held_out.agg(limit).first()[0]
+    own = sized(held_out.where("_of IS NOT NULL").groupBy("_of").agg(limit.alias("_own")).checkpoint())
+
+    return (docs.withColumn("_key", key).join(costs, F.col("_key") == F.col("_id")).withColumn("perplexity", perplexity)
+            .join(own, F.col(lang_col) == F.col("_of"), "left")
+            .withColumn("threshold", F.coalesce("_own", F.lit(float("inf") if overall is None else overall)))
+            .withColumn("kept", F.col("perplexity") <= F.col("threshold"))
+            .drop("_key", "_id", "_bits", "_size", "_of", "_own"))
