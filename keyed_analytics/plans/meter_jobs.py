@@ -585,10 +585,11 @@ DELAY_BUCKETS = (("0-1", 0, 1), ("2-6", 2, 6), ("7-13", 7, 13), ("14-27", 14, 27
 LATE_CHANGE_REPORT_SQL = f"""
 WITH c AS (
   SELECT coalesce(lower(trim(source)), 'unknown') AS source,
-         datediff('day', strptime(data_date, '%Y-%m-%d'), changed_at::DATE) AS delay_days
-  FROM meter_day_changes WHERE {duckdb_valid_day('data_date')})
+         CASE WHEN {duckdb_valid_day('data_date')}
+              THEN datediff('day', try_strptime(data_date, '%Y-%m-%d'), changed_at::DATE) END AS delay_days
+  FROM meter_day_changes)
 SELECT source,
-       CASE WHEN delay_days < 0 THEN 'early' WHEN delay_days <= 1 THEN '0-1' WHEN delay_days <= 6 THEN '2-6'
+       CASE WHEN delay_days IS NULL THEN 'no valid day' WHEN delay_days < 0 THEN 'early' WHEN delay_days <= 1 THEN '0-1' WHEN delay_days <= 6 THEN '2-6'
             WHEN delay_days <= 13 THEN '7-13' WHEN delay_days <= 27 THEN '14-27' ELSE '28+' END AS delay_bucket,
        count(*) AS change_count, max(delay_days)::INTEGER AS max_delay_days
 FROM c GROUP BY 1, 2
@@ -598,10 +599,12 @@ FROM c GROUP BY 1, 2
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Changes per source (case and spaces normalised, null as 'unknown') and arrival delay
     bucket, with the longest delay: how far back a nightly merge has to reach. Changes
-    whose date is not a valid day are left out."""
-    changes = _changes(spark, folder).where(is_valid_day(F.col("data_date")))
-    delay = F.datediff(F.to_date("changed_at"), F.try_to_date(F.col("data_date"), "yyyy-MM-dd"))
-    bucket = F.when(delay < 0, F.lit("early"))
+    whose date is not a valid day have no delay and a bucket of their own; redelivered
+    copies count as arrivals."""
+    changes = _changes(spark, folder)
+    day = F.try_to_date(F.col("data_date"), "yyyy-MM-dd")
+    delay = F.when(is_valid_day(F.col("data_date")), F.datediff(F.to_date("changed_at"), day))
+    bucket = F.when(delay.isNull(), F.lit("no valid day")).when(delay < 0, F.lit("early"))
     for label, _, last in DELAY_BUCKETS:
         bucket = bucket.when(delay <= last, F.lit(label)) if last is not None else bucket.otherwise(F.lit(label))
     source = F.coalesce(F.lower(F.trim("source")), F.lit("unknown"))
