@@ -1,14 +1,17 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
-Texts are canonicalised into templates: numbers, names and units become typed placeholders,
-case and punctuation go. Windows of template words are hashed and joined. A match whose
-window has placeholders counts only if the document fills them consistently: each value of
-the question stands for one value in the document and the other way round. Everything is
-built-in DataFrame functions.
+Texts are compared in two forms: their lower-case words, and templates of them, in which
+numbers, names and units are typed placeholders. Windows of either form are hashed and joined.
+The plain words find copies however many numbers and names they have, and however names are
+written. A match of templates counts only if the document fills the placeholders consistently:
+each value of the question stands for one value in the document and the other way round.
+Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,39 +32,58 @@ BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\x01]+"
 
 def raw_words(text: Column) -> Column:
     """The text's words in lower case; punctuation separates words."""
-    return F.split(F.lower(F.replace(text, F.lit(SLOT))), BETWEEN_WORDS)
+    return F.array_remove(F.split(F.lower(F.replace(text, F.lit(SLOT))), BETWEEN_WORDS), "")
 
 
 def template_words(text: Column) -> Column:
     """The same words, with names, numbers and the units after numbers replaced by typed placeholders."""
     named = F.lower(F.regexp_replace(F.replace(text, F.lit(SLOT)), NAME, SLOT + "name"))
-    return F.split(F.regexp_replace(F.regexp_replace(named, NUMBER, SLOT + "number"), UNIT, f"$1{SLOT}unit"), BETWEEN_WORDS)
+    template = F.regexp_replace(F.regexp_replace(named, NUMBER, SLOT + "number"), UNIT, f"$1{SLOT}unit")
+    return F.array_remove(F.split(template, BETWEEN_WORDS), "")
+
+
+def in_both_forms(rows: DataFrame) -> DataFrame:
+    """The words of texts (``key``, ``_text``) as ``_raw`` and ``_template``, without texts that have none."""
+    return (rows.select("key", raw_words(F.col("_text")).alias("_raw"), template_words(F.col("_text")).alias("_template"))
+            .where(F.size("_raw") > 0))
 
 
-def _starts(window: int, stride: int = 1) -> Column:
-    """Every ``stride``-th first word of a window in ``_template``; null for a shorter text."""
-    last = F.size("_template") - window + 1
-    return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride)))
+def _each(window: int, make: Callable[[Column], Column], stride: int = 1) -> Column:
+    """``make`` of every ``stride``-th first word of a window; a shorter text is one window."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size("_raw") - window + 1, F.lit(1)), F.lit(stride)), make)
 
 
-def _hash(start: Column, window: int) -> Column:
-    return F.xxhash64(F.slice("_template", start, window))
+def _hash(words: str, start: Column, window: int) -> Column:
+    return F.xxhash64(F.slice(words, start, window))
 
 
-def slotted_windows(rows: DataFrame, window: int) -> DataFrame:
-    """Every window of texts (``key``, ``_text``): ``key``, ``at``, ``window`` (a hash) and ``slots``.
+def window_hashes(window: int, stride: int = 1) -> Column:
+    """The hashes of every ``stride``-th window in both forms."""
+    return F.concat(_each(window, lambda i: _hash("_raw", i, window), stride),
+                    _each(window, lambda i: _hash("_template", i, window), stride))
 
-    ``slots`` has the raw word under each placeholder and null under other words; it is null
-    for a window without placeholders. Windows of mostly placeholders are left out.
+
+def slotted_windows(rows: DataFrame, window: int, lengths: Iterable[int] = ()) -> DataFrame:
+    """Every window of texts (``key``, ``_text``) in each form, also windows of other ``lengths``.
+
+    Columns: ``key``, ``at``, ``window`` (a hash), ``part`` (the hash of its plain words),
+    ``general`` and ``slots``. ``slots`` has the raw word under each placeholder of a template and
+    null under other words; it is null for plain words. A template needs placeholders, and
+    ``window`` / 2 other words. ``general`` is false for plain words that have placeholders as a template.
     """
-    words = rows.select("key", template_words(F.col("_text")).alias("_template"), raw_words(F.col("_text")).alias("_raw"))
-    slots = lambda i: F.zip_with(F.slice("_template", i, window), F.slice("_raw", i, window),
-                                 lambda t, r: F.when(t.startswith(SLOT), r))
-    each = F.transform(_starts(window), lambda i: F.struct(i.alias("at"), _hash(i, window).alias("window"),
-                                                           slots(i).alias("slots")))
-    filled = F.size(F.filter("slots", lambda s: s.isNotNull()))
-    return (words.select("key", F.explode(each).alias("_w")).select("key", "_w.*").where(filled <= window / 2)
-            .withColumn("slots", F.when(filled > 0, F.col("slots"))))
+    def windows(length: int) -> Column:
+        slots = lambda i: F.zip_with(F.slice("_template", i, length), F.slice("_raw", i, length),
+                                     lambda t, r: F.when(t.startswith(SLOT), r))
+        return _each(length, lambda i: F.struct(i.alias("at"), _hash("_raw", i, length).alias("part"),
+                                                _hash("_template", i, length).alias("_hash"), slots(i).alias("_slots")))
+
+    each = in_both_forms(rows).select("key", F.explode(F.concat(*map(windows, [window, *lengths]))).alias("_w")).select("key", "_w.*")
+    filled = F.size(F.filter("_slots", lambda s: s.isNotNull()))
+    plain = F.struct(F.col("part").alias("window"), (filled == 0).alias("general"), F.lit(None).cast("array<string>").alias("slots"))
+    template = F.struct(F.col("_hash").alias("window"), F.lit(True).alias("general"), F.col("_slots").alias("slots"))
+    usable = (filled > 0) & (F.size("_slots") - filled >= window / 2)
+    return (each.select("key", "at", "part", F.explode(F.when(usable, F.array(plain, template)).otherwise(F.array(plain))).alias("_f"))
+            .select("key", "at", "part", "_f.*"))
 
 
 def consistent_alignments(matches: DataFrame) -> DataFrame:
@@ -80,11 +102,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     """One row for each document and benchmark item that it contains.
 
     Columns: ``id_col``, ``item_col``, ``matched`` (different windows of the item found in the
-    document), ``share`` (of the item's windows) and ``reworded`` (some placeholder has another
-    value). An item is contained if at least ``least_share`` of its windows match. Windows with
-    placeholders match only where their values are consistent, and windows of mostly
-    placeholders aren't used. Items shorter than ``window`` words, and null or empty texts,
-    match nothing. Rows with equal ids are reported as one document or item.
+    document), ``share`` and ``reworded`` (some placeholder has another value). An item is
+    contained if at least ``least_share`` of its windows match, as plain words or as templates
+    whose values are consistent. Windows of mostly placeholders have no template, so the share
+    is also taken among the others alone, and the larger one counts. An item shorter than
+    ``window`` words is one window. Null texts, and texts without words, match nothing. Rows
+    with equal ids are reported as one document or item.
 
     The benchmark is indexed at every word, so documents are searched at every fourth word
     (closer if an item is very short): any equal stretch of ``window`` + 3 words is still hit.
@@ -92,24 +115,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     """
     work_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("_text"))
-    asked = slotted_windows(benchmark.select(F.col(item_col).alias("key"), F.col(item_text_col).alias("_text")),
-                            window).withColumnRenamed("key", "item").checkpoint()
-    totals = asked.groupBy("item").agg(F.countDistinct("window").alias("_windows"))
-    shortest = totals.agg(F.min("_windows")).first()[0] or 1
-    stride = max(1, min(4, int(shortest * least_share)))
+    items = benchmark.select(F.col(item_col).alias("key"), F.col(item_text_col).alias("_text"))
+    asked = slotted_windows(items, window).withColumnRenamed("key", "item").checkpoint()
+    totals = asked.groupBy("item").agg(F.countDistinct("part").alias("_parts"),
+                                       F.countDistinct(F.when(F.col("general"), F.col("window"))).alias("_general"))
+    size = F.size("_raw")
+    short = sorted(r[0] for r in in_both_forms(items).where(size < window).select(size).distinct().collect())
+    fewest = totals.agg(F.min(F.least("_parts", F.expr("nullif(_general, 0)")))).first()[0] or 1
+    stride = max(1, min(4, int(fewest * least_share)))
     known = sized(asked.select("window").distinct().checkpoint())
-    hits = (texts.select("key", template_words(F.col("_text")).alias("_template"))
-            .select("key", F.explode(F.transform(_starts(window, stride), lambda i: _hash(i, window))).alias("window"))
+    searched = F.concat(window_hashes(window, stride), *map(window_hashes, short))
+    hits = (in_both_forms(texts).select("key", F.explode(searched).alias("window"))
             .join(known, "window", "left_semi").select("key").distinct().checkpoint())
-    matches = (slotted_windows(texts.join(sized(hits), "key", "left_semi"), window)
-               .withColumnsRenamed({"key": "doc", "slots": "values"})
+    matches = (slotted_windows(texts.join(sized(hits), "key", "left_semi"), window, short)
+               .select(F.col("key").alias("doc"), "at", "window", F.col("slots").alias("values"))
                .join(sized(asked.withColumnRenamed("at", "_item_at")), "window")
-               .select("doc", "item", "window", "slots", "values", (F.col("at") - F.col("_item_at")).alias("shift"))
+               .select("doc", "item", "window", "part", "general", "slots", "values", (F.col("at") - F.col("_item_at")).alias("shift"))
                .checkpoint())
     counted = (matches.join(consistent_alignments(matches), ["doc", "item", "shift"], "left")
                .where("slots IS NULL OR reworded IS NOT NULL"))
-    share = F.col("matched") / F.col("_windows")
-    return (counted.groupBy("doc", "item").agg(F.countDistinct("window").alias("matched"),
+    share = F.greatest(F.col("matched") / F.col("_parts"), F.expr("_matched_general / nullif(_general, 0)"))
+    return (counted.groupBy("doc", "item").agg(F.countDistinct("part").alias("matched"),
+                                               F.countDistinct(F.when(F.col("general"), F.col("window"))).alias("_matched_general"),
                                                F.coalesce(F.max("reworded"), F.lit(False)).alias("reworded"))
             .join(totals, "item").where(share >= least_share)
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched", share.alias("share"), "reworded"))
