@@ -19,8 +19,8 @@ from keyed_analytics.streaming.consume import (
     AVAILABLE_NOW, EVERY_SECOND, count_micro_batches, foreach_batch_outputs, read_batch_outputs, stream_to_files,
 )
 from keyed_analytics.streaming.stateful import (
-    dedup_stream, distinct_ids_stream, latest_value_stream, running_counts_stream, validate_stream,
-    windowed_counts_stream,
+    all_windowed_counts_stream, dedup_stream, distinct_ids_stream, latest_value_stream, running_counts_stream,
+    validate_stream,
 )
 
 # The producer's record schema and the arrival time splitting the topic into two batches.
@@ -239,10 +239,8 @@ def approx_topic_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
                                subscription_checkpoint(run, "topic", SUBSCRIPTION))
 
 
-# Window length and allowed lateness of the arrival report. Files of a stored topic can come in any order, so the
-# lateness covers a year; the state is a count for each shard and hour of it.
+# Window length of the arrival report.
 ARRIVAL_WINDOW = "1 hour"
-ARRIVAL_LATENESS = "366 days"
 
 STREAM_ARRIVALS_PER_HOUR_SQL = """
 SELECT shard_id, time_bucket(INTERVAL 1 HOUR, system_time) AS window_start,
@@ -252,8 +250,8 @@ FROM topic_records GROUP BY 1, 2, 3
 
 
 def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per shard and hour of arrival, counted by a streaming windowed aggregate with
-    a one-year watermark on arrival time."""
+    """Records per shard and hour of arrival. Files of a stored topic can come in any order, so each
+    micro-batch is counted by itself, without a watermark."""
     run = new_run_dir(spark, "arrivals")
-    return windowed_counts_stream(_stream(spark, folder), "system_time", "shard_id", ARRIVAL_WINDOW,
-                                  ARRIVAL_LATENESS, f"{run}/store", subscription_checkpoint(run, "topic", SUBSCRIPTION))
+    return all_windowed_counts_stream(_stream(spark, folder), "system_time", "shard_id", ARRIVAL_WINDOW, f"{run}/out",
+                                      subscription_checkpoint(run, "topic", SUBSCRIPTION))

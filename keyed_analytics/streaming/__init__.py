@@ -4,11 +4,12 @@ from keyed_analytics.streaming.consume import (
     count_micro_batches, read_batch_outputs, run_stream, stream_to_files,
 )
 from keyed_analytics.streaming.stateful import (
-    apply_changes_stream, dedup_stream, latest_value_stream, running_counts_stream, distinct_ids_stream,
-    validate_stream, windowed_counts_stream,
+    all_windowed_counts_stream, apply_changes_stream, dedup_stream, latest_value_stream, running_counts_stream,
+    distinct_ids_stream, validate_stream, windowed_counts_stream,
 )
 
 __all__ = [
-    "apply_changes_stream", "count_micro_batches", "dedup_stream", "distinct_ids_stream", "latest_value_stream",
+    "all_windowed_counts_stream", "apply_changes_stream", "count_micro_batches", "dedup_stream", "distinct_ids_stream",
+    "latest_value_stream",
     "read_batch_outputs", "run_stream", "running_counts_stream", "stream_to_files", "validate_stream", "windowed_counts_stream",
 ]

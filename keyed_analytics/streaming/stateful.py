@@ -20,7 +20,7 @@ from keyed_analytics.operators.merge import (
 )
 from keyed_analytics.operators.sketches import LG_K, sketchable
 from keyed_analytics.sources.versions import DeltaStore
-from keyed_analytics.streaming.consume import foreach_batch_outputs, run_stream
+from keyed_analytics.streaming.consume import foreach_batch_outputs, read_batch_outputs, run_stream
 
 VERSION_COL = "_batch_version"
 
@@ -159,3 +159,22 @@ def windowed_counts_stream(stream: DataFrame, time_col: str, group_col: str, win
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     run_stream(writer, trigger)
     return store.read(stream.sparkSession).select(group_col, "window_start", "window_end", "record_count")
+
+
+def all_windowed_counts_stream(stream: DataFrame, time_col: str, group_col: str, window: str, out_root: str,
+                               checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Records per ``group_col`` and tumbling ``window`` of ``time_col``, however late they arrive.
+
+    Each micro-batch is counted by itself and its counts are stored under its id; the result
+    sums them. So no state is kept between batches, and the order and number of batches don't matter.
+    """
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        counts = batch.groupBy(F.window(time_col, window).alias("w"), group_col).agg(F.count(F.lit(1)).alias("record_count"))
+        return {"counts": counts.select(group_col, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                        "record_count")}
+
+    foreach_batch_outputs(stream, outputs, out_root, checkpoint, trigger)
+    group, time = (stream.schema[c].dataType.simpleString() for c in (group_col, time_col))
+    counts = read_batch_outputs(stream.sparkSession, f"{out_root}/counts",
+                                f"`{group_col}` {group}, window_start {time}, window_end {time}, record_count bigint")
+    return counts.groupBy(group_col, "window_start", "window_end").agg(F.sum("record_count").alias("record_count"))

@@ -11,7 +11,7 @@ from keyed_analytics.functions.dates import instant_as_wall_clock, wall_clock_as
 from keyed_analytics.plans import topic_jobs as t
 from keyed_analytics.plans.inputs import TOPIC_SCHEMA
 from keyed_analytics.session import new_run_dir
-from keyed_analytics.sources.topics import append_to_topic, stream_topic
+from keyed_analytics.sources.topics import append_to_topic, stream_table, stream_topic
 from keyed_analytics.streaming.stateful import windowed_counts_stream
 from tests.conftest import assert_same_rows
 
@@ -24,6 +24,17 @@ def test_arrivals_per_hour_match_duckdb(spark, request, folder_fixture):
     assert_same_rows(df, folder, t.STREAM_ARRIVALS_PER_HOUR_SQL)
 
 
+def test_arrivals_are_counted_in_any_order_of_files(spark, monkeypatch):
+    # Made-up records over three years, newest first, with one file in each micro-batch.
+    folder = new_run_dir(spark, "arrivals-test")
+    for seq, year in enumerate((2022, 2020, 2021, 2020)):
+        record = [("i", "n", "m", "0", seq, dt.datetime(year, 8, 10, 9, 5 + seq))]
+        append_to_topic(spark.createDataFrame(record, TOPIC_SCHEMA).coalesce(1), f"{folder}/topic_records.parquet")
+    monkeypatch.setattr(t, "_stream", lambda spark, folder: stream_table(spark, folder, "topic_records", TOPIC_SCHEMA, 1))
+    found = {r["window_start"]: r["record_count"] for r in t.stream_arrivals_per_hour(spark, folder).collect()}
+    assert found == {dt.datetime(year, 8, 10, 9): n for year, n in ((2020, 2), (2021, 1), (2022, 1))}
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
 def test_wall_clock_round_trip_in_any_zone(spark, zone):
     previous = spark.conf.get("spark.sql.session.timeZone")
