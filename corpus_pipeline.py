@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from keyed_analytics.llm.decontamination import find_leaks
 from keyed_analytics.llm.joins import sized
-from keyed_analytics.llm.mixing import mix_sources
+from keyed_analytics.llm.mixing import mix_sources, word_count
 from keyed_analytics.llm.perplexity import judge_quality
 from keyed_analytics.llm.simhash import near_duplicate_groups
 from keyed_analytics.llm.token_store import read_tokens, write_tokens
 from keyed_analytics.plans.inputs import load
 from keyed_analytics.session import new_run_dir
 
+#: Stands for a null id in the token files.
+NO_ID = -2 ** 63
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose perplexity is unusual for good text of their language."""
@@ -27,29 +30,47 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.join(sized(rejected), "doc_id", "left_anti")
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row (``_row``), as ids can be null or repeated. Written first, so that the keys stay."""
+    path = new_run_dir(spark, "keyed-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicate_groups(docs, shingle=3, most_bits=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: one with the smallest id, or a null id if there is no other."""
+    keyed = with_row_keys(spark, docs)
+    groups = near_duplicate_groups(keyed, shingle=3, most_bits=2, id_col="_row")
+    first = (keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "_row")).alias("_first")))
+    return keyed.join(first.select("_first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark question."""
-    leaks = find_leaks(docs, load(spark, folder, "benchmark")).select("doc_id").distinct().checkpoint()
-    return docs.join(sized(leaks), "doc_id", "left_anti")
+    keyed = with_row_keys(spark, docs)
+    leaks = find_leaks(keyed, load(spark, folder, "benchmark"), id_col="_row").select("_row").distinct().checkpoint()
+    return keyed.join(sized(leaks), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or sample documents so that the sources reach their target weights."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    """Repeat or sample documents so that the sources reach their target weights.
+
+    Rows that are equal in id, source and size have equal copies, so these columns join the
+    copies to the documents, null ids and sources included.
+    """
+    copies = (mix_sources(docs).where("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("_copies"))
+              .select(F.struct("doc_id", "source", "size").alias("_of"), "_copies"))
+    of = F.struct("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return (docs.withColumn("_key", of).join(copies, F.col("_key").eqNullSafe(F.col("_of")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the mix as token files; returns the place, length and checksum of each document read back from them."""
-    return read_tokens(spark, write_tokens(docs), docs.select("doc_id")).select(
-        "doc_id", "copy", "shard", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    stored = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    return read_tokens(spark, write_tokens(stored), stored.select("doc_id")).select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "copy", "shard", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 STAGES = [
