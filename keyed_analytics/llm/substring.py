@@ -1,12 +1,12 @@
-"""Removing passages that repeat across or within documents, by relative Lempel-Ziv parsing.
-
-Every document is parsed against all text before it. The text is indexed in reference
-blocks: each run of windows that share an anchor, the eight-word sequence with the smallest
-hash in the window. Equal windows have equal anchors, so a document needs comparing only with
-blocks of the same anchor. A block that a task meets again is a repeat already and isn't compared, so a
-passage in a third of all documents reaches its anchor once from each task. The parse takes the longest stretch of windows that occur
-earlier; stretches of neighbouring blocks join into one factor. Hashes of the outermost windows decide
-exactly where a factor starts and ends. Factors are at least one window long and are cut out.
+"""Removing passages that repeat across or within documents, by hashed windows.
+
+Every window of words is looked up among the windows before it. Windows travel in blocks: each
+run of windows that share an anchor, the eight-word sequence with the smallest hash in the
+window. Equal windows have equal anchors, so a document needs comparing only with blocks of the
+same anchor. A block that a task meets again is a repeat already and isn't compared, so a
+passage in a third of all documents reaches its anchor once from each task. Neighbouring windows
+that occur earlier join into one run, whose windows may have different sources. Only hashes are
+compared, of the anchor and of the window. The words of all runs are cut out.
 """
 
 from __future__ import annotations
