@@ -1,4 +1,5 @@
-"""The corpus operators applied to a folder of tables: ``documents``, ``labels`` and ``benchmark``.
+"""The corpus operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark`` and
+``embeddings``.
 
 Each job takes (spark, folder), covers its whole tables, and returns a compact report of the
 operator's result.
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from keyed_analytics.llm.credentials import find_secrets, spans_text
 from keyed_analytics.llm.decontamination import find_leaks
 from keyed_analytics.llm.hash_tree import even_tree, shard_documents
+from keyed_analytics.llm.infilling import fill_in_middle, restored_text
+from keyed_analytics.llm.language import fit_languages, identify_languages
 from keyed_analytics.llm.line_cleaning import clean_by_line
 from keyed_analytics.llm.mixing import mix_sources
 from keyed_analytics.llm.perplexity import judge_quality
@@ -19,6 +22,7 @@ from keyed_analytics.llm.simhash import near_duplicate_groups
 from keyed_analytics.llm.substring import remove_repeats
 from keyed_analytics.llm.token_store import read_tokens, write_tokens
 from keyed_analytics.llm.toxicity import fit_toxicity, score_toxicity
+from keyed_analytics.llm.whitening import whiten
 from keyed_analytics.plans.inputs import load
 
 
@@ -88,3 +92,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, load(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was cut for fill-in-the-middle training, with digests of its new text and of the text restored from it."""
+    infill = F.col("infill")
+    return fill_in_middle(load(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", infill["n_units"].alias("n"), infill["form"].alias("form"), infill["prefix_chars"].alias("prefix_chars"),
+        infill["middle_chars"].alias("middle_chars"), F.sha2(infill["text"], 256).alias("output_sha256"),
+        F.sha2(restored_text(infill["text"], infill["form"]), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on its four directions of largest variance, scaled to variance 1, one row for each direction."""
+    found = whiten(load(spark, folder, "embeddings"), count=4)
+    return found.select("vec_id", "n", "deviation", "identity_error", F.explode("whitened").alias("c")).select(
+        "vec_id", "c.component", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.col("c.value").alias("whitened"), "c.explained", "identity_error")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of them is held out from training for testing."""
+    docs = load(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                                                  "language.score", "language.ambiguous")
