@@ -4,11 +4,20 @@ Syntax: ``*`` any run of characters, ``?`` one character, ``[...]`` a set or ran
 ``[a-z]``),
 ``[!...]`` or ``[^...]`` its complement, and a backslash makes the next character literal.
 Everything else is literal and case-sensitive, so ``.`` is a dot.
+
+``glob_to_regex`` translates one pattern known in advance. ``glob_regex`` translates a column of
+patterns, so that a whole table of them can be joined to keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# An escaped character, a set, or any other character; and what a set consists of: characters and ranges.
+TOKEN = r"(?s)\\.|\[[!^]?+\]?+(?:\\.|[^\]\\])*+\]|."
+SET_ITEM = r"(?s)(?:\\.|[^\\])(?:-(?:\\.|[^\\]))?+"
+LITERAL_START = r"(?s)^(?:\\.|[^*?\[\\])*+"
 
 
 def _literal(ch: str) -> str:
@@ -19,19 +28,18 @@ def _literal(ch: str) -> str:
 
 def _char_class(body: str) -> str:
     out = []
-    i = 0
+    i, low = 0, None  # ``low`` can start a range; the end of a range can't start another
     while i < len(body):
         ch = body[i]
-        if ch == "\\" and i + 1 < len(body):
-            i += 1
-            out.append(_literal(body[i]))
-        elif ch == "-" and out and i + 1 < len(body):
+        if ch == "-" and low is not None and i + 1 < len(body):
             i += 2 if body[i + 1] == "\\" and i + 2 < len(body) else 1
-            low, high = sorted((last, body[i]))
-            out[-1] = f"{_literal(low)}-{_literal(high)}"
+            out[-1] = "-".join(map(_literal, sorted((low, body[i]))))
+            low = None
         else:
-            out.append(_literal(ch))
-        last = body[i]
+            if ch == "\\" and i + 1 < len(body):
+                i += 1
+            low = body[i]
+            out.append(_literal(low))
         i += 1
     return "".join(out)
 
@@ -75,3 +83,34 @@ def glob_to_regex(pattern: str) -> str:
 def glob_match(key: Column, pattern: str) -> Column:
     """Whether ``key`` matches the glob ``pattern`` as a whole (null keys never match)."""
     return key.rlike(glob_to_regex(pattern))
+
+
+def _quoted(character: Column) -> Column:
+    return F.regexp_replace(character, r"([\x00-\x7F&&[^A-Za-z0-9]])", r"\\$1")
+
+
+def _set_regex(token: Column) -> Column:
+    body = F.regexp_extract(token, r"(?s)^\[[!^]?+(.*)\]\z", 1)
+
+    def spanned(item: Column) -> Column:
+        first, last = F.regexp_extract(item, r"(?s)^\\?(.)", 1), F.regexp_extract(item, r"(?s)(.)\z", 1)
+        return F.concat(_quoted(F.least(first, last)), F.lit("-"), _quoted(F.greatest(first, last)))
+
+    items = F.transform(F.regexp_extract_all(body, F.lit(SET_ITEM), F.lit(0)), spanned)
+    return F.concat(F.when(token.rlike(r"^\[[!^]"), "[^").otherwise("["), F.array_join(items, ""), F.lit("]"))
+
+
+def glob_regex(pattern: Column) -> Column:
+    """The anchored regular expression of each glob of a column; null for null."""
+    def translated(token: Column) -> Column:
+        return (F.when(token == "*", ".*").when(token == "?", ".")
+                .when((F.length(token) > 1) & token.startswith("["), _set_regex(token))
+                .otherwise(_quoted(F.regexp_extract(token, r"(?s)(.)\z", 1))))
+
+    tokens = F.regexp_extract_all(pattern, F.lit(TOKEN), F.lit(0))
+    return F.concat(F.lit(r"(?s)\A"), F.array_join(F.transform(tokens, translated), ""), F.lit(r"\z"))
+
+
+def glob_prefix(pattern: Column) -> Column:
+    """The literal text that every key matching the glob starts with; it can be empty."""
+    return F.regexp_replace(F.regexp_extract(pattern, LITERAL_START, 0), r"(?s)\\(.)", "$1")

@@ -18,13 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyed_analytics.functions.patterns import glob_to_regex
+from keyed_analytics.functions.patterns import glob_prefix, glob_regex, glob_to_regex
 from keyed_analytics.operators.merge import latest_by_key
 from keyed_analytics.operators.positions import number_within_groups
 
-# Patterns evaluated per pass over the keys when many patterns are matched at once.
-PATTERNS_PER_PASS = 256
-
 
 def literal_prefix(pattern: str) -> str:
     """The literal text every key matching the glob must start with."""
@@ -150,60 +147,38 @@ def materialize_hashes(ops: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
 
 
-# ---- patterns over existing keys -----------------------------------------------------
-
-def _could_match(kind: str, patterns: Sequence[tuple[int, int, str, str]]) -> Column:
-    """A superset filter for keys of ``kind`` that some pattern may select: its db and the
-    pattern's literal prefix, which Parquet can use to skip data."""
-    cond = F.lit(False)
-    for _, db, pattern_kind, glob in patterns:
-        if pattern_kind != kind:
-            continue
-        prefix = literal_prefix(glob)
-        here = F.col("db") == F.lit(db)
-        cond = cond | (here & F.col("key").startswith(prefix) if prefix else here)
-    return cond
+def hash_columns(store: DataFrame, db: int, fields: Sequence[str]) -> DataFrame:
+    """One row per hash of ``db`` that has any of ``fields``: its ``key`` and one column for each field, null if it isn't set."""
+    mine = store.where((F.col("db") == F.lit(db)) & F.col("field").isin(list(fields)))
+    return mine.groupBy("key").agg(*[F.max(F.when(F.col("field") == F.lit(f), F.col("value"))).alias(f) for f in fields])
 
 
-def existing_keys(strings: DataFrame, lists: DataFrame, hashes: DataFrame,
-                  patterns: Sequence[tuple[int, int, str, str]] | None = None) -> DataFrame:
-    """Distinct ``(kind, db, key)`` written in each collection kind (null values count).
+# ---- patterns over existing keys -----------------------------------------------------
 
-    Given ``patterns`` ``(pattern_id, db, kind, glob)``, only keys some pattern may select
-    are kept, before the deduplication.
-    """
-    parts = []
-    for kind, ops in (("string", strings), ("list", lists), ("hash", hashes)):
-        if patterns is not None:
-            ops = ops.where(_could_match(kind, patterns))
-        parts.append(ops.select(F.lit(kind).alias("kind"), "db", "key"))
+def existing_keys(strings: DataFrame, lists: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Distinct ``(kind, db, key)`` written in each collection kind (null values count)."""
+    parts = [ops.select(F.lit(kind).alias("kind"), "db", "key")
+             for kind, ops in (("string", strings), ("list", lists), ("hash", hashes))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
 
 
-def match_patterns(keys: DataFrame, patterns: Sequence[tuple[int, int, str, str]]) -> DataFrame:
+def match_patterns(keys: DataFrame, patterns: DataFrame | Sequence[tuple[int, int, str, str]]) -> DataFrame:
     """(pattern_id, key) for every pattern and distinct key it matches in its own db and kind.
 
-    ``keys`` holds distinct ``(kind, db, key)``; ``patterns`` holds
-    ``(pattern_id, db, kind, glob)``. Each glob becomes a compiled
-    regular expression inside one projection over the keys, so the keys are scanned once
-    per ``PATTERNS_PER_PASS`` patterns and never joined pairwise.
+    ``keys`` holds distinct ``(kind, db, key)``; ``patterns`` holds ``(pattern_id, db, kind, pattern)``.
+    A pattern meets only the keys that start with its literal text: each key is cut to the
+    lengths such texts have in its db and kind, and the cut keys are joined. Only patterns that begin
+    with a wildcard meet every key there.
     """
-    spark = keys.sparkSession
-    if not patterns:
-        return spark.createDataFrame([], "pattern_id bigint, key string")
-    passes = []
-    for start in range(0, len(patterns), PATTERNS_PER_PASS):
-        chunk = patterns[start:start + PATTERNS_PER_PASS]
-        hits = F.array(*[
-            F.when((F.col("db") == F.lit(db)) & (F.col("kind") == F.lit(kind)) & key_matches(F.col("key"), glob),
-                   F.lit(pid).cast("bigint"))
-            for pid, db, kind, glob in chunk])
-        matched = keys.select("key", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("pattern_id"))
-        passes.append(matched.select("pattern_id", "key"))
-    out = passes[0]
-    for p in passes[1:]:
-        out = out.unionByName(p)
-    return out
+    if not isinstance(patterns, DataFrame):
+        patterns = keys.sparkSession.createDataFrame(list(patterns), "pattern_id bigint, db int, kind string, pattern string")
+    globs = patterns.select("pattern_id", "db", "kind", glob_prefix(F.col("pattern")).alias("_start"),
+                            glob_regex(F.col("pattern")).alias("_regex"))
+    lengths = globs.select("db", "kind", F.length("_start").alias("_length")).distinct()
+    cut = (keys.join(lengths, ["db", "kind"]).where(F.length("key") >= F.col("_length"))
+           .select("db", "kind", "key", F.substring("key", F.lit(1), F.col("_length")).alias("_start")))
+    return (cut.join(globs, ["db", "kind", "_start"]).where(F.rlike("key", F.col("_regex")))
+            .select("pattern_id", "key"))
 
 
 # ---- incremental writes to stored collections --------------------------------------------

@@ -14,7 +14,6 @@ from keyed_analytics.operators.collections import (
     existing_keys, hash_store, key_matches, list_store, lookup_strings, match_patterns, materialize_hashes,
     materialize_lists, read_hash_fields, read_list_values, read_strings, string_store,
 )
-from keyed_analytics.operators.ranges import BROADCAST_PARAMETER_ROWS
 from keyed_analytics.operators.sketches import distinct_estimate
 from keyed_analytics.plans.inputs import load
 from keyed_analytics.session import new_run_dir
@@ -153,14 +152,8 @@ SELECT p.pattern_id, k.key FROM key_patterns p JOIN keys k
 
 def key_pattern_filter(spark: SparkSession, folder: str) -> DataFrame:
     """For each pattern of ``key_patterns``, the existing keys it selects in its db and kind."""
-    patterns = _ops(spark, folder, "key_patterns")
-    if patterns.count() > BROADCAST_PARAMETER_ROWS:
-        raise ValueError("pattern table too large to compile into one scan per chunk")
-    rows = [(r["pattern_id"], r["db"], r["kind"], r["pattern"])
-            for r in patterns.select("pattern_id", "db", "kind", "pattern").collect()]
-    keys = existing_keys(_ops(spark, folder, "kv_ops"), _ops(spark, folder, "list_ops"),
-                         _ops(spark, folder, "hash_ops"), rows)
-    return match_patterns(keys, rows)
+    keys = existing_keys(_ops(spark, folder, "kv_ops"), _ops(spark, folder, "list_ops"), _ops(spark, folder, "hash_ops"))
+    return match_patterns(keys, _ops(spark, folder, "key_patterns"))
 
 
 # ---- writing and reading back all three kinds ----------------------------------------------

@@ -32,7 +32,8 @@ from keyed_analytics.plans.inputs import (
 )
 from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.tables import (
-    KeyedTable, create_empty_table, insert_by_position, register_view, scan_table, write_table,
+    KeyedTable, create_empty_table, insert_by_position, insert_into, register_view, scan_table, stored_view,
+    write_table,
 )
 from keyed_analytics.sources.topics import stream_table
 from keyed_analytics.sources.versions import DeltaStore
@@ -113,16 +114,14 @@ INSERT_SELECT_SQL = (f"SELECT salt, data_date, mp_id FROM meter_days "
 
 
 def insert_select(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
-    """Copy the readings' key columns to a stored table, then insert re-salted rows into it
-    with ``INSERT ... SELECT salt_hash(...), data_date, mp_id`` matched by position."""
+    """Copy the readings' key columns to a stored table, then run ``INSERT INTO`` on its view with
+    re-salted rows, matched by position."""
     target = readings_table(new_run_dir(spark, "insert-select") + "/readings")
     write_table(scan_table(spark, readings_source(folder)), target, mode="errorifexists")
     source_view = register_view(_readings(spark, folder), _view_name("source"))
-    register_view(scan_table(spark, target), _view_name("target"))
     fn = register_salt_hash(spark)
-    inserted = spark.sql(f"SELECT {fn}(concat_ws('-', data_date, mp_id), {buckets}), data_date, mp_id "
-                         f"FROM {source_view}")
-    insert_by_position(inserted, target)
+    insert_into(spark, stored_view(spark, target, _view_name("target")),
+                f"SELECT {fn}(concat_ws('-', data_date, mp_id), {buckets}), data_date, mp_id FROM {source_view}", target)
     return scan_table(spark, target)
 
 

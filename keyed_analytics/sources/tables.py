@@ -84,6 +84,35 @@ def create_empty_table(spark: SparkSession, table: KeyedTable) -> None:
     write_table(spark.createDataFrame([], table.schema), table, mode="overwrite")
 
 
+def stored_view(spark: SparkSession, table: KeyedTable, name: str) -> str:
+    """Name the stored table as a view that ``INSERT INTO`` can write to.
+
+    The view has the columns in the order the storage keeps them, a partition column last. Spark
+    learns the partitioning from what is stored, so a partitioned table must not be empty;
+    ``insert_by_position`` fills one that is.
+    """
+    stored = spark.read.format(table.format).options(**table.options).schema(table.schema).load(table.path)
+    if table.partition_column and stored.isEmpty():
+        raise ValueError(f"{table.path} is empty, so its partitioning by {table.partition_column} is not known yet")
+    stored.createTempView(name)
+    return name
+
+
+def insert_into(spark: SparkSession, view: str, query: str, table: KeyedTable) -> None:
+    """Run ``INSERT INTO view`` with the rows of the SQL text ``query``.
+
+    Column ``i`` of the query goes to catalog column ``i`` of ``table`` whatever it is called and
+    wherever the storage keeps it; an int salt widens to bigint. Rows are clustered as in ``write_table``.
+    """
+    names = ", ".join(f"`{c}`" for c in table.columns)
+    cluster, order = "", list(table.keys)
+    if table.partition_column:
+        cluster = f"/*+ REBALANCE(`{table.partition_column}`) */"
+        order = [table.partition_column] + [k for k in order if k != table.partition_column]
+    sort = " SORT BY " + ", ".join(f"`{c}`" for c in order) if order else ""
+    spark.sql(f"INSERT INTO `{view}` BY NAME SELECT {cluster} * FROM ({query}) AS inserted({names}){sort}")
+
+
 def insert_by_position(query_result: DataFrame, table: KeyedTable) -> None:
     """Append a query's result, matching its columns to the catalog by position.
 

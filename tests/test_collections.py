@@ -57,6 +57,14 @@ def test_patterns_are_per_database_and_kind(spark):
     assert got == [(1, "a.b1"), (2, "a.b1")]
 
 
+def test_any_number_of_patterns_without_pairing_all_keys(spark):
+    keys = spark.range(3000).selectExpr("'string' AS kind", "0 AS db", "concat('user:', id) AS key")
+    patterns = spark.range(150_000).selectExpr("id AS pattern_id", "0 AS db", "'string' AS kind", "concat('user:', id, '[!0-4]') AS pattern")
+    matched = match_patterns(keys, patterns)
+    found = {(r["pattern_id"], r["key"]) for r in matched.collect()}
+    assert found == {(i // 10, f"user:{i}") for i in range(10, 3000) if i % 10 > 4}
+
+
 def test_string_store_from_log(spark):
     log = spark.createDataFrame([(0, "k", "v1", 1), (0, "k", "v2", 2), (0, "k", "v2", 2)], STRING_LOG)
     assert _rows(string_store(log), "key", "value") == [("k", "v2")]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyed_analytics.functions.dates import in_text_range, is_valid_day
+from keyed_analytics.functions.patterns import glob_prefix, glob_regex
 from keyed_analytics.functions.salt import key_text, register_salt_hash, salt_of, string_hash
 from keyed_analytics.operators.collections import key_matches, literal_prefix
 
@@ -115,7 +116,7 @@ def glob_brute_force(pattern: str, key: str) -> bool:
                     else:
                         items.append((body[i], body[i]))
                         i += 1
-                hit = any(lo <= key[ki] <= hi for lo, hi in items)
+                hit = any(min(pair) <= key[ki] <= max(pair) for pair in items)
                 return hit != negate and match(k + 1, ki + 1)
         return key[ki] == c and match(pi + 1, ki + 1)
     return match(0, 0)
@@ -123,8 +124,8 @@ def glob_brute_force(pattern: str, key: str) -> bool:
 
 PATTERNS = ["2020*", "2020080[1-7]", "hash_map_1*", "user:?[0-4]", "a.b*", "cfg\\[1\\]", "x\\*y", "*",
             "User:*", "键:*", "[!h]*", "[^h]*", "session:00000000000????", "a]b", "[]a]*", "[a-c-]x", "*a*b*",
-            "cfg\\", "[abc", "\\[*"]
-KEYS = ["20200801", "20200808", "2020", "hash_map_1", "hash_map_10", "user:10", "user:a4", "user:15", "a.b1",
+            "cfg\\", "[abc", "\\[*", "[a-c-e]x", "[a-c--e]*", "[!a-c-e]x", "[-a]x", "[z-a]x", "[", "[]", "[!]", "?\\?", "(a|b)+$.^{x}&"]
+KEYS = ["ax", "dx", "ex", "a?", "\U0001F600x", "(a|b)+$.^{x}&", "^x", "[]", "[!]", "[", "20200801", "20200808", "2020", "hash_map_1", "hash_map_10", "user:10", "user:a4", "user:15", "a.b1",
         "axb1", "A.b1", "cfg[1]", "cfg1", "x*y", "xay", "User:1", "键:配置", "hash", "queue:1", "",
         "session:00000000000abcd", "a]b", "]", "-x", "bx", "a\nb", "line\n", "cfg\\", "[abc", "[x"]
 
@@ -136,6 +137,16 @@ def test_glob_matches_brute_force(spark, pattern):
     assert got == sorted(k for k in KEYS if glob_brute_force(pattern, k))
 
 
+def test_a_column_of_globs_matches_brute_force(spark):
+    pairs = [(p, k) for p in PATTERNS for k in KEYS]
+    df = spark.createDataFrame(pairs, "p string, k string")
+    start, regex = glob_prefix(F.col("p")), glob_regex(F.col("p"))
+    rows = df.select("p", "k", F.startswith("k", start).alias("starts"), F.rlike("k", regex).alias("hit")).collect()
+    for r in rows:
+        assert r["hit"] == glob_brute_force(r["p"], r["k"]), r
+        assert r["starts"] or not r["hit"]
+
+
 def test_literal_prefix():
     assert literal_prefix("hash_map*") == "hash_map"
     assert literal_prefix("cfg\\[1\\]") == "cfg[1]"

@@ -10,7 +10,8 @@ from keyed_analytics.plans import meter_jobs as m
 from keyed_analytics.plans.inputs import READINGS_CATALOG, READINGS_SCHEMA, readings_table
 from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.tables import (
-    KeyedTable, catalog_schema, create_empty_table, insert_by_position, register_view, scan_table, write_table,
+    KeyedTable, catalog_schema, create_empty_table, insert_by_position, insert_into, register_view, scan_table, stored_view,
+    write_table,
 )
 
 
@@ -56,6 +57,20 @@ def test_insert_by_position_ignores_names_and_widens(spark):
         insert_by_position(query.select("a", "b"), table)
 
 
+def test_insert_into_a_view_matches_catalog_order(spark):
+    table = readings_table(new_run_dir(spark, "insert-into"))
+    create_empty_table(spark, table)
+    with pytest.raises(ValueError):
+        stored_view(spark, table, "empty_target_for_test")
+    write_table(spark.sql("SELECT 1L AS salt, 'd' AS data_date, 5L AS mp_id"), table)
+    view = stored_view(spark, table, "target_for_test")
+    assert spark.table(view).columns == ["data_date", "mp_id", "salt"]
+    insert_into(spark, view, "SELECT CAST(7 AS INT) AS mp_id, NULL AS x, 42L AS salt UNION ALL SELECT 7, 'e', 1", table)
+    assert sorted(map(tuple, scan_table(spark, table).collect()), key=str) == [(1, "d", 5), (7, "e", 1), (7, None, 42)]
+    with pytest.raises(Exception):
+        insert_into(spark, view, "SELECT 1, 'd'", table)
+
+
 def test_view_name_cannot_be_replaced(spark):
     df = spark.range(3)
     name = register_view(df, "unique_view_for_test")
