@@ -52,7 +52,7 @@ def union_queries(spark: SparkSession, sqls: Sequence[str], schema: StructType)
     return serial_union([spark.sql(q) for q in sqls], schema, spark)
 
 
-def _maybe_broadcast(params: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(params: DataFrame, max_rows: int = BROADCAST_PARAMETER_ROWS) -> DataFrame:
     """Broadcast a parameter table only after counting it."""
     return F.broadcast(params) if params.count() <= max_rows else params
 
@@ -67,7 +67,7 @@ def rows_per_window(df: DataFrame, windows: DataFrame, salt_col: str = "salt", d
     inverted ranges select nothing.
     """
     w = windows.select(F.col("window_id"), F.col("salt").alias("_w_salt"), "date_from", "date_to")
-    w = _maybe_broadcast(w, max_broadcast_rows)
+    w = broadcast_if_small(w, max_broadcast_rows)
     cond = (df[salt_col] == w["_w_salt"]) & in_text_range(df[date_col], w["date_from"], w["date_to"])
     return df.join(w, cond, "inner").drop("_w_salt", "date_from", "date_to")
 
@@ -83,6 +83,6 @@ def window_row_counts(df: DataFrame, windows: DataFrame, salt_col: str = "salt",
     matched = rows_per_window(df.select(salt_col, date_col), windows, salt_col, date_col, max_broadcast_rows)
     counts = matched.groupBy("window_id").agg(F.count(F.lit(1)).alias("row_count"))
     # At most one count per window, and the window table was counted above.
-    return (windows.select("window_id", "scan_name").join(_maybe_broadcast(counts, max_broadcast_rows), "window_id",
+    return (windows.select("window_id", "scan_name").join(broadcast_if_small(counts, max_broadcast_rows), "window_id",
                                                           "left")
             .select("window_id", "scan_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))

@@ -82,54 +82,3 @@ def entries_to_rows(entries: DataFrame, table: str, schema: StructType, key_colu
         c = key_value if f.name == key_column else F.col(f.name)
         cols.append(c.cast(f.dataType).alias(f.name))
     return pivoted.select(*cols)
-
-
-# ---- JSON payloads ---------------------------------------------------------------------
-
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
-
-
-def _local_time(text: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` text as a timestamp without time zone; null when not a real time."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
-
-    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                                    F.substring(text, 18, 2).cast("decimal(16,6)"))
-    return F.when(text.rlike(LOCAL_TIME_SHAPE), made)
-
-
-def parse_reading_payloads(records: DataFrame, msg_col: str = "msg",
-                           keep: tuple[str, ...] = ("record_seq", "id")) -> tuple[DataFrame, DataFrame]:
-    """Parse JSON payloads into ``(mp_id bigint, kwh double, event_time timestamp_ntz)``.
-
-    A payload is good when it is a JSON object whose ``mp_id`` is an integer, ``kwh`` a
-    number and ``event_time`` a ``yyyy-MM-ddTHH:mm:ss`` text naming a real time; other
-    members are ignored. Returns ``(rows, quarantine)``; the quarantine keeps ``keep``, the
-    payload and a ``reason``: null_msg, empty_msg, not_json_object or bad_fields.
-    """
-    msg = F.col(msg_col)
-    # As the only element of an array, a payload can't have text or another object after it.
-    def parsed(fields: str) -> Column:
-        elements = F.from_json(F.concat(F.lit("["), msg, F.lit("]")), f"array<struct<{fields}>>",
-                               {"allowSingleQuotes": "false"})
-        return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
-
-    typed = parsed("mp_id:bigint,kwh:double,event_time:string")
-    raw = parsed("kwh:string")
-    staged = records.select(*keep, msg_col, typed.alias("_j"), raw["kwh"].alias("_kwh_text"))
-    event_time = _local_time(F.col("_j.event_time"))
-    staged = staged.select(*keep, msg_col, F.col("_j").isNotNull().alias("_object"),
-                           F.col("_j.mp_id").alias("mp_id"),
-                           F.when(F.col("_kwh_text").rlike(JSON_NUMBER), F.col("_j.kwh")).alias("kwh"),
-                           event_time.alias("event_time"))
-    reason = (F.when(msg.isNull(), F.lit("null_msg"))
-              .when(F.trim(msg) == "", F.lit("empty_msg"))
-              .when(~F.col("_object"), F.lit("not_json_object"))
-              .when(F.col("mp_id").isNull() | F.col("kwh").isNull() | F.col("event_time").isNull(),
-                    F.lit("bad_fields")))
-    checked = staged.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select(*keep, "mp_id", "kwh", "event_time")
-    bad = checked.where(F.col("reason").isNotNull()).select(*keep, msg_col, "reason")
-    return good, bad

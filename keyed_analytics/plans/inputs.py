@@ -28,6 +28,10 @@ TOPIC_SCHEMA = _schema(("id", StringType()), ("name", StringType()), ("msg", Str
 
 READING_KEY = ("salt", "data_date", "mp_id")
 
+# Attributes of meters are hashes of this database; their keys are this text and the meter id.
+METER_DB = 2
+METER_KEY = "meter:"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -8,19 +8,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from keyed_analytics.operators.records import entries_to_rows, latest_row_per_key, parse_delimited, rows_to_entries
+from keyed_analytics.operators.records import (
+    KEY_JOIN, entries_to_rows, latest_row_per_key, parse_delimited, rows_to_entries,
+)
 from keyed_analytics.plans.inputs import load
 from keyed_analytics.session import new_run_dir
+from keyed_analytics.sources.hashes import open_hashes, set_fields
 from keyed_analytics.sources.tables import register_view
 
-# The person record: schema, separator, table name and key column.
+# The person record: schema, separator, table name, key column and database.
 PERSON_SCHEMA = StructType([StructField("name", StringType(), True), StructField("age", IntegerType(), True),
                             StructField("city", StringType(), True)])
 SEPARATOR = " "
 TABLE = "person"
 KEY_COLUMN = "name"
+STORE_DB = 3
 
 _GOOD_LINES = """
 WITH parts AS (SELECT line_id, string_split(rtrim(line, ' '), ' ') AS f FROM person_lines)
@@ -41,12 +46,25 @@ def _parsed(spark: SparkSession, folder: str, run: str) -> DataFrame:
     return good
 
 
-def _stored_entries(spark: SparkSession, folder: str, run: str) -> str:
-    """Write the winning row of each name as hash entries; returns the entries' path."""
-    winners = latest_row_per_key(_parsed(spark, folder, run), KEY_COLUMN, "line_id").drop("line_id")
-    path = f"{run}/entries"
-    rows_to_entries(winners, TABLE, KEY_COLUMN).write.mode("errorifexists").parquet(path)
-    return path
+def write_keyed_rows(spark: SparkSession, rows: DataFrame, root: str, table: str = TABLE, key_column: str = KEY_COLUMN,
+                     db: int = STORE_DB) -> None:
+    """Store typed rows, one per key, as hashes ``table:keyvalue`` in the store under ``root``.
+
+    Rows already stored under other keys stay; those under the same keys take the new values.
+    """
+    set_fields(spark, open_hashes(root), rows_to_entries(rows, table, key_column).withColumn("db", F.lit(db)))
+
+
+def stored_entries(spark: SparkSession, root: str, table: str = TABLE, db: int = STORE_DB) -> DataFrame:
+    """The entries ``(key, field, value)`` that the store holds for ``table``."""
+    held = open_hashes(root).read(spark)
+    return held.where((F.col("db") == db) & F.col("key").startswith(table + KEY_JOIN)).select("key", "field", "value")
+
+
+def _store_people(spark: SparkSession, people: DataFrame, run: str) -> DataFrame:
+    """Write the row with the highest line id of each name to a store; returns the stored entries."""
+    write_keyed_rows(spark, latest_row_per_key(people, KEY_COLUMN, "line_id").drop("line_id"), f"{run}/hashes")
+    return stored_entries(spark, f"{run}/hashes")
 
 
 PARSE_DELIMITED_SQL = _GOOD_LINES
@@ -81,7 +99,8 @@ UNION ALL SELECT 'person:' || name, 'city', city FROM w
 
 def keyed_rows_write(spark: SparkSession, folder: str) -> DataFrame:
     """The hash entries stored for the person rows: two per name (age and city)."""
-    return spark.read.parquet(_stored_entries(spark, folder, new_run_dir(spark, "person-entries")))
+    run = new_run_dir(spark, "person-entries")
+    return _store_people(spark, _parsed(spark, folder, run), run)
 
 
 KEYED_ROWS_READ_SQL = f"SELECT name, age, city FROM ({_WINNERS})"
@@ -89,8 +108,8 @@ KEYED_ROWS_READ_SQL = f"SELECT name, age, city FROM ({_WINNERS})"
 
 def keyed_rows_read(spark: SparkSession, folder: str) -> DataFrame:
     """Typed person rows rebuilt from the stored hash entries."""
-    path = _stored_entries(spark, folder, new_run_dir(spark, "person-rows"))
-    return entries_to_rows(spark.read.parquet(path), TABLE, PERSON_SCHEMA, KEY_COLUMN)
+    run = new_run_dir(spark, "person-rows")
+    return entries_to_rows(_store_people(spark, _parsed(spark, folder, run), run), TABLE, PERSON_SCHEMA, KEY_COLUMN)
 
 
 PERSON_RECORDS_JOB_SQL = KEYED_ROWS_READ_SQL
@@ -102,8 +121,6 @@ def person_records_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "person-records")
     parsed = _parsed(spark, folder, run)
     person_list = register_view(parsed, _view("person_list"))
-    winners = latest_row_per_key(spark.table(person_list), KEY_COLUMN, "line_id").drop("line_id")
-    rows_to_entries(winners, TABLE, KEY_COLUMN).write.mode("errorifexists").parquet(f"{run}/entries")
-    typed = entries_to_rows(spark.read.parquet(f"{run}/entries"), TABLE, PERSON_SCHEMA, KEY_COLUMN)
+    typed = entries_to_rows(_store_people(spark, spark.table(person_list), run), TABLE, PERSON_SCHEMA, KEY_COLUMN)
     person = register_view(typed, _view(TABLE))
     return spark.sql(f"SELECT name, age, city FROM {person}")

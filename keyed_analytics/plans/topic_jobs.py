@@ -8,16 +8,21 @@ sink holds. Progress lives in a checkpoint folder per topic and subscription.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyed_analytics.operators.records import parse_reading_payloads
-from keyed_analytics.plans.inputs import TOPIC_SCHEMA, load
+from keyed_analytics.operators.collections import hash_columns, hash_store
+from keyed_analytics.operators.payloads import alarm_of, parse_reading_payloads
+from keyed_analytics.operators.ranges import broadcast_if_small
+from keyed_analytics.plans.inputs import METER_DB, METER_KEY, TOPIC_SCHEMA, load
 from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.topics import append_to_topic, read_topic, stream_table, stream_topic
 from keyed_analytics.streaming.consume import (
     AVAILABLE_NOW, EVERY_SECOND, count_micro_batches, foreach_batch_outputs, read_batch_outputs, stream_to_files,
 )
+from keyed_analytics.streaming.live import Consumer, delivered_store, start_consumer
 from keyed_analytics.streaming.stateful import (
     all_windowed_counts_stream, dedup_stream, distinct_ids_stream, latest_value_stream, running_counts_stream,
     validate_stream,
@@ -105,9 +110,10 @@ def first_field_as_text(records: DataFrame) -> DataFrame:
     return records.select(F.col(records.columns[0]).cast("string").alias("value"))
 
 
-def stream_first_field(spark: SparkSession, folder: str) -> DataFrame:
-    """Each streamed record's first field (its id) as text."""
-    return _consume(spark, first_field_as_text(_stream(spark, folder)), "first-field")
+def stream_first_field(spark: SparkSession, folder: str,
+                       handle: Callable[[DataFrame], DataFrame] = first_field_as_text) -> DataFrame:
+    """Each streamed record as the caller's ``handle`` maps it; by default its first field (the id) as text."""
+    return _consume(spark, handle(_stream(spark, folder)), "first-field")
 
 
 STREAM_SELECT_COLUMN_SQL = "SELECT msg FROM topic_records"
@@ -129,10 +135,11 @@ def stream_batch_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consume_and_count(spark: SparkSession, topic_stream: DataFrame, root: str, subscription: str,
-                      trigger: dict | None = None) -> DataFrame:
-    """Consume a topic through ``subscription``, map records to their first field, and count
+                      trigger: dict | None = None,
+                      handle: Callable[[DataFrame], DataFrame] = first_field_as_text) -> DataFrame:
+    """Consume a topic through ``subscription``, map records with ``handle``, and count
     each micro-batch; a restart of the same subscription continues where it stopped."""
-    return count_micro_batches(first_field_as_text(topic_stream), f"{root}/counts/{subscription}",
+    return count_micro_batches(handle(topic_stream), f"{root}/counts/{subscription}",
                                subscription_checkpoint(root, "topic", subscription), trigger or EVERY_SECOND)
 
 
@@ -255,3 +262,56 @@ def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "arrivals")
     return all_windowed_counts_stream(_stream(spark, folder), "system_time", "shard_id", ARRIVAL_WINDOW, f"{run}/out",
                                       subscription_checkpoint(run, "topic", SUBSCRIPTION))
+
+
+# ---- a consumer that keeps running ---------------------------------------------------------
+
+# The attributes of its meter that an alarm is delivered with.
+METER_ATTRIBUTES = ("fw", "tariff", "phase")
+
+LIVE_ALARM_JOB_SQL = f"""
+WITH alarms AS (
+  SELECT id, record_seq, (msg->>'$.mp_id')::BIGINT AS mp_id, msg->>'$.code' AS code,
+         CASE WHEN json_type(msg, '$.text') = 'VARCHAR' THEN msg->>'$.text' END AS alarm_text
+  FROM topic_records
+  WHERE coalesce(json_valid(msg), false) AND json_type(msg) = 'OBJECT'
+    AND json_type(msg, '$.mp_id') IN ('BIGINT', 'UBIGINT') AND json_type(msg, '$.code') = 'VARCHAR'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_seq) = 1),
+fields AS (
+  SELECT key, field, value FROM hash_ops WHERE db = {METER_DB}
+  QUALIFY row_number() OVER (PARTITION BY key, field ORDER BY seq DESC) = 1)
+SELECT id, mp_id, code, alarm_text,
+       {", ".join(f"(SELECT value FROM fields WHERE key = '{METER_KEY}' || mp_id AND field = '{a}') AS {a}" for a in METER_ATTRIBUTES)}
+FROM alarms
+"""
+
+
+def with_meter_attributes(spark: SparkSession, attributes_path: str, rows: DataFrame) -> DataFrame:
+    """Add the stored attributes of each row's meter (``mp_id``), null where it has none.
+
+    The stored meters are first reduced to those that ``rows`` names, so a small micro-batch doesn't
+    move the whole table.
+    """
+    key = F.concat(F.lit(METER_KEY), F.col("mp_id").cast("string"))
+    named = rows.select(key.alias("key")).distinct()
+    wanted = spark.read.parquet(attributes_path).join(broadcast_if_small(named), "key", "left_semi")
+    return rows.withColumn("key", key).join(wanted, "key", "left").drop("key")
+
+
+def watch_alarms(spark: SparkSession, topic: DataFrame, attributes_path: str, root: str, subscription: str = SUBSCRIPTION) -> Consumer:
+    """Start a consumer that delivers each alarm of the topic once, with its meter's attributes, to ``root/alarms``."""
+    return start_consumer(topic, alarm_of, delivered_store(f"{root}/alarms"), subscription_checkpoint(root, "topic", subscription),
+                          complete=lambda batch: with_meter_attributes(batch.sparkSession, attributes_path, batch))
+
+
+def live_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch a topic for alarms while its later records are still being appended; stop once all have been seen."""
+    run = new_run_dir(spark, "live-alarms")
+    fields = hash_store(load(spark, folder, "hash_ops").where(F.col("db") == METER_DB))
+    hash_columns(fields, METER_DB, METER_ATTRIBUTES).write.parquet(f"{run}/attributes")
+    records = _records(spark, folder)
+    append_to_topic(records.where(_early()), f"{run}/topic")
+    with watch_alarms(spark, stream_topic(spark, f"{run}/topic", TOPIC_SCHEMA), f"{run}/attributes", run) as consumer:
+        append_to_topic(records.where(~_early()), f"{run}/topic")
+        consumer.catch_up()
+    return delivered_store(f"{run}/alarms").read(spark).select("id", "mp_id", "code", "alarm_text", *METER_ATTRIBUTES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyed_analytics.functions.dates import is_valid_day
 from keyed_analytics.functions.patterns import glob_match
 from keyed_analytics.functions.text import strict_int
-from keyed_analytics.operators.records import parse_reading_payloads
+from keyed_analytics.operators.payloads import parse_reading_payloads
 from keyed_analytics.operators.sketches import distinct_estimate
 from keyed_analytics.plans import meter_jobs, topic_jobs
 from keyed_analytics.sources.versions import DeltaStore

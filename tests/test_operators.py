@@ -224,7 +224,7 @@ def test_merge_job_stopped_before_commit_reruns_to_same_table(spark, odd, monkey
 
 def test_batch_operators_run_without_python_rows(spark, odd):
     from keyed_analytics.operators import collections as c
-    from keyed_analytics.operators import quality, records, salting, sketches
+    from keyed_analytics.operators import payloads, quality, records, salting, sketches
     from keyed_analytics.operators.ranges import rows_per_window, window_row_counts
     from keyed_analytics.plans.inputs import TOPIC_SCHEMA
     from keyed_analytics.plans.record_jobs import PERSON_SCHEMA
@@ -242,7 +242,7 @@ def test_batch_operators_run_without_python_rows(spark, odd):
         rows_per_window(readings, windows), window_row_counts(readings, windows), quality.invalid_dates(readings),
         good, records.entries_to_rows(records.rows_to_entries(good.drop("line_id"), "person", "name"), "person",
                                       PERSON_SCHEMA, "name"),
-        records.parse_reading_payloads(topic)[0], c.string_store(kv), c.hash_store(hashes),
+        payloads.parse_reading_payloads(topic)[0], c.string_store(kv), c.hash_store(hashes),
         c.materialize_lists(lists), c.materialize_hashes(hashes),
         c.match_patterns(c.existing_keys(kv, lists, hashes), [(1, 0, "string", "user:*")]),
         sketches.distinct_estimate(changes, "data_date", "mp_id", "n"), sketches.heavy_hitters(changes, "mp_id", 0.01),

@@ -6,6 +6,7 @@ import pytest
 
 from keyed_analytics.operators.records import entries_to_rows, parse_delimited, rows_to_entries
 from keyed_analytics.plans import record_jobs as r
+from keyed_analytics.session import new_run_dir
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -50,3 +51,14 @@ def test_entries_round_trip_keeps_null_fields(spark):
     back = entries_to_rows(entries, "person", r.PERSON_SCHEMA, "name")
     assert sorted(tuple(x) for x in back.collect()) == [("a:b", None, None), ("c", 5, "x")]
     assert back.schema == r.PERSON_SCHEMA
+
+
+def test_writing_again_replaces_only_the_named_rows(spark):
+    # People made up for the test.
+    root = new_run_dir(spark, "keyed-rows")
+    people = lambda *rows: spark.createDataFrame(rows, r.PERSON_SCHEMA)
+    r.write_keyed_rows(spark, people(("Ada", 31, "oslo"), ("Bo", 40, "rome")), root)
+    r.write_keyed_rows(spark, people(("Bo", 41, None), ("Cy", 5, "nice")), root)
+    r.write_keyed_rows(spark, people(("Ada", 1, "x")), root, table="pet")
+    back = entries_to_rows(r.stored_entries(spark, root), "person", r.PERSON_SCHEMA, "name")
+    assert sorted(map(tuple, back.collect())) == [("Ada", 31, "oslo"), ("Bo", 41, None), ("Cy", 5, "nice")]

@@ -25,6 +25,8 @@ CASES = [
     ("stream_kv_latest", t.stream_kv_latest, t.STREAM_KV_LATEST_SQL, ["db", "key", "value"]),
     ("stream_msg_validation", t.stream_msg_validation, t.STREAM_MSG_VALIDATION_SQL,
      ["record_seq", "id", "mp_id", "kwh", "event_time"]),
+    ("live_alarm_job", t.live_alarm_job, t.LIVE_ALARM_JOB_SQL,
+     ["id", "mp_id", "code", "alarm_text", "fw", "tariff", "phase"]),
 ]
 
 
