@@ -37,7 +37,7 @@ from keyed_analytics.sources.tables import (
 )
 from keyed_analytics.sources.topics import stream_table
 from keyed_analytics.sources.versions import DeltaStore
-from keyed_analytics.streaming.stateful import apply_changes_stream
+from keyed_analytics.streaming.stateful import apply_changes_stream, lateness_counts_stream
 
 # Default parameters: 60 salt buckets, the day range [2020-08-06, 2020-08-07), and a range
 # scan over salts 0 and 1.
@@ -367,7 +367,7 @@ def table_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reading_store(root: str) -> DeltaStore:
-    return DeltaStore(root, list(READING_KEY), stored_reading_order())
+    return DeltaStore(root, list(READING_KEY), stored_reading_order(), partition_by="salt")
 
 
 INCREMENTAL_UPSERT_ROUNDS_SQL = TABLE_UPSERT_SQL
@@ -532,6 +532,24 @@ def stream_changes_to_table(spark: SparkSession, folder: str) -> DataFrame:
                                 f"{run}/quarantine")
 
 
+STREAM_LATE_CHANGE_WATERMARK_SQL = """
+WITH c AS (
+  SELECT DISTINCT seq, changed_at, CASE WHEN regexp_full_match(left(data_date, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                                        THEN TRY_CAST(replace(left(data_date, 10), '/', '-') AS DATE) END AS data_day
+  FROM meter_day_changes)
+SELECT data_day, count(*) FILTER (data_day IS NULL OR data_day >= changed_at - INTERVAL 40 DAY) AS change_count,
+       count(*) FILTER (data_day < changed_at - INTERVAL 40 DAY) AS dropped_count
+FROM c GROUP BY data_day
+"""
+
+
+def stream_late_change_watermark(spark: SparkSession, folder: str, most_days_late: int = 40) -> DataFrame:
+    """Streamed changes per data day: those accepted, and those more than ``most_days_late`` days late."""
+    run = new_run_dir(spark, "late-changes")
+    stream = stream_table(spark, folder, "meter_day_changes", CHANGES_SCHEMA)
+    return lateness_counts_stream(stream, most_days_late, f"{run}/out", f"{run}/checkpoint")
+
+
 # ---- reports -------------------------------------------------------------------------------
 
 HOT_METER_REPORT_SQL = """

@@ -13,19 +13,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyed_analytics.functions.salt import key_text, salt_of
 from keyed_analytics.operators.collections import hash_columns, hash_store
 from keyed_analytics.operators.payloads import alarm_of, parse_reading_payloads
 from keyed_analytics.operators.ranges import broadcast_if_small
-from keyed_analytics.plans.inputs import METER_DB, METER_KEY, TOPIC_SCHEMA, load
+from keyed_analytics.plans.duckdb_sql import duckdb_reading_salt
+from keyed_analytics.plans.inputs import METER_DB, METER_KEY, READING_KEY, TOPIC_SCHEMA, load
 from keyed_analytics.session import new_run_dir
 from keyed_analytics.sources.topics import append_to_topic, read_topic, stream_table, stream_topic
+from keyed_analytics.sources.versions import DeltaStore
 from keyed_analytics.streaming.consume import (
     AVAILABLE_NOW, EVERY_SECOND, count_micro_batches, foreach_batch_outputs, read_batch_outputs, stream_to_files,
 )
 from keyed_analytics.streaming.live import Consumer, delivered_store, start_consumer
 from keyed_analytics.streaming.stateful import (
     all_windowed_counts_stream, dedup_stream, distinct_ids_stream, latest_value_stream, running_counts_stream,
-    validate_stream,
+    validate_stream, validated_store_stream,
 )
 
 # The producer's record schema and the arrival time splitting the topic into two batches.
@@ -264,6 +267,45 @@ def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
                                       subscription_checkpoint(run, "topic", SUBSCRIPTION))
 
 
+# ---- a table kept from the topic ----------------------------------------------------------------
+
+TOPIC_READINGS_TO_TABLE_JOB_SQL = f"""
+WITH readings AS (
+  SELECT strftime(event_time, '%Y-%m-%d') AS data_date, t.mp_id, kwh FROM ({STREAM_MSG_VALIDATION_SQL}) t
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_seq) = 1)
+SELECT {duckdb_reading_salt(60)}::BIGINT AS salt, data_date, mp_id, sum(kwh) AS energy_kwh, count(*) AS reading_count
+FROM readings GROUP BY data_date, mp_id
+"""
+
+
+def keep_topic_energy(spark: SparkSession, topic: DataFrame, root: str, subscription: str = SUBSCRIPTION, buckets: int = 60,
+                      trigger: dict | None = None) -> DataFrame:
+    """Consume the topic's new records and bring the daily energy table under ``root`` up to date; returns the table.
+
+    Readings are kept by record id, each with the values of its lowest ``record_seq``. A copy that arrives
+    late but was sent earlier replaces the one counted before, and the sums are taken from what is kept.
+    So they are the same whatever the order, the batches and the restarts. Other records are
+    quarantined with a reason.
+    """
+    readings = delivered_store(f"{root}/readings")
+    validated_store_stream(topic, parse_reading_payloads, readings, f"{root}/quarantine",
+                           subscription_checkpoint(root, "topic", subscription), trigger)
+    table = DeltaStore(f"{root}/energy", list(READING_KEY), [], partition_by="salt")
+    version = readings.last_version(spark)
+    if version is None:
+        return spark.createDataFrame([], "salt bigint, data_date string, mp_id bigint, energy_kwh double, reading_count bigint")
+    if not table.is_committed(spark, version):
+        energy = (readings.read(spark).groupBy(F.date_format("event_time", "yyyy-MM-dd").alias("data_date"), "mp_id")
+                  .agg(F.sum("kwh").alias("energy_kwh"), F.count("*").alias("reading_count")))
+        table.write_base(energy.withColumn("salt", salt_of(key_text("data_date", "mp_id"), buckets).cast("bigint")), version)
+    return table.read(spark).select(*READING_KEY, "energy_kwh", "reading_count")
+
+
+def topic_readings_to_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy per meter from the topic's readings, in a table stored by salt."""
+    return keep_topic_energy(spark, _stream(spark, folder), new_run_dir(spark, "topic-energy"))
+
+
 # ---- a consumer that keeps running ---------------------------------------------------------
 
 # The attributes of its meter that an alarm is delivered with.

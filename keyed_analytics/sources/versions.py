@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,8 @@ class DeltaStore:
     keys: Sequence[str]
     order: Sequence[str | Column]
     fmt: str = "parquet"
+    #: An integer key column, such as a salt, that bases are partitioned and clustered by.
+    partition_by: str | None = None
 
     @property
     def commit_path(self) -> str:
@@ -151,7 +154,12 @@ class DeltaStore:
         if self.is_committed(df.sparkSession, version):
             return
         path = self.data_path(kind, version)
-        df.write.format(self.fmt).save(path)
+        if kind == "base" and self.partition_by:
+            others = [k for k in self.keys if k != self.partition_by]
+            clustered = df.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *others)
+            clustered.write.format(self.fmt).partitionBy(self.partition_by).save(path)
+        else:
+            df.write.format(self.fmt).save(path)
         self._commit(df.sparkSession, version, kind, path)
 
     def write_base(self, df: DataFrame, version: int, reduced: bool = True) -> None:
@@ -180,11 +188,17 @@ class DeltaStore:
             raise ValueError(f"no committed version in {self.root}")
         bases = [i for i, c in enumerate(done) if c[1] == "base"]
         start = bases[-1] if bases else 0
-        paths = [path for _, _, path in done[start:]]
-        rows = spark.read.format(self.fmt).load(paths)
-        if len(paths) == 1 and done[start][1] == "base":
-            return rows
-        return latest_by_key(rows, self.keys, self.order)
+        deltas = [path for _, kind, path in done[start:] if kind != "base"]
+        parts = [spark.read.format(self.fmt).load(deltas)] if deltas else []
+        if bases:
+            base = spark.read.format(self.fmt).load(done[start][2])
+            if self.partition_by:  # stored last, and read as an int
+                base = base.select(self.partition_by, *[c for c in base.columns if c != self.partition_by]) \
+                    .withColumn(self.partition_by, F.col(self.partition_by).cast("bigint"))
+            parts.append(base)
+        if not deltas:
+            return parts[0]
+        return latest_by_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
 
     def compact(self, spark: SparkSession, version: int) -> None:
         """Write the current store as a new base at ``version``."""

@@ -18,9 +18,10 @@ from keyed_analytics.functions.dates import instant_as_wall_clock, wall_clock_as
 from keyed_analytics.operators.merge import (
     READING_KEY, changes_for_merge, null_key, reduce_stored_readings, stored_reading_order,
 )
+from keyed_analytics.operators.readings import day_of
 from keyed_analytics.operators.sketches import LG_K, sketchable
 from keyed_analytics.sources.versions import DeltaStore
-from keyed_analytics.streaming.consume import foreach_batch_outputs, read_batch_outputs, run_stream
+from keyed_analytics.streaming.consume import batch_folder, foreach_batch_outputs, read_batch_outputs, run_stream
 
 VERSION_COL = "_batch_version"
 
@@ -82,7 +83,7 @@ def apply_changes_stream(changes: DataFrame, initial: DataFrame, store_root: str
     its changes, and the highest seq wins whatever the arrival order or batch split.
     """
     spark = changes.sparkSession
-    store = DeltaStore(store_root, list(READING_KEY), stored_reading_order())
+    store = DeltaStore(store_root, list(READING_KEY), stored_reading_order(), partition_by="salt")
     if store.last_version(spark) is None:
         initial.where(null_key(READING_KEY)).withColumn("reason", F.lit("null_key")) \
             .write.mode("overwrite").parquet(quarantine_path)
@@ -178,3 +179,37 @@ def all_windowed_counts_stream(stream: DataFrame, time_col: str, group_col: str,
     counts = read_batch_outputs(stream.sparkSession, f"{out_root}/counts",
                                 f"`{group_col}` {group}, window_start {time}, window_end {time}, record_count bigint")
     return counts.groupBy(group_col, "window_start", "window_end").agg(F.sum("record_count").alias("record_count"))
+
+
+def lateness_counts_stream(changes: DataFrame, most_days_late: int, out_root: str, checkpoint: str,
+                           trigger: dict | None = None) -> DataFrame:
+    """Changes per data day, accepted and dropped: ``(data_day, change_count, dropped_count)``.
+
+    A change is dropped if its day began more than ``most_days_late`` days before its own
+    ``changed_at``, so neither other changes nor the order of files decide. Dropped changes are
+    written whole to ``out_root/dropped``. Copies of a change (equal ``seq``) count once, also
+    across batches; changes without a real day are never dropped.
+    """
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        dated = batch.withColumn("data_day", day_of(F.col("data_date")))
+        limit = F.timestamp_add("DAY", F.lit(-most_days_late), F.col("changed_at"))
+        late = F.coalesce(F.col("data_day").cast("timestamp_ntz") < limit, F.lit(False))
+        return {"accepted": dated.where(~late).select("seq", "data_day").distinct(), "dropped": dated.where(late)}
+
+    foreach_batch_outputs(changes, outputs, out_root, checkpoint, trigger)
+    spark = changes.sparkSession
+    accepted, dropped = (read_batch_outputs(spark, f"{out_root}/{name}", "seq bigint, data_day date").withColumn("_dropped", F.lit(flag))
+                         for name, flag in (("accepted", 0), ("dropped", 1)))
+    once = accepted.unionByName(dropped).distinct()
+    return once.groupBy("data_day").agg(F.sum(1 - F.col("_dropped")).alias("change_count"), F.sum("_dropped").alias("dropped_count"))
+
+
+def validated_store_stream(stream: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]], store: DeltaStore,
+                           quarantine: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Commit each batch's good rows to a keyed store and write its rejects to ``quarantine``, one folder per batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good, bad = split(batch)
+        bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+        commit_batch(store, good, batch_id + 1)
+
+    run_stream(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)

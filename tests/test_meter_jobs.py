@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from keyed_analytics.plans import meter_jobs as m
+from keyed_analytics.plans.inputs import CHANGES_SCHEMA
+from keyed_analytics.session import new_run_dir
+from keyed_analytics.sources.topics import append_to_topic, stream_topic
+from keyed_analytics.streaming.stateful import lateness_counts_stream
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -48,6 +52,8 @@ CASES = [
      ["salt", "data_date", "mp_id", "energy_kwh", "seq"]),
     ("salt_bucket_balance", m.salt_bucket_balance, m.SALT_BUCKET_BALANCE_SQL,
      ["salt", "row_count", "share", "skew_ratio"]),
+    ("stream_late_change_watermark", m.stream_late_change_watermark, m.STREAM_LATE_CHANGE_WATERMARK_SQL,
+     ["data_day", "change_count", "dropped_count"]),
     ("late_change_report", m.late_change_report, m.LATE_CHANGE_REPORT_SQL,
      ["source", "delay_bucket", "change_count", "max_delay_days"]),
 ]
@@ -63,3 +69,14 @@ def test_job_matches_duckdb_on_odd_rows(spark, odd, name, job, sql, columns):
 @pytest.mark.parametrize("name,job,sql,columns", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_duckdb_at_scale(spark, medium, name, job, sql, columns):
     assert_same_rows(job(spark, medium), medium, sql)
+
+
+def test_lateness_does_not_depend_on_files_or_restarts(spark, odd):
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{odd}/meter_day_changes.parquet")
+    root = new_run_dir(spark, "lateness-test")
+    for part in range(3):  # copies of one change arrive in different runs
+        append_to_topic(changes.where(f"seq % 3 = {part} OR seq % 10 = 0").repartition(2), f"{root}/feed")
+        counts = lateness_counts_stream(stream_topic(spark, f"{root}/feed", CHANGES_SCHEMA, max_files_per_trigger=1), 40, f"{root}/out", f"{root}/s")
+    assert_same_rows(counts, odd, m.STREAM_LATE_CHANGE_WATERMARK_SQL)
+    dropped = spark.read.parquet(f"{root}/out/dropped/*")
+    assert dropped.select("seq").distinct().count() == counts.agg({"dropped_count": "sum"}).first()[0]

@@ -25,6 +25,8 @@ CASES = [
     ("stream_kv_latest", t.stream_kv_latest, t.STREAM_KV_LATEST_SQL, ["db", "key", "value"]),
     ("stream_msg_validation", t.stream_msg_validation, t.STREAM_MSG_VALIDATION_SQL,
      ["record_seq", "id", "mp_id", "kwh", "event_time"]),
+    ("topic_readings_to_table_job", t.topic_readings_to_table_job, t.TOPIC_READINGS_TO_TABLE_JOB_SQL,
+     ["salt", "data_date", "mp_id", "energy_kwh", "reading_count"]),
     ("live_alarm_job", t.live_alarm_job, t.LIVE_ALARM_JOB_SQL,
      ["id", "mp_id", "code", "alarm_text", "fw", "tariff", "phase"]),
 ]
@@ -74,3 +76,19 @@ def test_distinct_ids_estimate_within_bounds(spark, medium):
     assert set(got) == {s for s, _ in exact}
     for shard, n in exact:
         assert got[shard] == n if n <= 100 else abs(got[shard] - n) <= 0.05 * n
+
+
+def test_daily_energy_is_corrected_by_earlier_copies_in_any_batches(spark):
+    # Readings made up for the test: copies of a record with other values, in every order of arrival.
+    reading = lambda kwh, day, mp_id=1: f'{{"mp_id":{mp_id},"kwh":{kwh},"event_time":"2020-08-{day:02d}T10:00:00"}}'
+    sent = [("a", reading(5, 1), 10), ("a", reading(2, 2), 3), ("b", reading(1, 1), 4), ("b", reading(1, 1), 9), ("c", "broken", 5), ("c", reading(7, 1), 6)]
+    for runs in ([[0, 1, 2, 3, 4, 5]], [[5, 4, 0], [3, 1, 2]]):
+        root = new_run_dir(spark, "topic-energy-test")
+        for run in runs:
+            append_to_topic(spark.createDataFrame([(sent[i][0], None, sent[i][1], "0", sent[i][2], None) for i in run], TOPIC_SCHEMA), f"{root}/topic")
+            table = t.keep_topic_energy(spark, stream_topic(spark, f"{root}/topic", TOPIC_SCHEMA), root)
+        again = t.keep_topic_energy(spark, stream_topic(spark, f"{root}/topic", TOPIC_SCHEMA), root)
+        expected = [("2020-08-01", 1, 8.0, 2), ("2020-08-02", 1, 2.0, 1)]
+        for rows in (table, again):
+            assert sorted(tuple(r)[1:] for r in rows.collect()) == expected
+        assert [r["reason"] for r in spark.read.parquet(f"{root}/quarantine/*").collect()] == ["not_json_object"]
