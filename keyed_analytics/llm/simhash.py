@@ -135,9 +135,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, most_bits: int = MO
     """``id_col``, ``fingerprint`` (a signed long) and ``component_id`` of each row of ``docs``.
 
     Documents whose fingerprints differ in at most ``most_bits`` bits are linked;
-    ``component_id`` is the smallest id that links reach, the document's own included. Null and
-    empty texts share the fingerprint 0 and are linked like others. Rows with equal ids are
-    treated as documents of their own with one id.
+    ``component_id`` is the smallest id that links reach, the document's own included; null if
+    none of them has an id. Null and empty texts share the fingerprint 0 and are linked like
+    others. Rows with equal or null ids are documents of their own.
     """
     prepare_session(docs.sparkSession)
 
@@ -146,9 +146,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, most_bits: int = MO
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
     rows = docs.select(F.col(id_col).alias("_id"), simhash(F.col(text_col)).alias("print")).checkpoint()
-    prints = rows.groupBy("print").agg(F.min("_id").cast("long").alias("id")).checkpoint()
-    groups = connected_components(link_fingerprints(prints, most_bits))
-    found = (prints.join(groups, prints["id"] == groups["node"], "left")
-             .select(F.col("print").alias("_print"), F.coalesce("component", "id").alias("component_id")))
+    prints = rows.groupBy("print").agg(F.min("_id").alias("_first")).checkpoint()
+    # Fingerprints are linked, not ids, so that ids can be missing or repeated.
+    groups = connected_components(link_fingerprints(prints.select("print", F.col("print").alias("id")), most_bits))
+    found = (prints.join(groups, prints["print"] == groups["node"], "left")
+             .select("print", "_first", F.coalesce("component", "print").alias("_group")))
+    smallest = found.groupBy("_group").agg(F.min("_first").alias("component_id"))
+    found = found.join(smallest, "_group").select(F.col("print").alias("_print"), "component_id")
     return (rows.join(found, rows["print"] == found["_print"])
             .select(F.col("_id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyed_analytics.llm.joins import sized
 from keyed_analytics.llm.text import mixed, prepare_session, window_hashes, word_hashes
 
 ANCHOR = 8
@@ -52,14 +53,14 @@ def _index_blocks(window: int):
         for batch in batches:
             docs, anchors, starts, sizes, windows, held = [], [], [], [], [], 0
             texts = batch.column("_text").cast(pa.binary())
-            ids = batch.column("_id").to_numpy()
-            for row in np.argsort(ids, kind="stable"):
+            ids = np.column_stack([batch.column("_id").to_numpy(), batch.column("_tie").to_numpy()])
+            for row in np.lexsort((ids[:, 1], ids[:, 0])):
                 doc, text = ids[row], texts[int(row)]
                 words = (text.as_py() or b"").split()
                 if len(words) < window:
                     continue
                 anchor, first, keys = reference_blocks(words, window)
-                docs.append(np.full(len(first), doc, np.int64))
+                docs.append(np.tile(doc, (len(first), 1)))
                 anchors.append(anchor)
                 starts.append(first)
                 sizes.append(np.diff(np.append(first, len(keys))))
@@ -75,7 +76,9 @@ def _index_blocks(window: int):
         doc, anchor, start, size, key = map(np.concatenate, (docs, anchors, starts, sizes, windows))
         head = np.cumsum(size) - size
         at = np.repeat(start - head, size) + np.arange(len(key))
-        of = np.repeat(doc, size)
+        # Blocks of one document lie together, in order of documents.
+        of = np.repeat(np.cumsum(np.append(False, (doc[1:] != doc[:-1]).any(axis=1))), size)
+        doc, tie = np.ascontiguousarray(doc.T)
         _, first, which = np.unique(key, return_index=True, return_inverse=True)
         repeated = np.add.reduceat((of[first[which]] != of) | (at[first[which]] != at), head, dtype=np.int64)
         known = repeated == size
@@ -85,28 +88,29 @@ def _index_blocks(window: int):
         marks = key[np.repeat(~known, size)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :MARK]
         data = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(marks.tobytes())])
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.where(known, spread, anchor).view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
+            [pa.array(np.where(known, spread, anchor).view(np.int64)), pa.array(doc), pa.array(tie), pa.array(start.astype(np.int32)),
              pa.array(np.where(known, size, np.where(repeated > 0, PARTLY, 0)).astype(np.int32)), data],
-            names=["anchor", "doc", "start", "known", "marks"])
+            names=["anchor", "doc", "tie", "start", "known", "marks"])
 
     return index
 
 
 def _find_factors(batches):
-    """Windows that occur earlier, from blocks sorted by anchor, document and place, as runs (``doc``, ``start``, ``n``).
+    """Windows that occur earlier, from blocks sorted by anchor, document and place, as runs (``doc``, ``tie``, ``start``, ``n``).
 
-    Blocks that are known to repeat an earlier one pass as they are. Of the last anchor in a batch the different windows seen so far are kept, with their first place.
+    Blocks that are known to repeat an earlier one pass as they are. Of the last anchor in a batch
+    the different windows seen so far are kept, with their first place.
     """
-    kept_anchor, kept = None, np.empty((0, 3), np.int64)  # window, document and start
+    kept_anchor, kept = None, np.empty((0, 4), np.int64)  # window, document, its tie and start
     for batch in batches:
-        anchor, doc = batch.column("anchor").to_numpy(), batch.column("doc").to_numpy()
+        anchor, doc, tie = (batch.column(name).to_numpy() for name in ("anchor", "doc", "tie"))
         start, marks = batch.column("start").to_numpy().astype(np.int64), batch.column("marks")
         known = batch.column("known").to_numpy()
         there = known > 0
         if there.any():
-            yield pa.RecordBatch.from_arrays([pa.array(doc[there]), pa.array(start[there].astype(np.int32)),
-                                              pa.array(known[there])], names=["doc", "start", "n"])
-            anchor, doc, start, marks = anchor[~there], doc[~there], start[~there], marks.filter(pa.array(~there))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[there]), pa.array(tie[there]), pa.array(start[there].astype(np.int32)),
+                                              pa.array(known[there])], names=["doc", "tie", "start", "n"])
+            anchor, doc, tie, start, marks = anchor[~there], doc[~there], tie[~there], start[~there], marks.filter(pa.array(~there))
             known = known[~there]
         if not len(anchor):
             continue
@@ -126,34 +130,44 @@ def _find_factors(batches):
         key = (wide.view("<u8")[:, 0] * np.uint64(0x9E3779B97F4A7C15)
                ^ anchor[row].view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)).view(np.int64)
         all_keys = np.concatenate([kept[:, 0], key])
-        all_docs, all_at = np.concatenate([kept[:, 1], doc[row]]), np.concatenate([kept[:, 2], at])
+        places = np.column_stack([doc[row], tie[row], at])
+        all_places = np.concatenate([kept[:, 1:], places])
         _, first, which = np.unique(all_keys, return_index=True, return_inverse=True)
-        origin = first[which[len(kept):]]
-        earlier = (all_docs[origin] != doc[row]) | (all_at[origin] != at)
+        earlier = (all_places[first[which[len(kept):]]] != places).any(axis=1)
         if anchor[-1] != kept_anchor:
             first = first[first >= len(kept)]
             first = first[anchor[row[first - len(kept)]] == anchor[-1]]
-        kept_anchor, kept = anchor[-1], np.column_stack([all_keys[first], all_docs[first], all_at[first]])
+        kept_anchor, kept = anchor[-1], np.column_stack([all_keys[first], all_places[first]])
         hits = np.flatnonzero(earlier)
         if len(hits):
             begins = np.append(True, (np.diff(hits) != 1) | (np.diff(row[hits]) != 0))
             lengths = np.diff(np.append(np.flatnonzero(begins), len(hits)))
             heads = hits[begins]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[row[heads]]), pa.array(at[heads].astype(np.int32)),
-                                              pa.array(lengths.astype(np.int32))], names=["doc", "start", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[row[heads]]), pa.array(tie[row[heads]]), pa.array(at[heads].astype(np.int32)),
+                                              pa.array(lengths.astype(np.int32))], names=["doc", "tie", "start", "n"])
 
 
-def repeated_windows(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Runs of ``n`` windows from word ``start`` of ``doc`` whose words also start earlier.
+def told_apart(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``_id``, ``_tie`` and ``_text`` of each row: ids in order, null last, and a hash of the text where several rows have one id."""
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2 ** 63 - 1)).alias("_id"), F.col(id_col).alias("_given"),
+                       F.col(text_col).alias("_text"))
+    shared = rows.groupBy("_id").count().where("count > 1").select("_id", F.lit(True).alias("_shared")).checkpoint()
+    tie = F.when(F.col("_shared"), F.xxhash64("_text")).otherwise(F.lit(0).cast("long"))
+    return rows.join(sized(shared), "_id", "left").select("_id", tie.alias("_tie"), "_given", "_text")
 
-    Earlier is a smaller id, or an earlier word of the same document.
+
+def repeated_windows(rows: DataFrame, window: int = 20) -> DataFrame:
+    """Runs of ``n`` windows from word ``start`` of a document (``doc``, ``tie``) whose words also start earlier.
+
+    ``rows`` are those of ``told_apart``. Earlier is a document before it in their order, or an
+    earlier word of the same document.
     """
     if window < ANCHOR:
         raise ValueError(f"a window has at least {ANCHOR} words")
-    blocks = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-              .mapInArrow(_index_blocks(window), "anchor long, doc long, start int, known int, marks binary"))
-    return (blocks.repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
-            .mapInArrow(_find_factors, "doc long, start int, n int"))
+    blocks = (rows.select("_id", "_tie", "_text")
+              .mapInArrow(_index_blocks(window), "anchor long, doc long, tie long, start int, known int, marks binary"))
+    return (blocks.repartition("anchor").sortWithinPartitions("anchor", "doc", "tie", "start")
+            .mapInArrow(_find_factors, "doc long, tie long, start int, n int"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,10 +175,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
 
     Every word in a window of ``window`` words that also starts earlier is removed; the rest is
     joined by single spaces. The first occurrence stays. Null and empty texts have no words.
-    Rows with equal ids count as one document: they are no copies of each other.
+    Documents are ordered by id, null last, and different texts under one id by a hash. Rows that
+    are equal in id and text are one document: none is a copy of the other.
     """
     prepare_session(docs.sparkSession)
-    factors = (repeated_windows(docs, window, id_col, text_col).groupBy("doc")
+    rows = told_apart(docs, id_col, text_col)
+    factors = (repeated_windows(rows, window).groupBy("doc", "tie")
                .agg(F.collect_list("start").alias("_starts"), F.collect_list("n").alias("_counts")))
 
     @F.pandas_udf("struct<n_words:long,n_removed:long,kept_text:string>")
@@ -181,7 +197,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
             found.append((total, total - len(words), b" ".join(words).decode("utf-8")))
         return pd.DataFrame(found, columns=["n_words", "n_removed", "kept_text"])
 
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    return (rows.join(factors, F.col("_id") == F.col("doc"), "left")
-            .select(F.col("_id").alias(id_col), cut("_text", "_starts", "_counts").alias("_cut"))
+    return (rows.join(factors, (F.col("_id") == F.col("doc")) & (F.col("_tie") == F.col("tie")), "left")
+            .select(F.col("_given").alias(id_col), cut("_text", "_starts", "_counts").alias("_cut"))
             .select(id_col, "_cut.*"))

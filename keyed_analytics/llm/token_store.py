@@ -39,6 +39,8 @@ CACHED_WORDS = 500_000
 READ_BYTES = 1 << 24
 # Letters that are one character in every normal form and have a simple lower case, then marks other than apostrophes.
 PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
+#: Stands for a null id inside a store; documents without an id come first.
+NO_ID = -2 ** 63
 PROBE = "The naïve Straße, a café IS über."
 
 
@@ -188,13 +190,17 @@ def _part(rows: int):
     return F.pmod(F.xxhash64("id", "copy"), F.lit(rows)).cast("int")
 
 
+def _stored_id(id_col: str):
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id")
+
+
 def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 1, path: str | None = None,
                  id_col: str = "doc_id", text_col: str = "text") -> TokenStore:
     """Encode every whole text and write a store to ``path`` (by default a new folder of the work folder).
 
     ``tokenizer_path`` is read on the driver; by default it is ``word_bpe_49k.json`` in the folder
     that the environment variable TOKENIZER_DIR names. Null and empty texts have only the end
-    id. Rows with equal ids are kept as copies 0, 1, ... in order of their text.
+    id. Rows with equal ids, or without one, are kept as copies 0, 1, ... in order of their text.
 
     Tasks write payload files under names of their own, and only files of tasks that end well
     are named in ``entries``. A task that is lost and repeated leaves at most a file that nothing refers to.
@@ -232,7 +238,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int
         if out:
             out.close()
 
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    (docs.select(_stored_id(id_col), F.col(text_col).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id", "text")
      .mapInArrow(encode, "id long, copy int, shard int, file string, at long, n_tokens long")
      .write.parquet(f"{path}/entries"))
@@ -251,11 +257,11 @@ def write_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int
 def read_tokens(spark: SparkSession, store: TokenStore, keys: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The stored documents that ``keys`` names: ``id_col``, ``copy``, ``shard``, ``start``, ``n_tokens`` and ``ids``.
 
-    A key that ``keys`` has several times returns copies 0, 1, ... of the document. ``start`` counts
+    A key that ``keys`` has several times, null included, returns copies 0, 1, ... of the document. ``start`` counts
     the ids of all documents before it, ``ids`` are little-endian unsigned 32-bit integers. Keys
     that aren't stored return nothing.
     """
-    wanted = (keys.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.count("*").cast("int").alias("_n"))
+    wanted = (keys.groupBy(_stored_id(id_col)).agg(F.count("*").cast("int").alias("_n"))
               .select("id", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("copy"))
               .withColumn("part", _part(store.index_rows)))
     index = spark.read.parquet(f"{store.path}/index")
@@ -284,4 +290,4 @@ def read_tokens(spark: SparkSession, store: TokenStore, keys: DataFrame, id_col:
     return (places.join(F.broadcast(files), "shard").repartitionByRange("shard", "at").sortWithinPartitions("shard", "at")
             .select("id", "copy", "shard", "start", "n_tokens", "file", "at")
             .mapInPandas(read, f"id long, copy int, shard int, start long, n_tokens long, ids binary")
-            .withColumnRenamed("id", id_col))
+            .withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", id_col))
