@@ -27,6 +27,8 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
          "week weeks month months year years cent cents dollar dollars euro euros percent degree degrees watt watts volt "
          "volts meter meters metre metres kilometer kilometers kilometre kilometres").split()
 UNIT = rf"({SLOT}number\x20)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}\p{{N}}])"
+#: Words between the places where documents are searched.
+STRIDE = 4
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\x01]+"
 
 
@@ -43,8 +45,8 @@ def template_words(text: Column) -> Column:
 
 
 def in_both_forms(rows: DataFrame) -> DataFrame:
-    """The words of texts (``key``, ``_text``) as ``_raw`` and ``_template``, without texts that have none."""
-    return (rows.select("key", raw_words(F.col("_text")).alias("_raw"), template_words(F.col("_text")).alias("_template"))
+    """Texts (``_text``) as words, ``_raw`` and ``_template``, without texts that have none."""
+    return (rows.select(*[c for c in rows.columns if c != "_text"], raw_words(F.col("_text")).alias("_raw"), template_words(F.col("_text")).alias("_template"))
             .where(F.size("_raw") > 0))
 
 
@@ -107,27 +109,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     whose values are consistent. Windows of mostly placeholders have no template, so the share
     is also taken among the others alone, and the larger one counts. An item shorter than
     ``window`` words is one window. Null texts, and texts without words, match nothing. Rows
-    with equal ids are reported as one document or item.
+    that are equal in id and text are reported once; items with equal ids are one item.
 
-    The benchmark is indexed at every word, so documents are searched at every fourth word
-    (closer if an item is very short): any equal stretch of ``window`` + 3 words is still hit.
-    Documents with a hit are then compared at every word.
+    Documents are searched for parts of windows first, at every fourth word. A part is so much shorter
+    than a window that each window has one that starts at such a word, so no matching window is
+    missed, wherever it is and whatever other items there are. Documents with a hit are then compared
+    at every word. Different texts under one id, or without one, are told apart.
     """
     work_root(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("_text"))
+    texts = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     items = benchmark.select(F.col(item_col).alias("key"), F.col(item_text_col).alias("_text"))
     asked = slotted_windows(items, window).withColumnRenamed("key", "item").checkpoint()
     totals = asked.groupBy("item").agg(F.countDistinct("part").alias("_parts"),
                                        F.countDistinct(F.when(F.col("general"), F.col("window"))).alias("_general"))
     size = F.size("_raw")
     short = sorted(r[0] for r in in_both_forms(items).where(size < window).select(size).distinct().collect())
-    fewest = totals.agg(F.min(F.least("_parts", F.expr("nullif(_general, 0)")))).first()[0] or 1
-    stride = max(1, min(4, int(fewest * least_share)))
-    known = sized(asked.select("window").distinct().checkpoint())
-    searched = F.concat(window_hashes(window, stride), *map(window_hashes, short))
-    hits = (in_both_forms(texts).select("key", F.explode(searched).alias("window"))
-            .join(known, "window", "left_semi").select("key").distinct().checkpoint())
-    matches = (slotted_windows(texts.join(sized(hits), "key", "left_semi"), window, short)
+    part = max(1, window - STRIDE + 1)
+    known = in_both_forms(items).select(F.explode(F.concat(window_hashes(part), *map(window_hashes, short))).alias("window")).distinct().checkpoint()
+    searched = F.concat(window_hashes(part, window - part + 1), *map(window_hashes, short))
+    hits = (in_both_forms(texts).select("key", "_id", F.explode(searched).alias("window"))
+            .join(sized(known), "window", "left_semi").select("key", "_id").distinct().checkpoint())
+    matches = (slotted_windows(texts.join(sized(hits.select("key")), "key", "left_semi"), window, short)
                .select(F.col("key").alias("doc"), "at", "window", F.col("slots").alias("values"))
                .join(sized(asked.withColumnRenamed("at", "_item_at")), "window")
                .select("doc", "item", "window", "part", "general", "slots", "values", (F.col("at") - F.col("_item_at")).alias("shift"))
@@ -138,5 +140,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     return (counted.groupBy("doc", "item").agg(F.countDistinct("part").alias("matched"),
                                                F.countDistinct(F.when(F.col("general"), F.col("window"))).alias("_matched_general"),
                                                F.coalesce(F.max("reworded"), F.lit(False)).alias("reworded"))
-            .join(totals, "item").where(share >= least_share)
-            .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched", share.alias("share"), "reworded"))
+            .join(totals, "item").where(share >= least_share).join(sized(hits.withColumnRenamed("key", "doc")), "doc")
+            .select(F.col("_id").alias(id_col), F.col("item").alias(item_col), "matched", share.alias("share"), "reworded"))
