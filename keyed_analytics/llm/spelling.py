@@ -1,24 +1,22 @@
-"""What a word costs to spell: an interpolated modified Kneser-Ney model of characters.
+"""Characters as symbols, and what a character costs after the three before it.
 
-The model predicts each character from the three before it. Characters fall into a fixed
-alphabet of 48 symbols, so it never holds more than 48^4 probabilities, whatever the size of the
-corpus, and each task can look them up locally. It gives the word model of ``perplexity`` a
-probability for words that no trusted text contains.
+Characters fall into a fixed alphabet of 48 symbols, so a model of four characters never holds more
+than 48^4 probabilities, whatever the size of the corpus, and each task can look them up
+locally. It is the base of the model of longer n-grams in ``perplexity``, whose size grows with the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyed_analytics.llm.text import prepare_session, words_of
-
 ORDER = 4
 SYMBOLS = 48
-#: Closes each word, so that its cost doesn't depend on the word before it.
-GAP = b"\n" * (ORDER - 1)
+#: Bytes of a text that are turned into codes at once.
+PIECE = 1 << 20
 
 
 def _symbol_table() -> np.ndarray:
@@ -37,35 +35,20 @@ def _symbol_table() -> np.ndarray:
 TABLE = _symbol_table()
 
 
-def gram_codes(words: list[bytes]) -> np.ndarray:
-    """The code of the n-gram that ends at each byte of the words and the gaps after them."""
-    s = TABLE[np.frombuffer(GAP + b"".join(part for word in words for part in (word, GAP)), np.uint8)]
-    code = np.zeros(len(s) - ORDER + 1, np.int32)
-    for j in range(ORDER):
-        code = code * SYMBOLS + s[j:j + len(code)]
-    return code
-
-
-def spelled_bits(words: list[bytes], cost: np.ndarray) -> np.ndarray:
-    """What spelling each of ``words`` costs; there must be one at least."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + len(GAP)
-    return np.add.reduceat(cost[gram_codes(words)], np.cumsum(sizes) - sizes, dtype=float)
+def gram_codes(text: str | None, order: int) -> Iterator[np.ndarray]:
+    """The n-gram that ends at each byte of a text and at its end, as numbers to the base ``SYMBOLS``, a piece at a time.
 
-
-def count_grams(texts: DataFrame, text_col: str) -> DataFrame:
-    """How often each n-gram (``gram``) occurs in the words of all texts (``n``)."""
-    def count(batches):
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for batch in batches:
-            for text in batch["_text"]:
-                if len(words := words_of(text)):
-                    codes, n = np.unique(gram_codes(words), return_counts=True)
-                    total[codes] += n
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen.astype(np.int32), "n": total[seen]})
-
-    return (texts.select(F.col(text_col).alias("_text")).mapInPandas(count, "gram int, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    Line feeds stand before the text and close it; a null or empty text has no n-grams.
+    """
+    if not text:
+        return
+    data = b"\n" * (order - 1) + text.encode("utf-8") + b"\n"
+    for start in range(0, len(data) - order + 1, PIECE):
+        symbols = TABLE[np.frombuffer(data, np.uint8, min(PIECE + order - 1, len(data) - start), start)].astype(np.int64)
+        code = np.zeros(len(symbols) - order + 1, np.int64)
+        for j in range(order):
+            code = code * SYMBOLS + symbols[j:j + len(code)]
+        yield code
 
 
 def with_discounts(tallies: DataFrame) -> DataFrame:
@@ -105,14 +88,13 @@ def kneser_ney_shares(counts: DataFrame) -> DataFrame:
                     (F.col("left") / F.col("total")).alias("rest")))
 
 
-def fit_spelling(texts: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The bits that each n-gram's last symbol costs after the others, learnt from all words of ``texts``.
+def symbol_chances(counts: DataFrame) -> np.ndarray:
+    """The chance of each n-gram's last symbol after the others, from counts ``n`` of each ``gram``.
 
-    Without any, all symbols cost the same. The table that comes back to the driver has at most
+    Without any, all symbols are equally likely. The table that comes back to the driver has at most
     48^4 rows.
     """
-    prepare_session(texts.sparkSession)
-    shares = kneser_ney_shares(count_grams(texts, text_col).checkpoint()).toArrow().to_pandas()
+    shares = kneser_ney_shares(counts).toArrow().to_pandas()
     chance = np.full(SYMBOLS, 1 / SYMBOLS)
     for level in range(1, ORDER + 1):
         rows = shares[shares["level"] == level]
@@ -121,4 +103,4 @@ def fit_spelling(texts: DataFrame, text_col: str = "text") -> np.ndarray:
         rest[rows["context"]] = rows["rest"]
         # The shorter n-gram drops the first symbol, so the lower table repeats for each first symbol.
         chance = share + np.repeat(rest, SYMBOLS) * np.tile(chance, len(share) // len(chance))
-    return -np.log2(np.maximum(chance, 1e-12)).astype(np.float32)
+    return np.maximum(chance, 1e-12).astype(np.float32)
