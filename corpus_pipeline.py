@@ -19,15 +19,15 @@ from keyed_analytics.llm.token_store import read_tokens, write_tokens
 from keyed_analytics.plans.inputs import load
 from keyed_analytics.session import new_run_dir
 
-#: Stands for a null id in the token files.
-NO_ID = -2 ** 63
-
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose perplexity is unusual for good text of their language."""
-    judged = judge_quality(docs.select("doc_id", "lang", "text"), load(spark, folder, "labels").where("quality = 1"))
-    rejected = judged.where(~F.col("kept")).select("doc_id").distinct().checkpoint()
-    return docs.join(sized(rejected), "doc_id", "left_anti")
+    """Drop documents whose perplexity is unusual for good text of their language. Rows are judged by themselves, whatever their ids."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    labelled = load(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().checkpoint()
+    trusted = keyed.select("doc_id", "_row").join(sized(labelled), "doc_id", "left_semi")
+    judged = judge_quality(keyed.select("_row", "lang", "text"), trusted, id_col="_row")
+    rejected = judged.where(~F.col("kept")).select("_row").distinct().checkpoint()
+    return keyed.join(sized(rejected), "_row", "left_anti").select(*docs.columns)
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -68,9 +68,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the mix as token files; returns the place, length and checksum of each document read back from them."""
-    stored = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    return read_tokens(spark, write_tokens(stored), stored.select("doc_id")).select(
-        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "copy", "shard", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_tokens(spark, write_tokens(docs), docs.select("doc_id")).select(
+        "doc_id", "copy", "shard", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 STAGES = [
