@@ -35,8 +35,9 @@ from keyed_analytics.session import new_run_dir
 LONG = 7
 #: Parts of a bit in which costs are stored, so that sums don't depend on their order.
 STEPS = 1024
-#: Characters after which the n-grams of a task are merged.
-MERGE_AFTER = 1 << 22
+#: Characters after which the n-grams of a task are merged, and documents whose costs are added up at once.
+MERGE_AFTER = 1 << 21
+ROWS_AT_ONCE = 200
 #: One in so many trusted documents sets the thresholds instead of teaching the model.
 HELD_OUT = 5
 #: Bytes of usual cost that each text starts with, so that a few rare words don't condemn a short one.
@@ -182,10 +183,9 @@ def text_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
         for batch in batches:
             group = batch["_group"].to_numpy()
-            bounds = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
+            bounds = np.unique([*range(0, len(group), ROWS_AT_ONCE), *(np.flatnonzero(np.diff(group)) + 1), len(group)])
             for start, end in zip(bounds, bounds[1:]):
-                if end > start:
-                    yield int(group[start]), batch.iloc[start:end]
+                yield int(group[start]), batch.iloc[start:end]
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group, parts in groupby(runs(batches), lambda run: run[0]):
