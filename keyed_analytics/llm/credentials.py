@@ -4,7 +4,11 @@ Patterns find tokens of known shape. A password has none, so every value that fo
 credential word is rated by how many guesses it would take. Dynamic programming finds the
 cheapest way to write the value as dictionary words, dates, repeated units, keyboard walks
 and single brute-force characters. ``password: changeme`` is cheap and ignored;
-``password: Tr0ub4dor&3`` is dear and reported.
+``password: k3j9x2qa`` is dear and reported.
+
+The dictionary comes from the corpus itself: the more documents use a word, the fewer guesses it
+takes. Ordinary words such as in ``auth: understanding`` are therefore cheap in any language that the
+corpus holds.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,7 +37,7 @@ CONTEXT = re.compile(
     r"""(?:passphrase|password|passwd|pass|pwd|secret|token|api[_-]?key|access_key|private_key|credentials?|auth)"""
     r"""["'\]]{0,2}[\x20\t]*(?::=|=>|[:=])[\x20\t]*["'`]?([^\s"'`,;<>]+)""", re.IGNORECASE | re.ASCII)
 
-# Words common in passwords and placeholders, most common first; the position is the number of guesses.
+# Words common in passwords and placeholders, most common first. They stand before the words of the corpus.
 PASSWORD_WORDS = (
     "password pass admin welcome login letmein secret token user test guest root master hello dragon monkey "
     "shadow sunshine princess football baseball superman batman summer winter spring autumn monday friday "
@@ -42,6 +47,8 @@ PASSWORD_WORDS = (
     "company office home work phone apple google orange banana cookie ginger pepper purple silver golden "
     "flower tiger eagle falcon hunter ranger soccer hockey michael jordan daniel thomas robert"
 ).split()
+#: Length of the longest dictionary word, and the number of words that are taken from a corpus.
+LONGEST_WORD, CORPUS_WORDS = 16, 10_000
 PLAIN = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 LOOKALIKES = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ@4301$57!", "abcdefghijklmnopqrstuvwxyzaaeolssti")
 DATES = [(re.compile(p), math.log2(n)) for p, n in (
@@ -53,6 +60,27 @@ NEIGHBOURS = {pair for row in WALKS for a, b in zip(row, row[1:]) for pair in ((
 LONGEST_UNIT = 8
 
 
+def word_ranks(words: Iterable[str] = ()) -> dict[str, int]:
+    """The number of guesses of each dictionary word: common password words, then ``words`` in their order."""
+    return {word: rank for rank, word in enumerate(dict.fromkeys([*PASSWORD_WORDS, *words]), 1)}
+
+
+PASSWORD_RANKS = word_ranks()
+
+
+def common_words(docs: DataFrame, text_col: str = "text", most: int = CORPUS_WORDS) -> list[str]:
+    """The words that most documents use, most common first and ties by spelling; all documents are counted.
+
+    Words have 4 to 16 letters a-z, in either case, and stand in two documents or more. Values in credential
+    context don't count, so a password that was copied many times doesn't become a word. At most ``most``
+    words come back to the driver.
+    """
+    prose = F.lower(F.regexp_replace(text_col, f"(?i){CONTEXT.pattern}", " "))
+    letters = F.regexp_extract_all(prose, F.lit(rf"(?<![\p{{L}}\p{{N}}])[a-z]{{4,{LONGEST_WORD}}}(?![\p{{L}}\p{{N}}])"), F.lit(0))
+    counted = docs.select(F.explode(F.array_distinct(letters)).alias("word")).groupBy("word").count().where("count > 1")
+    return [r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
+
+
 def _runs(follows: list[bool]):
     """(first, last) of each longest stretch of true values."""
     start = None
@@ -64,14 +92,13 @@ def _runs(follows: list[bool]):
             start = None
 
 
-def _segments(value: str, char_bits: float, ranks: dict[str, int]) -> dict[int, list[tuple[int, float]]]:
+def _segments(value: str, char_bits: float, ranks: Mapping[str, int]) -> dict[int, list[tuple[int, float]]]:
     """Every cheap segment of ``value``, as (start, bits) by its end."""
     found = defaultdict(list)
-    lengths = sorted({len(w) for w in ranks})
     for spelled, extra in ((value.translate(PLAIN), 0.0), (value.translate(LOOKALIKES), 2.0)):
         for i in range(len(value)):
-            for n in lengths:
-                if i + n <= len(value) and (rank := ranks.get(spelled[i:i + n])):
+            for n in range(2, min(LONGEST_WORD, len(value) - i) + 1):
+                if rank := ranks.get(spelled[i:i + n]):
                     capitals = 0.0 if value[i:i + n].islower() else 1.0
                     found[i + n].append((i, math.log2(rank + 1) + capitals + extra))
     for pattern, bits in DATES:
@@ -89,7 +116,7 @@ def _segments(value: str, char_bits: float, ranks: dict[str, int]) -> dict[int,
     return found
 
 
-def guess_bits(value: str, words: tuple[str, ...] | list[str] = PASSWORD_WORDS) -> float:
+def guess_bits(value: str, ranks: Mapping[str, int] = PASSWORD_RANKS) -> float:
     """Base-2 logarithm of the guesses that the cheapest segmentation of ``value`` needs.
 
     Linear in the length of the value: repeats and walks count as the longest run at each
@@ -98,14 +125,15 @@ def guess_bits(value: str, words: tuple[str, ...] | list[str] = PASSWORD_WORDS)
     classes = ((re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[0-9]"), 10),
                (re.compile("[^A-Za-z0-9]"), 33))
     char_bits = math.log2(max(2, sum(n for p, n in classes if p.search(value))))
-    cheap = _segments(value, char_bits, {w: i for i, w in enumerate(words, 1)})
+    cheap = _segments(value, char_bits, ranks)
     best = [0.0]
     for end in range(1, len(value) + 1):
         best.append(min([best[end - 1] + char_bits, *(best[start] + bits for start, bits in cheap.get(end, ()))]))
     return best[-1]
 
 
-def secret_spans(text: str | None, least_bits: float, words=PASSWORD_WORDS) -> list[tuple[str, int, int, float | None]]:
+def secret_spans(text: str | None, least_bits: float,
+                 ranks: Mapping[str, int] = PASSWORD_RANKS) -> list[tuple[str, int, int, float | None]]:
     """(kind, start, end, bits) of each secret, by start and kind; positions are code points, the end is exclusive."""
     if not text:
         return []
@@ -116,25 +144,28 @@ def secret_spans(text: str | None, least_bits: float, words=PASSWORD_WORDS) -> l
     if any(w in low for w in CONTEXT_WORDS) or "passwd" in low:
         found += [("assign", m.start(), m.end(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         for m in CONTEXT.finditer(text):
-            if (bits := guess_bits(m[1], words)) >= least_bits:
+            if (bits := guess_bits(m[1], ranks)) >= least_bits:
                 found.append(("guess", m.start(1), m.end(1), bits))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets", least_bits: float = 45.0,
-                 words: tuple[str, ...] | list[str] = PASSWORD_WORDS) -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets", least_bits: float = 36.0,
+                 words: Iterable[str] | None = None) -> DataFrame:
     """Add ``out_col``: the secrets of each text as an array of (kind, start, end, bits).
 
     ``assign``, ``access`` and ``hex`` spans come from patterns. ``guess`` spans are values in
     credential context whose cheapest segmentation takes ``least_bits`` or more; ``bits`` is
-    null for the other kinds. Null and empty texts have no secrets. Repeated rows are treated
+    null for the other kinds. Eight random small letters take 37.6 bits, two ordinary words at most 27.
+    ``words`` are dictionary words, most common first; without them, those of ``docs`` are counted
+    first, which reads the texts once more. Null and empty texts have no secrets. Repeated rows are treated
     alike, and other columns pass through; one named ``out_col`` is replaced.
     """
     prepare_session(docs.sparkSession)
+    ranks = word_ranks(common_words(docs, text_col) if words is None else words)
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,bits:double>>")
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end", "bits"), s)) for s in secret_spans(t, least_bits, words)]
+        return pd.Series([[dict(zip(("kind", "start", "end", "bits"), s)) for s in secret_spans(t, least_bits, ranks)]
                           for t in texts], dtype=object)
 
     return docs.withColumn(out_col, scan(F.col(text_col)))
