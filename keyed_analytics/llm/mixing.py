@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source gets a share of the corpus by its weight. A source that is asked for 2.4 times
-its size gives two whole copies of every document and a sample of 40% of its words. The
-sample takes documents in order of random odds divided by inclusion odds until the words are
+its size gives two whole copies of every document and a sample of 40% of its words. Longer
+documents are likelier to be in the sample, and those whose chance reaches 1 are taken whole as well.
+The sample takes the others in order of random odds divided by inclusion odds until the words are
 reached, so its size is fixed and reruns agree. Everything is built-in DataFrame functions.
 """
 
@@ -47,13 +48,39 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_copies: in
             .select("source", "source_size", "target"))
 
 
+def sampling_plan(classes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Whole copies and the chance of one more, for the documents of each source and size class.
+
+    ``classes`` has the words (``class_words``) of each ``source`` and ``size_class``. Within a source, chances
+    are in proportion to the size class and add up to the words that whole copies leave open. A class
+    whose chance would exceed 1 is taken whole, and the smaller ones share the rest. Each number of
+    classes taken whole gives a factor for the others; the largest factor is the right one. ``_wanted`` are
+    the words left for the sample.
+    """
+    times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    # Rounding must not turn a limit of whole copies into one copy less and a sample of everything.
+    whole = F.floor(times + 1e-9)
+    larger_first = Window.partitionBy("source").orderBy(F.desc("size_class"))
+    before, after = larger_first.rowsBetween(Window.unboundedPreceding, -1), larger_first.rowsBetween(0, Window.unboundedFollowing)
+    source = Window.partitionBy("source")
+    left = F.col("_open") - F.coalesce(F.sum("class_words").over(before), F.lit(0))
+    certain = F.col("_chance") >= 1
+    return (classes.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
+            .withColumn("_open", F.greatest(times - whole, F.lit(0.0)) * F.col("source_size"))
+            .withColumn("_factor", F.try_divide(left, F.sum(F.col("class_words") * F.col("size_class")).over(after)))
+            .withColumn("_chance", F.coalesce(F.max("_factor").over(source), F.lit(0.0)) * F.col("size_class"))
+            .withColumn("_wanted", F.col("_open") - F.sum(F.when(certain, F.col("class_words")).otherwise(0)).over(source))
+            .select("source", "size_class", "source_size", "target", "_wanted", (whole + certain.cast("int")).alias("_whole"),
+                    F.when(certain, 0.0).otherwise(F.col("_chance")).alias("_part")))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most_copies: int = 3,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7) -> DataFrame:
     """How many copies of each document the mix takes.
 
     Returns one row for each row of ``docs``: ``id_col``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (words) and ``copies``. Null and empty texts have size 0 and are
-    taken as whole copies only. A null source is a source of its own. Rows with equal ids have
+    taken as whole copies only. A document's chance in the sample grows with the binary digits of its size. A null source is a source of its own. Rows with equal ids have
     equal ranks; they are taken in order of their size.
 
     A source of any size is sampled without sorting it: its words are summed by rank step, and
@@ -61,18 +88,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     """
     work_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
-                       word_count(F.col(text_col)).alias("size")).checkpoint()
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
-    times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    # Rounding must not turn a limit of whole copies into one copy less and a sample of everything.
-    whole = F.floor(times + 1e-9)
-    plan = (targets.withColumn("_whole", whole).withColumn("_part", F.greatest(times - whole, F.lit(0.0)))
-            .withColumn("_wanted", F.col("_part") * F.col("source_size")).checkpoint())
+                       word_count(F.col(text_col)).alias("size"))
+    rows = rows.withColumn("size_class", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0)).checkpoint()
+    classes = rows.groupBy("source", "size_class").agg(F.sum("size").alias("class_words")).checkpoint()
+    targets = source_targets(classes.groupBy("source").agg(F.sum("class_words").alias("source_size")), weights, most_copies)
+    plan = sampling_plan(classes, targets).checkpoint()
 
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_id"), 11) + 0.5) / float(1 << 53)
     odds = (drawn / (1 - drawn)) / (F.col("_part") / (1 - F.col("_part")))
-    same_source = rows["source"].eqNullSafe(plan["source"])
-    ranked = (rows.join(plan, same_source).drop(plan["source"])
+    same_class = rows["source"].eqNullSafe(plan["source"]) & (rows["size_class"] == plan["size_class"])
+    ranked = (rows.join(plan, same_class).drop(plan["source"], plan["size_class"])
               .withColumn("_rank", F.when(F.col("_part") > 0, odds))
               .withColumn("_step", F.floor(F.col("_rank") / (1 + F.col("_rank")) * RANK_STEPS)))
 
