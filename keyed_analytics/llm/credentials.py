@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyed_analytics.llm.text import prepare_session
@@ -72,13 +72,15 @@ def common_words(docs: DataFrame, text_col: str = "text", most: int = CORPUS_WOR
     """The words that most documents use, most common first and ties by spelling; all documents are counted.
 
     Words have 4 to 16 letters a-z, in either case, and stand in two documents or more. Values in credential
-    context don't count, so a password that was copied many times doesn't become a word. At most ``most``
-    words come back to the driver.
+    context don't count, so a password that was copied many times doesn't become a word. The words are
+    ranked in 32 groups first, so the driver gets at most 32 times ``most`` of them, whatever the corpus.
     """
     prose = F.lower(F.regexp_replace(text_col, f"(?i){CONTEXT.pattern}", " "))
     letters = F.regexp_extract_all(prose, F.lit(rf"(?<![\p{{L}}\p{{N}}])[a-z]{{4,{LONGEST_WORD}}}(?![\p{{L}}\p{{N}}])"), F.lit(0))
     counted = docs.select(F.explode(F.array_distinct(letters)).alias("word")).groupBy("word").count().where("count > 1")
-    return [r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
+    in_group = Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(32))).orderBy(F.desc("count"), "word")
+    leading = counted.withColumn("_place", F.row_number().over(in_group)).where(F.col("_place") <= most)
+    return [r["word"] for r in leading.orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
 def _runs(follows: list[bool]):
