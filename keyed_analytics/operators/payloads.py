@@ -103,3 +103,15 @@ def alarm_of(record: Column) -> Column:
         integer_member(m["mp_id"]).alias("mp_id"), text_member(m["code"]).alias("code"), text_member(m["text"]).alias("alarm_text")))
     found = F.filter(fields, lambda a: a["mp_id"].isNotNull() & a["code"].isNotNull())
     return F.get(found, F.lit(0))
+
+
+def meter_message_of(record: Column) -> Column:
+    """``(mp_id, event_time, code, kwh)`` of a record whose ``msg`` names a meter and a real time; null for others.
+
+    ``code`` is null unless it is a text, and ``kwh`` unless it is a number.
+    """
+    members = json_members(record["msg"], ("mp_id", "event_time", "code", "kwh"))
+    fields = F.transform(F.array(members), lambda m: F.struct(
+        integer_member(m["mp_id"]).alias("mp_id"), local_time(text_member(m["event_time"])).alias("event_time"),
+        text_member(m["code"]).alias("code"), number_member(m["kwh"]).alias("kwh")))
+    return F.get(F.filter(fields, lambda f: f["mp_id"].isNotNull() & f["event_time"].isNotNull()), F.lit(0))

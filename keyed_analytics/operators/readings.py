@@ -110,3 +110,71 @@ def reading_revisions(changes: DataFrame, most_at_once: int = CHANGES_AT_ONCE) -
     return (with_ranges(revised.withColumns({"_number": F.row_number().over(in_range), "_next": F.lead("seq").over(in_range)}), counts)
             .select(*key, (F.col("_number") + F.coalesce("_earlier", F.lit(0))).cast("bigint").alias("revision"), "energy_kwh", "seq",
                     "changed_at", "source", F.coalesce("_next", "_later").alias("next_seq")))
+
+
+def plausibility(readings: DataFrame, days: int = 28, most_times: float = 100.0) -> DataFrame:
+    """Compare each reading with the median of its meter's readings on the ``days`` calendar days before it.
+
+    Adds ``baseline_kwh`` (null without earlier readings) and ``verdict``: ``negative``, ``too high`` above
+    ``most_times`` a positive baseline, or ``plausible``. Expects one row per meter and day; rows
+    without a reading are left out. Implausible readings stay in later baselines, where a median
+    hardly notices them.
+    """
+    before = Window.partitionBy("mp_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    earlier, n = F.col("_earlier"), F.size("_earlier")
+    # The two middle values; they are the same one if the number is odd.
+    median = (F.get(earlier, F.floor((n - 1) / 2).cast("int")) + F.get(earlier, F.floor(n / 2).cast("int"))) / 2
+    kwh, baseline = F.col("energy_kwh"), F.col("baseline_kwh")
+    return (readings.where("energy_kwh IS NOT NULL")
+            .withColumn("_earlier", F.sort_array(F.collect_list("energy_kwh").over(before)))
+            .select("mp_id", "day", "energy_kwh", F.when(n > 0, median).alias("baseline_kwh"))
+            .withColumn("verdict", F.when(kwh < 0, "negative").when((baseline > 0) & (kwh > most_times * baseline), "too high")
+                        .otherwise("plausible")))
+
+
+def corrected_bills(changes: DataFrame, billing_day: int = 5) -> DataFrame:
+    """Monthly bills that changes made after billing have altered.
+
+    ``changes`` has ``mp_id``, ``day``, ``energy_kwh``, ``seq`` and ``changed_at``. A month is billed when
+    ``billing_day`` of the next month begins, with each day's latest change (by ``seq``) until then.
+    Returns the energy billed, the energy due by all changes, and the number of days that differ. Null
+    equals null and NaN equals NaN. Changes are reduced to one row per meter and day before anything
+    else, partly before the shuffle, so a meter with very many changes doesn't fill one task.
+    """
+    billed_at = F.date_add(F.add_months(F.trunc("day", "month"), 1), billing_day - 1).cast("timestamp_ntz")
+    in_time = F.when(F.col("changed_at") < billed_at, F.col("seq"))
+    by_day = changes.groupBy("mp_id", "day").agg(F.max_by("energy_kwh", in_time).alias("billed"), F.max_by("energy_kwh", "seq").alias("current"))
+    return (by_day.groupBy("mp_id", F.date_format("day", "yyyy-MM").alias("month"))
+            .agg(F.sum("billed").alias("billed_kwh"), F.sum("current").alias("current_kwh"),
+                 F.count_if(~F.col("billed").eqNullSafe(F.col("current"))).alias("days_changed"))
+            .where("days_changed > 0"))
+
+
+def with_readings_around(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add each event's last reading of its meter at or before ``event_time``, and the first one after it.
+
+    ``readings`` has ``mp_id``, ``event_time`` and ``kwh``, once for each meter and time. Adds ``before_time``,
+    ``before_kwh``, ``after_time`` and ``after_kwh``, null where there is no such reading. A meter's days are
+    searched separately. Only their first and last readings are passed on to other days, so a meter
+    with very many readings is spread over tasks.
+    """
+    day, reading = F.to_date("event_time").alias("_day"), F.struct(F.col("event_time").alias("time"), "kwh")
+    both = (events.select("*", day, F.lit(None).cast("struct<time:timestamp_ntz,kwh:double>").alias("_reading"), F.lit(True).alias("_event"))
+            .unionByName(readings.select("mp_id", "event_time", day, reading.alias("_reading"), F.lit(False).alias("_event")),
+                         allowMissingColumns=True))
+    of_day = Window.partitionBy("mp_id", "_day").orderBy("event_time", "_event")  # a reading at the time of an event comes first
+    of_meter = Window.partitionBy("mp_id").orderBy("_day")  # one row for each day
+
+    def last_until(column: str, window, end: int):
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, end))
+
+    def first_after(column: str, window):
+        return F.first(column, ignorenulls=True).over(window.rowsBetween(1, Window.unboundedFollowing))
+
+    taken_at = F.col("_reading.time")
+    days = (both.groupBy("mp_id", "_day").agg(F.min_by("_reading", taken_at).alias("_first"), F.max_by("_reading", taken_at).alias("_last"))
+            .select("mp_id", "_day", last_until("_last", of_meter, -1).alias("_day_before"), first_after("_first", of_meter).alias("_day_after")))
+    found = (both.withColumns({"_before": last_until("_reading", of_day, 0), "_after": first_after("_reading", of_day)})
+             .where("_event").join(days, ["mp_id", "_day"])
+             .withColumns({"_before": F.coalesce("_before", "_day_before"), "_after": F.coalesce("_after", "_day_after")}))
+    return found.select(*events.columns, *[F.col(f"_{side}.{part}").alias(f"{side}_{part}") for side in ("before", "after") for part in ("time", "kwh")])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyed_analytics.operators.collections import hash_columns, hash_store
 from keyed_analytics.operators.readings import (
-    daily_readings, filled_series, newest_readings, reading_revisions, unmatched_readings,
+    corrected_bills, daily_readings, day_of, filled_series, newest_readings, plausibility, reading_revisions, unmatched_readings,
 )
 from keyed_analytics.plans.inputs import CHANGES_SCHEMA, METER_DB, METER_KEY, READINGS_SCHEMA, load
 from keyed_analytics.session import new_run_dir
@@ -19,9 +19,9 @@ from keyed_analytics.sources.hashes import open_hashes, set_fields
 
 # One reading per meter and day, as ``daily_readings`` settles it.
 _DASHED = "CASE WHEN regexp_full_match(left(data_date, 10), '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN replace(left(data_date, 10), '/', '-') ELSE left(data_date, 10) END"
+_DAY = f"CASE WHEN regexp_full_match({_DASHED}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({_DASHED} AS DATE) END"
 DAILY_SQL = f"""
-SELECT mp_id, day, energy_kwh FROM (
-  SELECT *, CASE WHEN regexp_full_match({_DASHED}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({_DASHED} AS DATE) END AS day FROM meter_days)
+SELECT mp_id, day, energy_kwh FROM (SELECT *, {_DAY} AS day FROM meter_days)
 WHERE day IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY mp_id, day ORDER BY updated_at DESC NULLS LAST, energy_kwh DESC NULLS LAST) = 1
 """
@@ -134,3 +134,46 @@ def meter_cache_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "meter-cache")
     open_hashes(f"{run}/hashes").write_base(hash_store(load(spark, folder, "hash_ops"), keep_seq=True), 1)
     return refresh_meter_cache(spark, _daily(spark, folder, run), f"{run}/hashes")
+
+
+READING_PLAUSIBILITY_JOB_SQL = f"""
+WITH numbers AS (SELECT * REPLACE (CASE WHEN NOT isnan(energy_kwh) THEN energy_kwh END AS energy_kwh) FROM meter_days),
+compared AS (SELECT *, median(energy_kwh) OVER (PARTITION BY mp_id ORDER BY day
+                                                RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS baseline_kwh
+             FROM ({DAILY_SQL.replace('FROM meter_days', 'FROM numbers')}) WHERE energy_kwh IS NOT NULL)
+SELECT mp_id, day, energy_kwh, baseline_kwh,
+       CASE WHEN energy_kwh < 0 THEN 'negative' WHEN baseline_kwh > 0 AND energy_kwh > 100 * baseline_kwh THEN 'too high' ELSE 'plausible' END AS verdict
+FROM compared
+"""
+
+
+def reading_plausibility_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily reading beside the median of its meter's four weeks before, so that implausible values are caught before billing.
+
+    Rows without a real date are stored apart. NaN counts as no reading.
+    """
+    rows = load(spark, folder, "meter_days", READINGS_SCHEMA)
+    daily_readings(rows)[1].write.parquet(f"{new_run_dir(spark, 'plausibility')}/quarantine")
+    numbers = rows.withColumn("energy_kwh", F.nanvl("energy_kwh", F.lit(None).cast("double")))
+    return plausibility(daily_readings(numbers)[0])
+
+
+BILL_CORRECTION_JOB_SQL = f"""
+WITH dated AS (SELECT *, {_DAY} AS day FROM meter_day_changes),
+days AS (SELECT mp_id, day, (arg_max({{'kwh': energy_kwh}}, seq)).kwh AS due,
+                (arg_max({{'kwh': energy_kwh}}, seq) FILTER (WHERE changed_at < date_trunc('month', day) + INTERVAL 1 MONTH + INTERVAL 4 DAYS)).kwh AS billed
+         FROM dated WHERE day IS NOT NULL GROUP BY mp_id, day)
+SELECT mp_id, strftime(day, '%Y-%m') AS month, sum(billed) AS billed_kwh, sum(due) AS current_kwh,
+       count(*) FILTER (WHERE billed IS DISTINCT FROM due) AS days_changed
+FROM days GROUP BY 1, 2 HAVING days_changed > 0
+"""
+
+
+def bill_correction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly bills that late or corrected readings have changed since billing, with the energy billed and the energy due.
+
+    Changes without a real date are stored apart.
+    """
+    dated = load(spark, folder, "meter_day_changes", CHANGES_SCHEMA).withColumn("day", day_of(F.col("data_date")))
+    dated.where("day IS NULL").drop("day").write.parquet(f"{new_run_dir(spark, 'bill-correction')}/quarantine")
+    return corrected_bills(dated.where("day IS NOT NULL"))

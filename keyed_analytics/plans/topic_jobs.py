@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from keyed_analytics.functions.salt import key_text, salt_of
 from keyed_analytics.operators.collections import hash_columns, hash_store
-from keyed_analytics.operators.payloads import alarm_of, parse_reading_payloads
+from keyed_analytics.operators.payloads import alarm_of, handled, meter_message_of, parse_reading_payloads
 from keyed_analytics.operators.ranges import broadcast_if_small
+from keyed_analytics.operators.readings import with_readings_around
 from keyed_analytics.plans.duckdb_sql import duckdb_reading_salt
 from keyed_analytics.plans.inputs import METER_DB, METER_KEY, READING_KEY, TOPIC_SCHEMA, load
 from keyed_analytics.session import new_run_dir
@@ -357,3 +358,40 @@ def live_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
         append_to_topic(records.where(~_early()), f"{run}/topic")
         consumer.catch_up()
     return delivered_store(f"{run}/alarms").read(spark).select("id", "mp_id", "code", "alarm_text", *METER_ATTRIBUTES)
+
+
+ALARM_READING_CONTEXT_JOB_SQL = """
+WITH messages AS (
+  SELECT id, record_seq, (msg->>'$.mp_id')::BIGINT AS mp_id, try_strptime(msg->>'$.event_time', '%Y-%m-%dT%H:%M:%S') AS event_time,
+         CASE WHEN json_type(msg, '$.code') = 'VARCHAR' THEN msg->>'$.code' END AS code,
+         CASE WHEN json_type(msg, '$.kwh') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (msg->>'$.kwh')::DOUBLE END AS kwh
+  FROM topic_records
+  WHERE coalesce(json_valid(msg), false) AND json_type(msg) = 'OBJECT' AND json_type(msg, '$.mp_id') IN ('BIGINT', 'UBIGINT')
+    AND json_type(msg, '$.event_time') = 'VARCHAR'
+    AND regexp_full_match(msg->>'$.event_time', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(msg->>'$.event_time', '%Y-%m-%dT%H:%M:%S') IS NOT NULL),
+alarms AS (SELECT * FROM messages WHERE code IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_seq) = 1),
+once AS (SELECT * FROM messages WHERE kwh IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_seq) = 1),
+readings AS (SELECT mp_id, event_time, kwh FROM once QUALIFY row_number() OVER (PARTITION BY mp_id, event_time ORDER BY record_seq) = 1)
+SELECT a.id, a.mp_id, a.code, a.event_time, b.event_time AS before_time, b.kwh AS before_kwh, f.event_time AS after_time, f.kwh AS after_kwh
+FROM alarms a ASOF LEFT JOIN readings b ON a.mp_id = b.mp_id AND a.event_time >= b.event_time
+ASOF LEFT JOIN readings f ON a.mp_id = f.mp_id AND a.event_time < f.event_time
+"""
+
+
+def alarm_reading_context_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alarm of the topic with its meter's last reading before it and the first one after, to tell real faults from false alarms.
+
+    Redelivered records count once, as they first arrived.
+    """
+    messages = (handled(_records(spark, folder).select("id", "msg", "record_seq"), meter_message_of, "m")
+                .where("m IS NOT NULL").select("id", "record_seq", "m.*"))
+
+    def first_of_each(rows: DataFrame, *keys: str) -> DataFrame:
+        others = [c for c in rows.columns if c not in keys]
+        return rows.groupBy(*keys).agg(F.min_by(F.struct(*others), "record_seq").alias("_r")).select(*keys, "_r.*")
+
+    alarms = first_of_each(messages.where("code IS NOT NULL").drop("kwh"), "id").select("id", "mp_id", "code", "event_time")
+    readings = first_of_each(messages.where("kwh IS NOT NULL").drop("code"), "id").drop("id")
+    return with_readings_around(alarms, first_of_each(readings, "mp_id", "event_time").drop("record_seq")).select(
+        "id", "mp_id", "code", "event_time", "before_time", "before_kwh", "after_time", "after_kwh")

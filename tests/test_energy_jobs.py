@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyed_analytics.operators.merge import upsert_readings
-from keyed_analytics.operators.readings import day_of, filled_series, reading_revisions, unmatched_readings
+from keyed_analytics.operators.readings import (
+    corrected_bills, day_of, filled_series, plausibility, reading_revisions, unmatched_readings, with_readings_around,
+)
 from keyed_analytics.plans import energy_jobs as e
 from keyed_analytics.plans.inputs import CHANGES_SCHEMA, READINGS_SCHEMA
 from keyed_analytics.session import new_run_dir
@@ -24,6 +27,8 @@ CASES = [
     ("reading_revision_history", e.reading_revision_history, e.READING_REVISION_HISTORY_SQL,
      ["salt", "data_date", "mp_id", "revision", "energy_kwh", "seq", "changed_at", "source", "next_seq"]),
     ("meter_cache_refresh_job", e.meter_cache_refresh_job, e.METER_CACHE_REFRESH_JOB_SQL, ["mp_id", "last_seen", "last_kwh", "fw", "tariff", "phase"]),
+    ("reading_plausibility_job", e.reading_plausibility_job, e.READING_PLAUSIBILITY_JOB_SQL, ["mp_id", "day", "energy_kwh", "baseline_kwh", "verdict"]),
+    ("bill_correction_job", e.bill_correction_job, e.BILL_CORRECTION_JOB_SQL, ["mp_id", "month", "billed_kwh", "current_kwh", "days_changed"]),
 ]
 T0 = dt.datetime(2020, 8, 1)
 NAN = float("nan")
@@ -104,3 +109,48 @@ def test_refreshing_the_cache_again_changes_nothing(spark):
     assert normalized(store.read(spark).collect()) == held and store.last_version(spark) == version
     assert sorted(map(tuple, once)) == [(1, "2020-08-01", 0.1, "v1", None, None), (2, "2020-08-01", -1e-9, None, None, None)]
     assert {("meter:7", "x"), ("meter:1", "other")} <= {(r["key"], r["value"]) for r in store.read(spark).collect()}
+
+
+def test_baselines_span_calendar_days(spark):
+    rng = random.Random(4)
+    day = lambda n: T0.date() + dt.timedelta(days=n)
+    known = {n: rng.choice([-3.0, 0.0, 1.0, 2.0, 5000.0]) for n in rng.sample(range(200), 90)}
+    rows = [(1, day(n), kwh) for n, kwh in known.items()] + [(1, day(300), None), (2, day(0), 9e9)]
+    found = {(r["mp_id"], r["day"]): (r["baseline_kwh"], r["verdict"]) for r in
+             plausibility(spark.createDataFrame(rows, "mp_id long, day date, energy_kwh double")).collect()}
+    expected = {(2, day(0)): (None, "plausible")}
+    for n, kwh in known.items():
+        earlier = [known[m] for m in range(n - 28, n) if m in known]
+        median = statistics.median(earlier) if earlier else None
+        too_high = median is not None and median > 0 and kwh > 100 * median
+        expected[1, day(n)] = (median, "negative" if kwh < 0 else "too high" if too_high else "plausible")
+    assert found == expected
+
+
+def test_bills_change_only_with_later_values(spark):
+    day, billing = dt.date(2020, 12, 31), dt.datetime(2021, 1, 5)
+    before, late = billing - dt.timedelta(microseconds=1), billing
+    rows = [(1, 5.0, 1, before), (1, 6.0, 2, late),       # corrected at the moment of billing
+            (2, 5.0, 1, before), (2, 5.0, 2, late),       # set again to the same value
+            (3, NAN, 1, before), (3, NAN, 2, late), (4, None, 7, late),
+            (5, 1.0, 9, before), (5, 2.0, 3, late),       # the later clock has the lower seq
+            (6, 4.0, 1, before), (6, None, 2, late), (7, 4.0, 1, late)]
+    changes = spark.createDataFrame([(m, day, *r) for m, *r in rows], "mp_id long, day date, energy_kwh double, seq long, changed_at timestamp_ntz")
+    assert sorted(map(tuple, corrected_bills(changes).collect())) == [
+        (1, "2020-12", 5.0, 6.0, 1), (6, "2020-12", 4.0, None, 1), (7, "2020-12", None, 4.0, 1)]
+
+
+def test_readings_around_events_by_brute_force(spark):
+    rng = random.Random(6)
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    readings = {(rng.randrange(3), rng.randrange(0, 900, 3)): float(i) for i in range(60)}
+    events = [(i, rng.randrange(4), rng.randrange(900)) for i in range(200)]
+    found = with_readings_around(
+        spark.createDataFrame([(i, m, at(h)) for i, m, h in events], "id long, mp_id long, event_time timestamp_ntz"),
+        spark.createDataFrame([(m, at(h), kwh) for (m, h), kwh in readings.items()], "mp_id long, event_time timestamp_ntz, kwh double"))
+    expected = []
+    for i, meter, hour in events:
+        hours = sorted(h for m, h in readings if m == meter)
+        around = (max((h for h in hours if h <= hour), default=None), min((h for h in hours if h > hour), default=None))
+        expected.append((i, meter, at(hour), *(v for h in around for v in ((None, None) if h is None else (at(h), readings[meter, h])))))
+    assert sorted(map(tuple, found.collect())) == expected

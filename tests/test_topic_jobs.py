@@ -29,6 +29,8 @@ CASES = [
      ["salt", "data_date", "mp_id", "energy_kwh", "reading_count"]),
     ("live_alarm_job", t.live_alarm_job, t.LIVE_ALARM_JOB_SQL,
      ["id", "mp_id", "code", "alarm_text", "fw", "tariff", "phase"]),
+    ("alarm_reading_context_job", t.alarm_reading_context_job, t.ALARM_READING_CONTEXT_JOB_SQL,
+     ["id", "mp_id", "code", "event_time", "before_time", "before_kwh", "after_time", "after_kwh"]),
 ]
 
 
