@@ -27,6 +27,7 @@ from keyed_analytics.streaming.consume import (
     AVAILABLE_NOW, EVERY_SECOND, count_micro_batches, foreach_batch_outputs, read_batch_outputs, stream_to_files,
 )
 from keyed_analytics.streaming.live import Consumer, delivered_store, start_consumer
+from keyed_analytics.streaming.silence import silences, watch_activity
 from keyed_analytics.streaming.stateful import (
     all_windowed_counts_stream, dedup_stream, distinct_ids_stream, latest_value_stream, running_counts_stream,
     validate_stream, validated_store_stream,
@@ -395,3 +396,23 @@ def alarm_reading_context_job(spark: SparkSession, folder: str) -> DataFrame:
     readings = first_of_each(messages.where("kwh IS NOT NULL").drop("code"), "id").drop("id")
     return with_readings_around(alarms, first_of_each(readings, "mp_id", "event_time").drop("record_seq")).select(
         "id", "mp_id", "code", "event_time", "before_time", "before_kwh", "after_time", "after_kwh")
+
+
+SILENT_METER_JOB_SQL = """
+WITH messages AS (
+  SELECT DISTINCT (msg->>'$.mp_id')::BIGINT AS mp_id, try_strptime(msg->>'$.event_time', '%Y-%m-%dT%H:%M:%S') AS silent_from
+  FROM topic_records
+  WHERE coalesce(json_valid(msg), false) AND json_type(msg) = 'OBJECT' AND json_type(msg, '$.mp_id') IN ('BIGINT', 'UBIGINT')
+    AND json_type(msg, '$.event_time') = 'VARCHAR'
+    AND regexp_full_match(msg->>'$.event_time', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(msg->>'$.event_time', '%Y-%m-%dT%H:%M:%S') IS NOT NULL),
+spans AS (SELECT *, lead(silent_from) OVER (PARTITION BY mp_id ORDER BY silent_from) AS silent_to FROM messages)
+SELECT * FROM spans WHERE coalesce(silent_to, (SELECT max(system_time) FROM topic_records)) > silent_from + INTERVAL 14 DAYS
+"""
+
+
+def silent_meter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of more than 14 days between a meter's messages, or since its last one, so that dead meters are found."""
+    run = new_run_dir(spark, "silent-meters")
+    watch_activity(_stream(spark, folder), run, subscription_checkpoint(run, "topic", SUBSCRIPTION), AVAILABLE_NOW).wait()
+    return silences(spark, run)

@@ -181,8 +181,8 @@ class DeltaStore:
         """Commit several already written deltas ``(version, path)`` with one write."""
         self.commit_many(spark, [(v, "delta", p) for v, p in deltas])
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        """The store as of ``version`` (default: the last committed one)."""
+    def read(self, spark: SparkSession, version: int | None = None, merged: bool = True) -> DataFrame:
+        """The store as of ``version`` (default: the last committed one); every row stored for it if not ``merged``."""
         done = self._commits_for(spark, version)
         if not done:
             raise ValueError(f"no committed version in {self.root}")
@@ -196,9 +196,8 @@ class DeltaStore:
                 base = base.select(self.partition_by, *[c for c in base.columns if c != self.partition_by]) \
                     .withColumn(self.partition_by, F.col(self.partition_by).cast("bigint"))
             parts.append(base)
-        if not deltas:
-            return parts[0]
-        return latest_by_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
+        rows = reduce(DataFrame.unionByName, parts)
+        return latest_by_key(rows, self.keys, self.order) if deltas and merged else rows
 
     def compact(self, spark: SparkSession, version: int) -> None:
         """Write the current store as a new base at ``version``."""

@@ -31,6 +31,7 @@ CASES = [
      ["id", "mp_id", "code", "alarm_text", "fw", "tariff", "phase"]),
     ("alarm_reading_context_job", t.alarm_reading_context_job, t.ALARM_READING_CONTEXT_JOB_SQL,
      ["id", "mp_id", "code", "event_time", "before_time", "before_kwh", "after_time", "after_kwh"]),
+    ("silent_meter_job", t.silent_meter_job, t.SILENT_METER_JOB_SQL, ["mp_id", "silent_from", "silent_to"]),
 ]
 
 
