@@ -118,6 +118,22 @@ def merge_readings(base: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_by_key(base.unionByName(changes), READING_KEY, reading_order())
 
 
+def merge_with_counts(rows: DataFrame) -> DataFrame:
+    """One row per key of stored rows in the merge layout, with ``rows_merged``: the number of its other rows.
+
+    Rows set by changes, usually the most, are reduced by a hash aggregate of their own.
+    """
+    seq, n = F.col("seq"), F.count("*").alias("_n")
+    changed = (rows.where(seq.isNotNull()).groupBy(*READING_KEY)
+               .agg(F.max_by("energy_kwh", seq).alias("energy_kwh"), F.max(seq).alias("seq"), F.max_by("updated_at", seq).alias("updated_at"), n))
+    held = (rows.where(seq.isNull()).groupBy(*READING_KEY).agg(F.max(F.struct("updated_at", "energy_kwh")).alias("_last"), n)
+            .select(*READING_KEY, "_last.energy_kwh", F.lit(None).cast("bigint").alias("seq"), "_last.updated_at", "_n"))
+    order = stored_reading_order()[0]
+    return (changed.unionByName(held).groupBy(*READING_KEY)
+            .agg(F.max_by("energy_kwh", order).alias("energy_kwh"), F.max(seq).alias("seq"), F.max_by("updated_at", order).alias("updated_at"),
+                 (F.sum("_n") - 1).alias("rows_merged")))
+
+
 def upsert_readings(old: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a change feed into a stored readings table.
 
