@@ -80,21 +80,36 @@ def unmatched_readings(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 #: Changes of one key that are put in order by one task; a key with more is cut into ranges of ``seq``.
 CHANGES_AT_ONCE = 1_000_000
+#: Groups of keys that are counted before single keys are.
+KEY_GROUPS = 65_536
+
+
+def keys_with_more(rows: DataFrame, key: list[str], most: int) -> DataFrame:
+    """The keys that more than ``most`` rows have.
+
+    Rows are counted by a hash of their key first, which needs little memory and hardly any shuffle. Single
+    keys are counted only in groups that have more than ``most`` rows.
+    """
+    grouped = rows.select(*key, F.pmod(F.xxhash64(*key), F.lit(KEY_GROUPS)).alias("_group"))
+    full = grouped.groupBy("_group").count().where(F.col("count") > most).select("_group")
+    return (grouped.join(F.broadcast(full), "_group", "left_semi")  # at most KEY_GROUPS numbers
+            .groupBy(*key).count().where(F.col("count") > most).select(*key))
 
 
 def reading_revisions(changes: DataFrame, most_at_once: int = CHANGES_AT_ONCE) -> DataFrame:
     """Every value that each reading has had: one row per change that gave it another one, numbered by ``seq``.
 
-    ``next_seq`` is the seq of the key's next revision, null for the last. Copies of a change count once.
+    ``next_seq`` is the seq of the key's next revision, null for the last. Copies of a change count once: in
+    order they follow each other, and a copy doesn't alter the value.
     Keys with more than ``most_at_once`` changes are cut into ranges of that many ``seq`` values. Ranges
     are ordered by themselves, then told what the range before and after them holds.
     """
     key = list(READING_KEY)
-    distinct = changes.select(*key, "energy_kwh", "seq", "changed_at", "source").distinct()
-    large = distinct.groupBy(*key).count().where(F.col("count") > most_at_once).select(*key, F.lit(True).alias("_large"))
-    cut = (distinct.join(broadcast_if_small(large), key, "left")
+    rows = changes.select(*key, (F.col("energy_kwh") + 0.0).alias("energy_kwh"), "seq", "changed_at", "source")  # -0.0 becomes 0.0
+    large = keys_with_more(changes, key, most_at_once).withColumn("_large", F.lit(True))
+    cut = (rows.join(broadcast_if_small(large), key, "left")
            .withColumn("_range", F.when(F.col("_large"), F.floor(F.col("seq") / most_at_once))))
-    in_range, by_range = Window.partitionBy(*key, "_range").orderBy("seq"), Window.partitionBy(*key).orderBy("_range")
+    in_range, by_range = Window.partitionBy(*key, "_range").orderBy("seq", "energy_kwh"), Window.partitionBy(*key).orderBy("_range")
 
     def with_ranges(rows: DataFrame, edges: DataFrame) -> DataFrame:
         """Join figures of the ranges of large keys; other keys have one range and none."""
