@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyed_analytics.functions.dates import is_valid_day
 from keyed_analytics.operators.merge import READING_KEY, latest_by_key, reduce_changes
 from keyed_analytics.operators.ranges import broadcast_if_small
+from keyed_analytics.session import work_root
 
 
 def day_of(date_text: Column) -> Column:
@@ -106,7 +107,8 @@ def reading_revisions(changes: DataFrame, most_at_once: int = CHANGES_AT_ONCE) -
     """
     key = list(READING_KEY)
     rows = changes.select(*key, (F.col("energy_kwh") + 0.0).alias("energy_kwh"), "seq", "changed_at", "source")  # -0.0 becomes 0.0
-    large = keys_with_more(changes, key, most_at_once).withColumn("_large", F.lit(True))
+    work_root(changes.sparkSession)
+    large = keys_with_more(changes, key, most_at_once).checkpoint().withColumn("_large", F.lit(True))  # few keys, used several times
     cut = (rows.join(broadcast_if_small(large), key, "left")
            .withColumn("_range", F.when(F.col("_large"), F.floor(F.col("seq") / most_at_once))))
     in_range, by_range = Window.partitionBy(*key, "_range").orderBy("seq", "energy_kwh"), Window.partitionBy(*key).orderBy("_range")
@@ -118,8 +120,10 @@ def reading_revisions(changes: DataFrame, most_at_once: int = CHANGES_AT_ONCE) -
     value = F.struct("energy_kwh")
     last = (cut.where("_range IS NOT NULL").groupBy(*key, "_range").agg(F.max_by(value, "seq").alias("_last"))
             .select(*key, "_range", F.lag("_last").over(by_range).alias("_before")))
-    revised = (with_ranges(cut.withColumn("_previous", F.lag(value).over(in_range)), last)
-               .where(~value.eqNullSafe(F.coalesce("_previous", "_before"))))
+    # The value before is taken as a plain column: a struct made for the window would be shuffled beside the value itself.
+    numbered = cut.withColumns({"_place": F.row_number().over(in_range), "_previous": F.lag("energy_kwh").over(in_range)})
+    revised = (with_ranges(numbered, last)
+               .where(~F.when(F.col("_place") > 1, F.col("energy_kwh").eqNullSafe(F.col("_previous"))).otherwise(value.eqNullSafe(F.col("_before")))))
     counts = (revised.where("_range IS NOT NULL").groupBy(*key, "_range").agg(F.count("*").alias("_n"), F.min("seq").alias("_first"))
               .select(*key, "_range", (F.sum("_n").over(by_range) - F.col("_n")).alias("_earlier"), F.lead("_first").over(by_range).alias("_later")))
     return (with_ranges(revised.withColumns({"_number": F.row_number().over(in_range), "_next": F.lead("seq").over(in_range)}), counts)
